@@ -28,7 +28,7 @@ from quoteflow.operators.lake import (add_partition_columns, latest_averages, pa
 from quoteflow.operators.ticks import TICK_TABLE_COLUMNS, read_ticks, scan_tick_range
 from quoteflow.plans.ticks import newest_tick_time, store_tick_table
 from quoteflow.schemas import LAKE_COLUMNS, LAKE_SCHEMA, LAKE_SMA_PERIODS
-from quoteflow.session import ensure_utc, scratch_path
+from quoteflow.session import ensure_utc, scratch_path, write_tasks
 
 RUN_MINUTE = 17  # hourly runs fire at 17 minutes past the hour
 LOOKBACK_HOURS = 2
@@ -191,7 +191,7 @@ def sma_full_history(spark: SparkSession, tables_dir: str, out_path: str | None
     out_path = out_path or scratch_path(spark, "sma-history")
     columns = LAKE_COLUMNS + ["seq"]
     (rows.select(*columns)
-     .repartitionByRange("ticker", "date", "hour", "last_refreshed")
+     .repartitionByRange(write_tasks(spark), "ticker", "date", "hour", "last_refreshed")
      .sortWithinPartitions("ticker", "date", "hour", "last_refreshed")
      .write.mode("overwrite").partitionBy("ticker", "date", "hour").parquet(out_path))
     schema = T.StructType(LAKE_SCHEMA.fields + [T.StructField("seq", T.LongType())])

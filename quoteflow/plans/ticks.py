@@ -44,9 +44,14 @@ def store_tick_table(spark: SparkSession, tables_dir: str, table_path: str | Non
     The rows are upserted by (ticker, last_refreshed), so running the job
     again on the same log leaves the table unchanged.
     """
+    return store_ticks_from_log(spark, read_log(spark, tables_dir), table_path, quarantine_path)
+
+
+def store_ticks_from_log(spark: SparkSession, log: DataFrame, table_path: str | None = None,
+                         quarantine_path: str | None = None) -> str:
+    """Decode a log (seq, key, value, arrival_ts), upsert its ticks; return the path."""
     ensure_utc(spark)
     table_path = table_path or scratch_path(spark, "ticks")
-    log = read_log(spark, tables_dir)
     if quarantine_path:
         write_quarantine(quarantine_messages(log), quarantine_path)
     upsert_ticks(spark, build_tick_table(parse_messages(log)), table_path)

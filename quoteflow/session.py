@@ -76,3 +76,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path for one job's staged output."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/quoteflow-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def write_tasks(spark: SparkSession) -> int:
+    """Task count for partitioned writes: the shuffle width, never below the cores.
+
+    An explicit count keeps adaptive execution from merging a small write
+    into one task that would then create every partition file alone.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
