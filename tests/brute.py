@@ -9,10 +9,14 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+import decimal
 import json
 import re
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
+# Exact arithmetic for 38-digit decimals and their averages.
+decimal.getcontext().prec = 100
+
 Q18 = Decimal(1).scaleb(-18)
 Q22 = Decimal(1).scaleb(-22)
 PRICE_LIMIT = Decimal(10) ** 20  # decimal(38,18) holds values below 1e20
