@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quoteflow.functions.timefmt import ts_literal
 from quoteflow.operators.averages import add_moving_averages
 from quoteflow.operators.ticks import read_ticks
 from quoteflow.operators.lake import read_lake
@@ -107,8 +108,8 @@ def bid_trend_forecast(spark: SparkSession, tables_dir: str, holdout_hours: int
     split = newest - dt.timedelta(hours=holdout_hours)
     labelled = snaps.where(F.col("label").isNotNull())
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    train = assembler.transform(labelled.where(F.col("hour_start") < F.lit(split)))
-    test = assembler.transform(labelled.where(F.col("hour_start") >= F.lit(split)))
+    train = assembler.transform(labelled.where(F.col("hour_start") < ts_literal(split)))
+    test = assembler.transform(labelled.where(F.col("hour_start") >= ts_literal(split)))
     model = LogisticRegression(maxIter=50, regParam=0.01).fit(train)
     scored = model.transform(test)
     majority = train.agg(F.avg("label").alias("p")).first()["p"] or 0.0
