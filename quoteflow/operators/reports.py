@@ -118,13 +118,21 @@ def spread_stats(ticks: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("ask_price") < F.col("bid_price"), 1)).alias("crossed")))
 
 
-def approx_distinct_bids(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per ticker and quote day: exact message count, HyperLogLog++ distinct bids."""
+def approx_distinct_bids(messages: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per ticker and quote day: exact message count and a sketched distinct-bid count.
+
+    The DataSketches HLL sketch counts small groups exactly and large ones
+    with a relative standard error of about 1.04 / sqrt(2^lg_config_k)
+    (0.8% at the default), well inside a 5% bound; sketches are mergeable,
+    so daily results roll up without rescanning.
+    """
     dated = (messages.withColumn("date", F.to_date(parse_quote_time("last_refreshed")))
              .where(F.col("date").isNotNull()))
+    sketch = F.hll_sketch_agg(F.col("bid_price").cast("string"), lg_config_k)
     return (dated.groupBy("ticker", "date")
-            .agg(F.count(F.lit(1)).alias("messages"),
-                 F.approx_count_distinct("bid_price", rsd).cast("double").alias("distinct_bids")))
+            .agg(F.count(F.lit(1)).alias("messages"), sketch.alias("_s"))
+            .select("ticker", "date", "messages",
+                    F.coalesce(F.hll_sketch_estimate("_s"), F.lit(0)).cast("double").alias("distinct_bids")))
 
 
 def approx_bid_quantiles(ticks: DataFrame, accuracy: int = 10_000) -> DataFrame:

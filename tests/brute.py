@@ -157,3 +157,53 @@ def b64_payload(data):
         return raw.decode("utf-8"), None
     except UnicodeDecodeError:
         return None, "bad_utf8"
+
+
+LABELS = ["1. From_Currency Code", "2. From_Currency Name", "3. To_Currency Code",
+          "4. To_Currency Name", "5. Exchange Rate", "6. Last Refreshed", "7. Time Zone",
+          "8. Bid Price", "9. Ask Price"]
+_PRICE_TEXT = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+
+
+def normalize_reply(status, body):
+    """(canonical dict, None) or (None, reason) for one vendor reply."""
+    if status != 200 or body is None:
+        return None, "http_error"
+    try:
+        obj = json.loads(body)
+    except ValueError:
+        return None, "not_a_quote"
+    quote = obj.get("Realtime Currency Exchange Rate") if isinstance(obj, dict) else None
+    if not isinstance(quote, dict):
+        return None, "not_a_quote"
+    if any(quote.get(label) is None for label in LABELS):
+        return None, "missing_field"
+    out = {}
+    for label, name in zip(LABELS, FIELDS):
+        v = quote[label]
+        if name in PRICES:
+            if not isinstance(v, str) or not _PRICE_TEXT.match(v) or float(v) in (float("inf"), float("-inf")):
+                return None, "bad_price"
+            v = float(v)
+        out[name] = v
+    return out, None
+
+
+def ingest(requests, responses, watch):
+    """Accepted replies as {response_id: row with key} (plain-Python ingestion)."""
+    req = {r["request_id"]: r for r in requests}
+    active = {(w["from_currency"], w["to_currency"]) for w in watch if w["active"]}
+    out = {}
+    for r in responses:
+        q = req.get(r["request_id"])
+        if q is None or q["from_currency"] is None or q["to_currency"] is None:
+            continue
+        fields, reason = normalize_reply(r["http_status"], r["body"])
+        if reason:
+            continue
+        t = quote_time(fields["last_refreshed"])
+        if t is None or (fields["from_currency_code"], fields["to_currency_code"]) not in active:
+            continue
+        out[r["response_id"]] = dict(fields, response_id=r["response_id"],
+                                     key=t.strftime("%Y-%m-%dT%H:00:00Z"))
+    return out
