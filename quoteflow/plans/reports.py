@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from quoteflow.operators import reports as R
 from quoteflow.operators.joins import join_small
 from quoteflow.operators.messages import MESSAGE_COLUMNS, parse_messages, stream_table_rows
-from quoteflow.operators.ticks import TICK_KEY, TICK_TABLE_COLUMNS, build_tick_table, latest_per_key
+from quoteflow.operators.ticks import (TICK_KEY, TICK_TABLE_COLUMNS, build_tick_table,
+                                       latest_per_key, read_ticks, upsert_ticks)
 from quoteflow.operators.vendor import normalize_replies, validate_requests
 from quoteflow.plans.ingest import active_pairs
 from quoteflow.plans.ticks import read_log, tick_rows, write_quarantine
@@ -142,15 +143,23 @@ def envelope_redelivery(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def materialize_ticks_from_envelopes(spark: SparkSession, tables_dir: str,
+                                     table_path: str | None = None,
                                      quarantine_path: str | None = None) -> DataFrame:
-    """The tick table built from delivery envelopes; bad records are quarantined."""
+    """The tick table built from delivery envelopes, upserted by key.
+
+    Records whose data is not valid base64, not UTF-8 or not a decodable
+    quote are quarantined with their reason; re-delivered records collapse
+    by seq, and the highest seq per key wins.
+    """
     ensure_utc(spark)
     decoded = decode_envelope_messages(read_table(spark, tables_dir, "delivery_batches"))
-    quarantine_path = quarantine_path or scratch_path(spark, "envelope-quarantine")
+    table_path = table_path or scratch_path(spark, "envelope-ticks")
+    quarantine_path = quarantine_path or f"{table_path}-quarantine"
     write_quarantine(decoded.where(F.col("reason").isNotNull())
                      .select("seq", "arrival_ts", "reason", "value"), quarantine_path)
     good = decoded.where(F.col("reason").isNull()).select(*MESSAGE_COLUMNS)
-    return build_tick_table(good).select(*TICK_TABLE_COLUMNS)
+    upsert_ticks(spark, build_tick_table(good), table_path)
+    return read_ticks(spark, table_path).select(*TICK_TABLE_COLUMNS)
 
 
 def log_retention(spark: SparkSession, tables_dir: str, as_of=None, hours: int = 24,

@@ -69,7 +69,7 @@ def test_redelivery_matches_python(spark, small):
 
 def test_ticks_from_envelopes_match_python(spark, small, workdir):
     got = {(r.ticker, r.last_refreshed): (r.seq, r.bid_price, r.date) for r in
-           jobs.materialize_ticks_from_envelopes(spark, small, f"{workdir}/q").collect()}
+           jobs.materialize_ticks_from_envelopes(spark, small, f"{workdir}/t").collect()}
     rows, seen = [], set()
     for b in _batches(spark, small):
         for rec in b["records"]:
