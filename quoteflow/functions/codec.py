@@ -58,16 +58,26 @@ def encode_json(*cols: Column | str) -> Column:
                               {"ignoreNullFields": "false"}), "UTF-8")
 
 
-def decode_decimal_message(value: Column | str) -> Column:
-    """Decode a quote message to a struct of the nine fields plus ``reason``.
+def parse_decimal_message(value: Column | str) -> Column:
+    """One parse of a message: struct(text, parsed) for ``message_reason_and_fields``.
 
-    Prices are ``decimal(38,18)`` read exactly from the JSON number text.
-    ``reason`` is null for a decodable message, else the first failing check
-    of MESSAGE_REASONS.  Other fields are null when the message is rejected.
+    Select this into a column first and derive from it in a second
+    projection; Catalyst keeps the two projections apart because the
+    parse is expensive, so each message is parsed once.
     """
-    value = _col(value)
     text = utf8_text(value)
     parsed = F.from_json(text, _with_corrupt(DECIMAL_MESSAGE_SCHEMA), _PERMISSIVE)
+    return F.struct(text.alias("text"), parsed.alias("parsed"))
+
+
+def message_reason_and_fields(parse: Column | str) -> Column:
+    """Struct of the nine fields plus ``reason`` from a ``parse_decimal_message`` column.
+
+    ``reason`` is null for a decodable message, else the first failing check
+    of MESSAGE_REASONS; the fields are null when the message is rejected.
+    """
+    parse = _col(parse)
+    text, parsed = parse["text"], parse["parsed"]
     reason = (
         F.when(text.isNull(), F.lit("not_utf8"))
         .when(parsed.isNull(), F.lit("not_json"))

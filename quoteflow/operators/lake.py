@@ -16,7 +16,7 @@ from quoteflow.functions.timefmt import hour_text, parse_quote_time
 from quoteflow.operators.averages import add_moving_averages, lake_sma_periods
 from quoteflow.operators.series import DEFAULT_BUCKET_SECONDS
 from quoteflow.schemas import LAKE_COLUMNS, LAKE_PARTITIONS, LAKE_SCHEMA
-from quoteflow.session import write_tasks
+from quoteflow.session import stage, write_tasks
 
 
 def with_quote_timestamp(ticks: DataFrame, out: str = "last_refreshed") -> DataFrame:
@@ -52,7 +52,7 @@ def write_lake(rows: DataFrame, path: str, partition_overwrite: str = "dynamic")
     while keeping each task's files few and sorted.
     """
     order = [*LAKE_PARTITIONS, "last_refreshed"]
-    (rows.select(*LAKE_COLUMNS)
+    (stage(rows.select(*LAKE_COLUMNS))
      .repartitionByRange(write_tasks(rows.sparkSession), *order)
      .sortWithinPartitions(*order)
      .write.mode("overwrite")

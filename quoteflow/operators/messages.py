@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteflow.functions.codec import decode_decimal_message, decode_float_message
+from quoteflow.functions.codec import (decode_float_message, message_reason_and_fields,
+                                       parse_decimal_message)
 from quoteflow.schemas import QUOTE_FIELDS
 
 MESSAGE_COLUMNS = [
@@ -39,8 +40,9 @@ def decode_log(log: DataFrame, dedupe: bool = True) -> DataFrame:
     Columns: seq, key, arrival_ts, value, the nine quote fields, reason, ticker.
     """
     rows = distinct_seq(log) if dedupe else log
-    decoded = rows.select("seq", "key", "arrival_ts", "value",
-                          decode_decimal_message("value").alias("_m"))
+    parsed = rows.select("seq", "key", "arrival_ts", "value", parse_decimal_message("value").alias("_p"))
+    decoded = parsed.select("seq", "key", "arrival_ts", "value",
+                            message_reason_and_fields("_p").alias("_m"))
     return derive_ticker(decoded.select(
         "seq", "key", "arrival_ts", "value",
         *[F.col(f"_m.{f}").alias(f) for f in QUOTE_FIELDS],

@@ -22,7 +22,7 @@ from pyspark.sql.utils import AnalysisException
 
 from quoteflow.functions.timefmt import is_padded_time, parse_quote_time
 from quoteflow.schemas import TICK_COLUMNS, TICK_SCHEMA
-from quoteflow.session import write_tasks
+from quoteflow.session import stage, write_tasks
 
 TICK_KEY = ["ticker", "last_refreshed"]
 TICK_TABLE_COLUMNS = TICK_COLUMNS + ["seq", "date"]
@@ -71,7 +71,7 @@ def write_ticks(ticks: DataFrame, path: str, mode: str = "overwrite") -> None:
     present in ``ticks``.
     """
     order = [*TICK_PARTITIONS, *TICK_KEY]
-    (tick_layout(ticks)
+    (stage(tick_layout(ticks))
      .repartitionByRange(write_tasks(ticks.sparkSession), *order)
      .sortWithinPartitions(*order)
      .write.mode(mode)

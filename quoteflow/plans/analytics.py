@@ -22,7 +22,7 @@ from quoteflow.functions.timefmt import ts_literal
 from quoteflow.operators.averages import add_moving_averages
 from quoteflow.operators.ticks import read_ticks
 from quoteflow.operators.lake import read_lake
-from quoteflow.plans.lake import lake_backfill, readable_ticks
+from quoteflow.plans.lake import hourly_lake_replay, readable_ticks
 from quoteflow.plans.ticks import store_tick_table
 from quoteflow.schemas import LAKE_SMA_PERIODS
 from quoteflow.session import ensure_utc, scratch_path
@@ -50,11 +50,11 @@ def register_views(spark: SparkSession, tick_path: str, lake_path: str,
 
 def lake_sql(spark: SparkSession, tables_dir: str, query: str = TICKER_OVERVIEW_SQL,
              work_path: str | None = None) -> DataFrame:
-    """Build the tick table and the lake (whole history), register both, run ``query``."""
+    """Build the tick table and the lake (a replay of recent hourly runs), register both, run ``query``."""
     ensure_utc(spark)
     work_path = work_path or scratch_path(spark, "sql")
     tick_path = store_tick_table(spark, tables_dir, f"{work_path}/ticks")
-    lake_backfill(spark, tables_dir, lake_path=f"{work_path}/lake", tick_path=tick_path)
+    hourly_lake_replay(spark, tables_dir, lake_path=f"{work_path}/lake", tick_path=tick_path)
     register_views(spark, tick_path, f"{work_path}/lake")
     return spark.sql(query)
 

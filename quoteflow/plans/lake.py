@@ -28,7 +28,7 @@ from quoteflow.operators.lake import (add_partition_columns, latest_averages, pa
 from quoteflow.operators.ticks import TICK_TABLE_COLUMNS, read_ticks, scan_tick_range
 from quoteflow.plans.ticks import newest_tick_time, store_tick_table
 from quoteflow.schemas import LAKE_COLUMNS, LAKE_SCHEMA, LAKE_SMA_PERIODS
-from quoteflow.session import ensure_utc, scratch_path, write_tasks
+from quoteflow.session import ensure_utc, scratch_path, stage, write_tasks
 
 RUN_MINUTE = 17  # hourly runs fire at 17 minutes past the hour
 LOOKBACK_HOURS = 2
@@ -153,15 +153,15 @@ def lake_backfill(spark: SparkSession, tables_dir: str, lo=None, hi=None,
     Rows are ticks whose parsed time lies in [lo, hi); averages run over
     those rows only.  No row at or after ``hi`` is written, so a boundary
     tick can never overwrite a complete hour, and partitions outside the
-    range are untouched.  Default: the whole readable history.
+    range are untouched.  Default: the 24 hours up to the newest tick's hour.
     """
     ensure_utc(spark)
     tick_path = _tick_table(spark, tables_dir, tick_path)
     ticks = read_ticks(spark, tick_path)
-    if lo is None or hi is None:
-        bounds = readable_ticks(ticks).agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
-        lo = lo or floor_hour(bounds["lo"] or dt.datetime(1970, 1, 1))
-        hi = hi or floor_hour(bounds["hi"] or dt.datetime(1970, 1, 1)) + dt.timedelta(hours=1)
+    if hi is None:
+        hi = floor_hour(default_as_of(spark, tick_path))
+    if lo is None:
+        lo = floor_hour(hi) - dt.timedelta(hours=24)
     lo_t, hi_t = floor_hour(lo), floor_hour(hi)
     if lo_t >= hi_t:
         raise ValueError("lo must be earlier than hi")
@@ -190,7 +190,7 @@ def sma_full_history(spark: SparkSession, tables_dir: str, out_path: str | None
                                                      "last_refreshed", "seq"))
     out_path = out_path or scratch_path(spark, "sma-history")
     columns = LAKE_COLUMNS + ["seq"]
-    (rows.select(*columns)
+    (stage(rows.select(*columns))
      .repartitionByRange(write_tasks(spark), "ticker", "date", "hour", "last_refreshed")
      .sortWithinPartitions("ticker", "date", "hour", "last_refreshed")
      .write.mode("overwrite").partitionBy("ticker", "date", "hour").parquet(out_path))

@@ -21,6 +21,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Reliable checkpoints cut lineage before range-partitioned writes;
+    # let the cleaner remove them once their DataFrame is gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -86,3 +89,14 @@ def write_tasks(spark: SparkSession) -> int:
     """
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(shuffle, spark.sparkContext.defaultParallelism)
+
+
+def stage(df):
+    """Materialize ``df`` into the shared checkpoint folder and cut its lineage.
+
+    Used before a range-partitioned write: the range sampler and the write
+    then read the staged rows instead of computing the plan twice, and a
+    lost executor re-reads them instead of recomputing from the sources.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
