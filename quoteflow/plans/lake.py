@@ -20,6 +20,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quoteflow.functions.reference_sql import TICKS_CTE, exact_avg, quote_time
 from quoteflow.functions.timefmt import (floor_hour, lookback_bounds, parse_quote_time,
                                          to_datetime, ts_literal)
 from quoteflow.operators.averages import add_moving_averages
@@ -261,3 +262,69 @@ def moving_average(spark: SparkSession, tables_dir: str, column: str = "bid_pric
     ticks = readable_ticks(read_ticks(spark, tick_path))
     averaged = add_moving_averages(ticks, column, {"sma": period}, ["ticker"], "ts", "seq")
     return averaged.select("ticker", "last_refreshed", "ts", F.col(column).alias("value"), "sma")
+
+
+# DuckDB reference SQL over views named after the landed tables (tests only).
+_LAKE_SELECT = """from_currency_code, from_currency_name, to_currency_code, to_currency_name, time_zone,
+       ts AS last_refreshed, exchange_rate, bid_price, ask_price, sma_10, sma_30, sma_60, sma_100,
+       ticker, CAST(ts AS DATE) AS date, strftime(ts, '%H') AS hour"""
+
+_NEWEST_HOUR = f"bounds AS (SELECT date_trunc('hour', max({quote_time('last_refreshed')})) AS hi FROM ticks)"
+
+
+def _sma_columns(rows_back) -> str:
+    frame = "PARTITION BY ticker ORDER BY ts, seq ROWS BETWEEN {} PRECEDING AND CURRENT ROW".format
+    return ", ".join(f"{exact_avg('bid_price', frame(rows_back(p)))} AS sma_{p}" for p in LAKE_SMA_PERIODS)
+
+
+def _text_window(hours_back: int, hours_to: int) -> str:
+    return (f"t.last_refreshed BETWEEN strftime(hi - INTERVAL {hours_back} HOUR, '%Y-%m-%d %H:%M:%S') "
+            f"AND strftime(hi - INTERVAL {hours_to} HOUR, '%Y-%m-%d %H:%M:%S')")
+
+
+def _hourly_run_sql(rows_back, hours_back: int = 2, hours_to: int = 0) -> str:
+    return f"""
+SELECT {_LAKE_SELECT} FROM (
+  SELECT *, {_sma_columns(rows_back)} FROM (
+    SELECT t.*, {quote_time('t.last_refreshed')} AS ts FROM ticks t, bounds
+    WHERE {_text_window(hours_back, hours_to)}) WHERE ts IS NOT NULL)"""
+
+
+HOURLY_LAKE_ETL_SQL = TICKS_CTE + f",\n{_NEWEST_HOUR}" + _hourly_run_sql(lambda p: p)
+
+SMA_EXACT_N_SQL = TICKS_CTE + f",\n{_NEWEST_HOUR}" + _hourly_run_sql(lambda p: p - 1)
+
+PARTITION_OVERWRITE_SQL = TICKS_CTE + f""",
+{_NEWEST_HOUR},
+run_b AS ({_hourly_run_sql(lambda p: p)}),
+run_a AS ({_hourly_run_sql(lambda p: p, 3, 1)})
+SELECT * FROM run_b
+UNION ALL
+SELECT * FROM run_a a WHERE NOT EXISTS (
+  SELECT 1 FROM run_b b WHERE b.ticker = a.ticker AND b.date = a.date AND b.hour = a.hour)"""
+
+_HISTORY = f"""history AS (
+  SELECT *, {_sma_columns(lambda p: p)} FROM (
+    SELECT t.*, {quote_time('t.last_refreshed')} AS ts FROM ticks t) WHERE ts IS NOT NULL)"""
+
+SMA_FULL_HISTORY_SQL = TICKS_CTE + f""",
+{_HISTORY}
+SELECT {_LAKE_SELECT}, seq FROM history"""
+
+SMA_WITH_WARMUP_SQL = TICKS_CTE + f""",
+{_NEWEST_HOUR},
+{_HISTORY}
+SELECT {_LAKE_SELECT} FROM history t, bounds WHERE {_text_window(2, 0)}"""
+
+LAKE_BACKFILL_SQL = TICKS_CTE + f""",
+{_NEWEST_HOUR}
+SELECT {_LAKE_SELECT} FROM (
+  SELECT *, {_sma_columns(lambda p: p)} FROM (
+    SELECT t.*, {quote_time('t.last_refreshed')} AS ts FROM ticks t, bounds
+    WHERE {quote_time('t.last_refreshed')} >= hi - INTERVAL 24 HOUR
+      AND {quote_time('t.last_refreshed')} < hi))"""
+
+MOVING_AVERAGE_SQL = TICKS_CTE + f"""
+SELECT ticker, last_refreshed, ts, bid_price AS value,
+       {exact_avg('bid_price', 'PARTITION BY ticker ORDER BY ts, seq ROWS BETWEEN 10 PRECEDING AND CURRENT ROW')} AS sma
+FROM (SELECT t.*, {quote_time('t.last_refreshed')} AS ts FROM ticks t) WHERE ts IS NOT NULL"""

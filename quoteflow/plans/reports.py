@@ -7,6 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteflow.functions.reference_sql import (DECODED_LOG_CTE, PADDED_TIME, TICKS_CTE,
+                                               exact_avg_group, normalized_replies_cte, quote_time,
+                                               utc)
 from quoteflow.operators import reports as R
 from quoteflow.operators.joins import join_small
 from quoteflow.operators.messages import MESSAGE_COLUMNS, parse_messages, stream_table_rows
@@ -15,6 +18,7 @@ from quoteflow.operators.ticks import (TICK_KEY, TICK_TABLE_COLUMNS, build_tick_
 from quoteflow.operators.vendor import normalize_replies, validate_requests
 from quoteflow.plans.ingest import active_pairs
 from quoteflow.plans.ticks import read_log, tick_rows, write_quarantine
+from quoteflow.schemas import PRICE_FIELDS, QUOTE_FIELDS
 from quoteflow.session import ensure_utc, scratch_path, write_tasks
 from quoteflow.sources.log import (archive_log, delete_paths, expired_hour_paths, read_archive, retained,
                                    retention_partition_filter, with_arrival_partitions)
@@ -197,3 +201,149 @@ def archive_log_by_hour(spark: SparkSession, tables_dir: str, archive_path: str
     archive_path = archive_path or scratch_path(spark, "archive")
     archive_log(spark, read_log(spark, tables_dir), archive_path, max_records_per_file)
     return read_archive(spark, archive_path)
+
+
+# DuckDB reference SQL over views named after the landed tables (tests only).
+VENDOR_ERROR_REPORT_SQL = normalized_replies_cte() + """
+SELECT CAST(fetched_at AS DATE) AS date, reason, count(*) AS replies
+FROM normalized WHERE reason IS NOT NULL GROUP BY ALL"""
+
+VENDOR_LATENCY_DAILY_SQL = f"""
+SELECT CAST({utc('q.fired_at')} AS DATE) AS date, q.from_currency, q.to_currency, count(*) AS replies,
+       avg(epoch_us(r.fetched_at) - epoch_us(q.fired_at)) / 1000.0 AS avg_latency_ms,
+       CAST(floor(max(epoch_us(r.fetched_at) - epoch_us(q.fired_at)) / 1000) AS BIGINT) AS max_latency_ms
+FROM vendor_responses r JOIN pair_requests q USING (request_id)
+GROUP BY ALL"""
+
+INGEST_HEALTH_HOURLY_SQL = normalized_replies_cte() + f""",
+req AS (SELECT request_id, date_trunc('hour', {utc('fired_at')}) AS hour_start,
+               from_currency IS NULL OR to_currency IS NULL AS bad FROM pair_requests),
+a AS (SELECT hour_start, count(*) AS requests, count(*) FILTER (WHERE bad) AS invalid
+      FROM req GROUP BY hour_start),
+b AS (SELECT req.hour_start, count(*) AS replies, count(*) FILTER (WHERE n.reason IS NULL) AS good
+      FROM normalized n JOIN req USING (request_id) GROUP BY req.hour_start)
+SELECT a.hour_start, requests, invalid, coalesce(replies, 0) AS replies, coalesce(good, 0) AS good_replies
+FROM a LEFT JOIN b USING (hour_start)"""
+
+STALE_VENDOR_QUOTES_SQL = normalized_replies_cte() + """,
+usable AS (SELECT *, lag(last_refreshed) OVER (PARTITION BY from_currency_code, to_currency_code
+                                               ORDER BY fetched_at, response_id) AS prev
+           FROM normalized WHERE reason IS NULL)
+SELECT from_currency_code, to_currency_code, count(*) AS replies,
+       count(*) FILTER (WHERE last_refreshed = prev) AS repeats
+FROM usable GROUP BY ALL"""
+
+PRODUCER_RETRIES_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (seq) seq, key, value, {utc('arrival_ts')} AS arrival_ts FROM quote_log),
+g AS (SELECT key, value, min(seq) AS first_seq, arg_min(arrival_ts, seq) AS first_arrival, count(*) AS n
+      FROM d GROUP BY key, value)
+SELECT d.seq, g.first_seq,
+       CAST(floor((epoch_us(d.arrival_ts) - epoch_us(g.first_arrival)) / 1000) AS BIGINT) AS delay_ms
+FROM d JOIN g USING (key, value) WHERE g.n >= 2 AND d.seq <> g.first_seq"""
+
+TICK_REVISIONS_SQL = DECODED_LOG_CTE + """
+SELECT ticker, last_refreshed, count(*) AS versions, count(DISTINCT bid_price) AS distinct_bids,
+       arg_min_null(bid_price, seq) AS first_bid, arg_max_null(bid_price, seq) AS last_bid
+FROM decoded WHERE reason IS NULL GROUP BY ticker, last_refreshed HAVING count(*) >= 2"""
+
+WATCHLIST_QUOTES_SQL = DECODED_LOG_CTE + """
+SELECT seq, key, arrival_ts, ticker, from_currency_code, from_currency_name, to_currency_code,
+       to_currency_name, last_refreshed, time_zone, exchange_rate, bid_price, ask_price
+FROM decoded m WHERE reason IS NULL AND EXISTS (
+  SELECT 1 FROM pair_watch w WHERE w.active AND w.from_currency = m.from_currency_code
+                               AND w.to_currency = m.to_currency_code)"""
+
+WATCHLIST_COVERAGE_SQL = DECODED_LOG_CTE + """,
+agg AS (SELECT from_currency_code, to_currency_code, count(*) AS messages,
+               count(DISTINCT last_refreshed) AS distinct_times,
+               min(arrival_ts) AS first_arrival, max(arrival_ts) AS last_arrival
+        FROM decoded WHERE reason IS NULL GROUP BY ALL)
+SELECT w.from_currency, w.to_currency, w.active, coalesce(a.messages, 0) AS messages,
+       coalesce(a.distinct_times, 0) AS distinct_times, a.first_arrival, a.last_arrival
+FROM pair_watch w LEFT JOIN agg a
+  ON a.from_currency_code = w.from_currency AND a.to_currency_code = w.to_currency"""
+
+HOURLY_BID_RANGE_SQL = TICKS_CTE + f""",
+t AS (SELECT *, {quote_time('last_refreshed')} AS ts FROM ticks)
+SELECT ticker, date_trunc('hour', ts) AS hour_start, count(*) AS ticks,
+       arg_min(bid_price, struct_pack(a := ts, b := -seq)) FILTER (WHERE bid_price IS NOT NULL) AS first_bid,
+       arg_max(bid_price, struct_pack(a := ts, b := seq)) FILTER (WHERE bid_price IS NOT NULL) AS last_bid,
+       min(bid_price) AS min_bid, max(bid_price) AS max_bid
+FROM t WHERE ts IS NOT NULL GROUP BY ALL"""
+
+SPREAD_STATS_SQL = TICKS_CTE + f""",
+s AS (SELECT ticker, date, bid_price, ask_price, ask_price - bid_price AS spread FROM ticks
+      WHERE date IS NOT NULL AND bid_price IS NOT NULL AND ask_price IS NOT NULL)
+SELECT ticker, date, count(*) AS ticks, {exact_avg_group('spread')} AS avg_spread,
+       max(spread) AS max_spread, count(*) FILTER (WHERE ask_price < bid_price) AS crossed
+FROM s GROUP BY ticker, date"""
+
+LATE_TICKS_MISSED_BY_LAKE_SQL = TICKS_CTE + f""",
+t AS (SELECT *, regexp_full_match(last_refreshed, {PADDED_TIME}) AS padded,
+             date_trunc('hour', {quote_time('last_refreshed')}) + INTERVAL 137 MINUTE AS run_at FROM ticks)
+SELECT ticker, last_refreshed, seq, arrival_ts, CASE WHEN padded THEN run_at END AS last_run,
+       CASE WHEN NOT padded THEN 'unpadded_time' ELSE 'late' END AS reason
+FROM t WHERE NOT padded OR (run_at IS NOT NULL AND arrival_ts > run_at)"""
+
+STREAM_TABLE_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (seq) seq, value FROM quote_log),
+j AS (SELECT seq, try(decode(value)) AS txt FROM d),
+o AS (SELECT seq, txt::JSON AS js FROM j
+      WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt::JSON) = 'OBJECT')
+SELECT seq, {', '.join(
+    f"CASE WHEN json_type(js, '$.{f}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+    f"THEN CAST(CAST(json_extract_string(js, '$.{f}') AS DOUBLE) AS FLOAT) END AS {f}"
+    if f in PRICE_FIELDS else f"json_extract_string(js, '$.{f}') AS {f}" for f in QUOTE_FIELDS)}
+FROM o"""
+
+DISTINCT_BIDS_SQL = f"""
+SELECT DISTINCT last_refreshed, bid_price FROM ({STREAM_TABLE_SQL})
+WHERE last_refreshed >= '{DEFAULT_CUTOFF}'"""
+
+_ENVELOPE_RECORDS_SQL = """
+SELECT batch_id, attempt, invoked_at, unnest(records) AS rec,
+       CAST(generate_subscripts(records, 1) - 1 AS INTEGER) AS position
+FROM delivery_batches"""
+
+DECODE_ENVELOPES_SQL = f"""
+WITH r AS ({_ENVELOPE_RECORDS_SQL}),
+d AS (SELECT *, CASE WHEN regexp_full_match(rec.kinesis.data,
+              '([A-Za-z0-9+/]{{4}})*([A-Za-z0-9+/]{{2}}==|[A-Za-z0-9+/]{{3}}=)?')
+              THEN try(from_base64(rec.kinesis.data)) END AS raw FROM r)
+SELECT batch_id, attempt, position, TRY_CAST(rec.kinesis.sequenceNumber AS BIGINT) AS seq,
+       rec.kinesis.partitionKey AS partition_key,
+       make_timestamp(CAST(round(rec.kinesis.approximateArrivalTimestamp * 1000000) AS BIGINT)) AS arrival_ts,
+       try(decode(raw)) AS payload,
+       CASE WHEN raw IS NULL THEN 'bad_base64' WHEN try(decode(raw)) IS NULL THEN 'bad_utf8' END AS error
+FROM d"""
+
+ENVELOPE_REDELIVERY_SQL = f"""
+WITH r AS ({_ENVELOPE_RECORDS_SQL})
+SELECT TRY_CAST(rec.kinesis.sequenceNumber AS BIGINT) AS seq, count(DISTINCT batch_id) AS deliveries,
+       min({utc('invoked_at')}) AS first_invoked, max({utc('invoked_at')}) AS last_invoked,
+       max(attempt) AS max_attempt
+FROM r WHERE TRY_CAST(rec.kinesis.sequenceNumber AS BIGINT) IS NOT NULL GROUP BY 1"""
+
+LOG_RETENTION_SQL = f"""
+SELECT seq, key, value, {utc('arrival_ts')} AS arrival_ts FROM quote_log
+WHERE arrival_ts >= (SELECT max(arrival_ts) - INTERVAL 24 HOUR FROM quote_log)
+  AND arrival_ts <= (SELECT max(arrival_ts) FROM quote_log)"""
+
+ARCHIVE_LOG_BY_HOUR_SQL = f"""
+SELECT DISTINCT ON (seq) seq, key, value, {utc('arrival_ts')} AS arrival_ts,
+       CAST({utc('arrival_ts')} AS DATE) AS arrival_date, strftime({utc('arrival_ts')}, '%H') AS arrival_hour
+FROM quote_log"""
+
+TICKER_SERIES_SQL = TICKS_CTE + f""",
+t AS (SELECT ticker, last_refreshed, seq, {quote_time('last_refreshed')} AS ts FROM ticks),
+s AS (SELECT ticker, last_refreshed, ts,
+             row_number() OVER (PARTITION BY ticker ORDER BY ts, seq) AS position,
+             lag(ts) OVER (PARTITION BY ticker ORDER BY ts, seq) AS prev_ts
+      FROM t WHERE ts IS NOT NULL)
+SELECT ticker, last_refreshed, ts, position, prev_ts,
+       CAST(floor((epoch_us(ts) - epoch_us(prev_ts)) / 1000000) AS BIGINT) AS gap_seconds
+FROM s"""
+
+FEED_GAPS_SQL = f"""
+SELECT ticker, prev_ts AS gap_start, ts AS gap_end, gap_seconds
+FROM ({TICKER_SERIES_SQL}) WHERE gap_seconds > 300"""

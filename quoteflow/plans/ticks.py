@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteflow.functions.reference_sql import DECODED_LOG_CTE, TICKS_CTE, quote_time, ticks_cte
 from quoteflow.functions.timefmt import parse_quote_time, ts_literal
 from quoteflow.operators.messages import MESSAGE_COLUMNS, parse_messages, quarantine_messages
 from quoteflow.operators.ticks import (TICK_TABLE_COLUMNS, build_tick_table, read_ticks,
@@ -143,3 +144,30 @@ def message_quarantine(spark: SparkSession, tables_dir: str, out_path: str | Non
     out_path = out_path or scratch_path(spark, "quarantine")
     write_quarantine(quarantine_messages(read_log(spark, tables_dir)), out_path)
     return spark.read.parquet(out_path)
+
+
+# DuckDB reference SQL over views named after the landed tables (tests only).
+PARSE_MESSAGES_SQL = DECODED_LOG_CTE + """
+SELECT seq, key, arrival_ts, ticker, from_currency_code, from_currency_name, to_currency_code,
+       to_currency_name, last_refreshed, time_zone, exchange_rate, bid_price, ask_price
+FROM decoded WHERE reason IS NULL"""
+
+MESSAGE_QUARANTINE_SQL = DECODED_LOG_CTE + """
+SELECT seq, arrival_ts, reason, value FROM decoded WHERE reason IS NOT NULL"""
+
+_TICK_COLUMNS_SQL = """ticker, last_refreshed, from_currency_code, from_currency_name, to_currency_code,
+       to_currency_name, time_zone, exchange_rate, bid_price, ask_price, seq, date"""
+
+MATERIALIZE_TICKS_SQL = TICKS_CTE + f"""
+SELECT {_TICK_COLUMNS_SQL} FROM ticks"""
+
+TICKS_AS_OF_SQL = ticks_cte(
+    "arrival_ts <= (SELECT max(arrival_ts) - INTERVAL 24 HOUR FROM quote_log)") + f"""
+SELECT {_TICK_COLUMNS_SQL} FROM ticks"""
+
+TICK_RANGE_SCAN_SQL = TICKS_CTE + f""",
+bounds AS (SELECT date_trunc('hour', max({quote_time('last_refreshed')})) AS hi FROM ticks)
+SELECT {_TICK_COLUMNS_SQL} FROM ticks, bounds
+WHERE last_refreshed BETWEEN strftime(hi - INTERVAL 24 HOUR, '%Y-%m-%d %H:%M:%S')
+                         AND strftime(hi, '%Y-%m-%d %H:%M:%S')"""
+
