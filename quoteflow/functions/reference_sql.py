@@ -48,23 +48,24 @@ def decoded_log_cte(where: str = "") -> str:
     """
     cond = f" WHERE {where}" if where else ""
     return f"""
-WITH d AS (SELECT DISTINCT ON (seq) seq, key, value, {utc('arrival_ts')} AS arrival_ts FROM quote_log{cond}),
-t AS (SELECT *, try(decode(value)) AS txt FROM d),
-j AS (SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt::JSON) = 'OBJECT'
-                     THEN txt::JSON END AS js FROM t),
-r AS (SELECT *, CASE
+WITH log_rows AS (SELECT DISTINCT ON (seq) seq, key, value, {utc('arrival_ts')} AS arrival_ts
+                  FROM quote_log{cond}),
+log_text AS (SELECT *, try(decode(value)) AS txt FROM log_rows),
+log_json AS (SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt::JSON) = 'OBJECT'
+                            THEN txt::JSON END AS js FROM log_text),
+log_reason AS (SELECT *, CASE
         WHEN txt IS NULL THEN 'not_utf8'
         WHEN js IS NULL THEN 'not_json'
         WHEN json_type(js, '$.from_currency_code') IS DISTINCT FROM 'VARCHAR'
           OR json_type(js, '$.to_currency_code') IS DISTINCT FROM 'VARCHAR' THEN 'missing_code'
         WHEN NOT ({' AND '.join(_price_ok('js', p) for p in _PRICES)}) THEN 'bad_price'
-      END AS reason FROM j),
+      END AS reason FROM log_json),
 decoded AS (SELECT seq, key, arrival_ts, value, reason,
     {', '.join(f"CASE WHEN reason IS NULL THEN json_extract_string(js, '$.{f}') END AS {f}" for f in _STRINGS)},
     {', '.join(f"CASE WHEN reason IS NULL THEN CAST(json_extract_string(js, '$.{p}') AS DECIMAL(38,18)) END AS {p}" for p in _PRICES)},
     CASE WHEN reason IS NULL THEN json_extract_string(js, '$.from_currency_code')
                                   || json_extract_string(js, '$.to_currency_code') END AS ticker
-  FROM r)"""
+  FROM log_reason)"""
 
 
 def ticks_cte(where: str = "") -> str:
@@ -85,11 +86,7 @@ PRICE_TEXT = "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?'"
 
 def exact_avg_group(value: str) -> str:
     """Grouped average of non-null decimal(38,18) values, exact, half up to 22 places."""
-    scaled = f"CAST(replace(CAST({value} AS VARCHAR), '.', '') AS HUGEINT)"
-    q = f"((sum({scaled})) * 20000 + count({value})) // (2 * count({value}))"
-    digits = f"lpad(CAST({q} AS VARCHAR), 23, '0')"
-    return (f"(CASE WHEN count({value}) > 0 THEN CAST(left({digits}, length({digits}) - 22) || '.' || "
-            f"right({digits}, 22) AS DECIMAL(38,22)) END)")
+    return _half_up_22(f"sum({_scaled(value)})", f"count({value})")
 
 
 def normalized_replies_cte() -> str:
@@ -118,16 +115,24 @@ vr AS (SELECT *, CASE WHEN http_status <> 200 OR body IS NULL THEN 'http_error'
 normalized AS (SELECT response_id, request_id, fetched_at, {fields}, reason FROM vr)"""
 
 
+def _half_up_22(total: str, n: str) -> str:
+    """total / n as decimal(38,22), half up (away from zero); total is scaled by 1e18."""
+    q = f"((abs({total})) * 20000 + ({n})) // (2 * ({n}))"
+    text = f"CAST({q} AS VARCHAR)"
+    digits = f"lpad({text}, CAST(greatest(23, length({text})) AS INTEGER), '0')"
+    sign = f"(CASE WHEN {total} < 0 THEN '-' ELSE '' END)"
+    return (f"(CASE WHEN {n} > 0 THEN CAST({sign} || left({digits}, length({digits}) - 22) || '.' || "
+            f"right({digits}, 22) AS DECIMAL(38,22)) END)")
+
+
+def _scaled(value: str) -> str:
+    # decimal(38,18) text always has 18 places: dropping the point scales by 1e18.
+    return f"CAST(replace(CAST({value} AS VARCHAR), '.', '') AS HUGEINT)"
+
+
 def exact_avg(value: str, frame: str) -> str:
     """Average of non-null decimal(38,18) values over a window frame, exact, half up to 22 places."""
-    # decimal(38,18) text always has 18 places: dropping the point scales by 1e18.
-    scaled = f"CAST(replace(CAST({value} AS VARCHAR), '.', '') AS HUGEINT)"
-    total = f"sum({scaled}) OVER ({frame})"
-    n = f"count({value}) OVER ({frame})"
-    q = f"(({total}) * 20000 + ({n})) // (2 * ({n}))"
-    digits = f"lpad(CAST({q} AS VARCHAR), 23, '0')"
-    return (f"(CASE WHEN {n} > 0 THEN CAST(left({digits}, length({digits}) - 22) || '.' || "
-            f"right({digits}, 22) AS DECIMAL(38,22)) END)")
+    return _half_up_22(f"sum({_scaled(value)}) OVER ({frame})", f"count({value}) OVER ({frame})")
 
 
 def hour_key(ts: str) -> str:

@@ -55,16 +55,21 @@ def parse_messages(log: DataFrame, dedupe: bool = True) -> DataFrame:
 
 
 def quarantine_messages(log: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Messages the consumer cannot decode, with the first failing reason."""
-    return decode_log(log, dedupe).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    """Messages the consumer cannot decode, with the first failing reason, one per seq.
+
+    Copies of a seq decode alike, so the few rejected rows are de-duplicated
+    after the decode instead of shuffling the whole log first.
+    """
+    bad = decode_log(log, dedupe=False).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return distinct_seq(bad) if dedupe else bad
 
 
 def split_messages(log: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """(decodable messages, quarantined messages) over one decode."""
-    decoded = decode_log(log, dedupe)
+    decoded = decode_log(log, dedupe=False)
     good = decoded.where(F.col("reason").isNull()).select(*MESSAGE_COLUMNS)
     bad = decoded.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-    return good, bad
+    return (distinct_seq(good), distinct_seq(bad)) if dedupe else (good, bad)
 
 
 STREAM_TABLE_COLUMNS = ["seq"] + QUOTE_FIELDS

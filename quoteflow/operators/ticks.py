@@ -51,7 +51,11 @@ def with_tick_date(df: DataFrame) -> DataFrame:
 
 
 def build_tick_table(messages: DataFrame) -> DataFrame:
-    """Tick rows from decoded messages: last arrival per (ticker, time text)."""
+    """Tick rows from decoded messages: last arrival per (ticker, time text).
+
+    Copies of one seq are identical, so ``messages`` need not be
+    de-duplicated first: the highest seq picks the same row either way.
+    """
     latest = latest_per_key(messages.select(*TICK_COLUMNS, "seq"), TICK_KEY)
     return with_tick_date(latest).select(*TICK_TABLE_COLUMNS)
 
@@ -103,8 +107,13 @@ def upsert_ticks(spark: SparkSession, new_ticks: DataFrame, path: str) -> None:
     Read the table again afterwards; the files this plan read are replaced.
     """
     incoming = tick_layout(new_ticks.select(*TICK_TABLE_COLUMNS))
+    try:
+        existing = read_ticks(spark, path)
+    except AnalysisException:
+        # A new table: the incoming rows are already one per key.
+        write_ticks(new_ticks.select(*TICK_TABLE_COLUMNS), path)
+        return
     touched = incoming.select(*TICK_PARTITIONS).distinct()
-    existing = read_ticks(spark, path, missing_ok=True)
     # Null-safe semi join: the unreadable-time partition has a null date.
     cond = [existing[c].eqNullSafe(touched[c]) for c in TICK_PARTITIONS]
     current = existing.join(touched, cond, "left_semi")

@@ -106,7 +106,7 @@ def approx_bid_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_ticks_missed_by_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final ticks that no hourly lake run could have seen."""
-    messages = parse_messages(read_log(spark, tables_dir))
+    messages = parse_messages(read_log(spark, tables_dir), dedupe=False)
     final = latest_per_key(messages.select(*TICK_KEY, "seq", "arrival_ts"), TICK_KEY)
     return R.late_ticks_missed_by_lake(final)
 

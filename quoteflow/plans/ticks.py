@@ -29,7 +29,7 @@ def read_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tick_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tick table as a plan (not stored): decode, ticker, last arrival per key."""
-    return build_tick_table(parse_messages(read_log(spark, tables_dir)))
+    return build_tick_table(parse_messages(read_log(spark, tables_dir), dedupe=False))
 
 
 def write_quarantine(bad: DataFrame, path: str) -> None:
@@ -55,7 +55,7 @@ def store_ticks_from_log(spark: SparkSession, log: DataFrame, table_path: str |
     table_path = table_path or scratch_path(spark, "ticks")
     if quarantine_path:
         write_quarantine(quarantine_messages(log), quarantine_path)
-    upsert_ticks(spark, build_tick_table(parse_messages(log)), table_path)
+    upsert_ticks(spark, build_tick_table(parse_messages(log, dedupe=False)), table_path)
     return table_path
 
 
@@ -86,7 +86,7 @@ def ticks_as_of(spark: SparkSession, tables_dir: str,
         latest = log.agg(F.max("arrival_ts").alias("t")).first()["t"]
         as_of = (latest or dt.datetime(1970, 1, 1)) - dt.timedelta(hours=24)
     arrived = log.where(F.col("arrival_ts") <= ts_literal(as_of))
-    return build_tick_table(parse_messages(arrived))
+    return build_tick_table(parse_messages(arrived, dedupe=False))
 
 
 def tick_range_scan(spark: SparkSession, tables_dir: str, lo: str | None = None,
