@@ -1,4 +1,4 @@
-"""Building blocks of the DuckDB reference SQL that tests the jobs.
+"""Building blocks of the DuckDB SQL that tests the jobs.
 
 Each job that can be stated in SQL keeps a DuckDB query beside its code
 (a ``*_SQL`` constant over views named after the landed tables).  The

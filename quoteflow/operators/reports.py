@@ -105,6 +105,43 @@ def hourly_bid_range(ticks: DataFrame) -> DataFrame:
                  F.max("bid_price").alias("max_bid")))
 
 
+def daily_bid_bars(ticks: DataFrame) -> DataFrame:
+    """Per ticker and quote day: ticks and the open, high, low and close bid.
+
+    open/close go by time, ties broken by the higher seq; only non-null
+    bids take part.  Unreadable quote times are left out.
+    """
+    readable = (ticks.withColumn("ts", parse_quote_time("last_refreshed"))
+                .where(F.col("ts").isNotNull()))
+    has_bid = F.col("bid_price").isNotNull()
+    return (readable.groupBy("ticker", F.to_date("ts").alias("date"))
+            .agg(F.count(F.lit(1)).alias("ticks"),
+                 F.min_by("bid_price", F.when(has_bid, F.struct(F.col("ts"), (-F.col("seq")).alias("s"))))
+                 .alias("open_bid"),
+                 F.max("bid_price").alias("high_bid"),
+                 F.min("bid_price").alias("low_bid"),
+                 F.max_by("bid_price", F.when(has_bid, F.struct(F.col("ts"), F.col("seq"))))
+                 .alias("close_bid")))
+
+
+def quote_arrival_lag(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per ticker and arrival hour: messages and the lag from quote time to arrival.
+
+    lag is arrival_ts minus the quote time (read as UTC) in milliseconds;
+    p50 and p95 are approximate percentiles (values of the group, rank
+    within 1/accuracy of n), max is exact.  Late messages show up as a
+    long tail.
+    """
+    lag_ms = ((F.unix_micros("arrival_ts") - F.unix_micros(parse_quote_time("last_refreshed")))
+              / F.lit(1000)).cast("long")
+    rows = messages.withColumn("lag_ms", lag_ms).where(F.col("lag_ms").isNotNull())
+    q = F.percentile_approx("lag_ms", [0.5, 0.95], accuracy)
+    return (rows.groupBy("ticker", F.date_trunc("hour", "arrival_ts").alias("arrival_hour"))
+            .agg(F.count(F.lit(1)).alias("messages"), q.alias("_q"), F.max("lag_ms").alias("max_lag_ms"))
+            .select("ticker", "arrival_hour", "messages", F.col("_q")[0].alias("p50_lag_ms"),
+                    F.col("_q")[1].alias("p95_lag_ms"), "max_lag_ms"))
+
+
 def spread_stats(ticks: DataFrame) -> DataFrame:
     """Per ticker and day: ticks with both prices, average and largest spread, crossed quotes."""
     both = ticks.where(F.col("date").isNotNull() & F.col("bid_price").isNotNull()

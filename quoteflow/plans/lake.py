@@ -20,7 +20,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quoteflow.functions.reference_sql import TICKS_CTE, exact_avg, quote_time
+from quoteflow.functions.duckdb_sql import TICKS_CTE, exact_avg, quote_time
 from quoteflow.functions.timefmt import (floor_hour, lookback_bounds, parse_quote_time,
                                          to_datetime, ts_literal)
 from quoteflow.operators.averages import add_moving_averages
@@ -264,7 +264,7 @@ def moving_average(spark: SparkSession, tables_dir: str, column: str = "bid_pric
     return averaged.select("ticker", "last_refreshed", "ts", F.col(column).alias("value"), "sma")
 
 
-# DuckDB reference SQL over views named after the landed tables (tests only).
+# DuckDB SQL stating what the jobs return, over views named after the landed tables (tests only).
 _LAKE_SELECT = """from_currency_code, from_currency_name, to_currency_code, to_currency_name, time_zone,
        ts AS last_refreshed, exchange_rate, bid_price, ask_price, sma_10, sma_30, sma_60, sma_100,
        ticker, CAST(ts AS DATE) AS date, strftime(ts, '%H') AS hour"""

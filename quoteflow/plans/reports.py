@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.functions.reference_sql import (DECODED_LOG_CTE, PADDED_TIME, TICKS_CTE,
+from quoteflow.functions.duckdb_sql import (DECODED_LOG_CTE, PADDED_TIME, TICKS_CTE,
                                                exact_avg_group, normalized_replies_cte, quote_time,
                                                utc)
 from quoteflow.operators import reports as R
@@ -89,6 +89,16 @@ def hourly_bid_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.hourly_bid_range(tick_rows(spark, tables_dir))
 
 
+def daily_bid_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker and day: open, high, low and close bid from the tick table."""
+    return R.daily_bid_bars(tick_rows(spark, tables_dir))
+
+
+def quote_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker and arrival hour: how long quotes took to reach the log."""
+    return R.quote_arrival_lag(parse_messages(read_log(spark, tables_dir)))
+
+
 def spread_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ticker and day: average and largest ask-minus-bid spread."""
     return R.spread_stats(tick_rows(spark, tables_dir))
@@ -203,7 +213,7 @@ def archive_log_by_hour(spark: SparkSession, tables_dir: str, archive_path: str
     return read_archive(spark, archive_path)
 
 
-# DuckDB reference SQL over views named after the landed tables (tests only).
+# DuckDB SQL stating what the jobs return, over views named after the landed tables (tests only).
 VENDOR_ERROR_REPORT_SQL = normalized_replies_cte() + """
 SELECT CAST(fetched_at AS DATE) AS date, reason, count(*) AS replies
 FROM normalized WHERE reason IS NOT NULL GROUP BY ALL"""
@@ -347,3 +357,11 @@ FROM s"""
 FEED_GAPS_SQL = f"""
 SELECT ticker, prev_ts AS gap_start, ts AS gap_end, gap_seconds
 FROM ({TICKER_SERIES_SQL}) WHERE gap_seconds > 300"""
+
+DAILY_BID_BARS_SQL = TICKS_CTE + f""",
+t AS (SELECT *, {quote_time('last_refreshed')} AS ts FROM ticks)
+SELECT ticker, CAST(ts AS DATE) AS date, count(*) AS ticks,
+       arg_min(bid_price, struct_pack(a := ts, b := -seq)) FILTER (WHERE bid_price IS NOT NULL) AS open_bid,
+       max(bid_price) AS high_bid, min(bid_price) AS low_bid,
+       arg_max(bid_price, struct_pack(a := ts, b := seq)) FILTER (WHERE bid_price IS NOT NULL) AS close_bid
+FROM t WHERE ts IS NOT NULL GROUP BY ALL"""

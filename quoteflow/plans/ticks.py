@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.functions.reference_sql import DECODED_LOG_CTE, TICKS_CTE, quote_time, ticks_cte
+from quoteflow.functions.duckdb_sql import DECODED_LOG_CTE, TICKS_CTE, quote_time, ticks_cte
 from quoteflow.functions.timefmt import parse_quote_time, ts_literal
 from quoteflow.operators.messages import MESSAGE_COLUMNS, parse_messages, quarantine_messages
 from quoteflow.operators.ticks import (TICK_TABLE_COLUMNS, build_tick_table, read_ticks,
@@ -146,7 +146,7 @@ def message_quarantine(spark: SparkSession, tables_dir: str, out_path: str | Non
     return spark.read.parquet(out_path)
 
 
-# DuckDB reference SQL over views named after the landed tables (tests only).
+# DuckDB SQL stating what the jobs return, over views named after the landed tables (tests only).
 PARSE_MESSAGES_SQL = DECODED_LOG_CTE + """
 SELECT seq, key, arrival_ts, ticker, from_currency_code, from_currency_name, to_currency_code,
        to_currency_name, last_refreshed, time_zone, exchange_rate, bid_price, ask_price

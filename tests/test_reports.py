@@ -247,3 +247,21 @@ def test_retention_and_archive(spark, small, parsed, workdir):
     assert first.count() == again.count() == len({r["seq"] for r in parsed["log"]})
     row = again.first()
     assert len(row.arrival_hour) == 2 and row.arrival_date == row.arrival_ts.date()
+
+
+def test_arrival_lag_percentiles(spark, small, parsed):
+    lags = defaultdict(list)
+    for m in parsed["good"].values():
+        ts = brute.quote_time(m["last_refreshed"])
+        if ts:
+            lag = (m["arrival_ts"] - ts) // dt.timedelta(milliseconds=1)
+            lags[(m["ticker"], m["arrival_ts"].replace(minute=0, second=0, microsecond=0))].append(lag)
+    got = jobs.quote_arrival_lag(spark, small).collect()
+    assert len(got) == len(lags)
+    for r in got:
+        vals = sorted(lags[(r.ticker, r.arrival_hour)])
+        n = len(vals)
+        assert r.messages == n and r.max_lag_ms == vals[-1]
+        for q, v in ((0.5, r.p50_lag_ms), (0.95, r.p95_lag_ms)):
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(rk - math.ceil(q * n)) for rk in ranks) <= max(1, 0.01 * n)
