@@ -30,6 +30,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quoteflow.session import write_tasks
+
 DEFAULT_BUCKET_SECONDS = 3600
 DEFAULT_BLOCK_ROWS = 50_000
 
@@ -80,5 +82,8 @@ def rolling_over_series(df: DataFrame, keys: list[str], position_col: str, lookb
                 .withColumn(_T, F.floor(pos0 / size).cast("long") + 1)
                 .withColumn(_OWN, F.lit(False)))
         frame = own.unionByName(tail)
+    # An explicit width keeps adaptive execution from folding the blocks of
+    # all keys into one task; each block is still one bounded window group.
+    frame = frame.repartition(write_tasks(df.sparkSession), *keys, _T)
     window = Window.partitionBy(*keys, _T).orderBy(position_col)
     return frame.withColumns(build(window)).where(F.col(_OWN)).drop(_T, _OWN)
