@@ -75,13 +75,15 @@ def rolling_over_series(df: DataFrame, keys: list[str], position_col: str, lookb
     """
     size = max(int(block_rows), int(lookback), 1)
     pos0 = F.col(position_col) - 1
-    own = df.withColumn(_T, F.floor(pos0 / size).cast("long")).withColumn(_OWN, F.lit(True))
-    frame = own
+    block = F.floor(pos0 / size).cast("long")
+    # One pass: a row in the last ``lookback`` positions of its block is
+    # emitted twice, as itself and as context for the next block.
+    targets = F.array(block)
     if lookback > 0:
-        tail = (df.where(F.pmod(pos0, F.lit(size)) >= size - lookback)
-                .withColumn(_T, F.floor(pos0 / size).cast("long") + 1)
-                .withColumn(_OWN, F.lit(False)))
-        frame = own.unionByName(tail)
+        targets = F.when(F.pmod(pos0, F.lit(size)) >= size - lookback,
+                         F.array(block, block + 1)).otherwise(F.array(block))
+    frame = (df.withColumn(_T, F.explode(targets))
+             .withColumn(_OWN, F.col(_T) == block))
     # An explicit width keeps adaptive execution from folding the blocks of
     # all keys into one task; each block is still one bounded window group.
     frame = frame.repartition(write_tasks(df.sparkSession), *keys, _T)
