@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from quoteflow.functions.timefmt import is_padded_time, parse_quote_time
+from quoteflow.operators.joins import touched_partitions
 from quoteflow.schemas import TICK_COLUMNS, TICK_SCHEMA
 from quoteflow.session import stage, write_tasks
 
@@ -98,25 +99,27 @@ def read_ticks(spark: SparkSession, path: str, missing_ok: bool = False) -> Data
 def upsert_ticks(spark: SparkSession, new_ticks: DataFrame, path: str) -> None:
     """Merge tick rows into the stored table: highest seq per key wins.
 
-    Only the (date, spelling) partitions that the new rows touch are read,
-    merged and rewritten; all others stay as they are.  A key always lives
+    Only the (date, spelling) partitions that the new rows touch are read
+    (pruned statically by their values), merged and rewritten; all others
+    stay as they are.  A key always lives
     in one partition (both columns derive from its time text), so merging
     per touched partition is exact.  Re-applying the same rows, or applying
     them in several batches, gives the same table.  Single writer only:
     the partition swap is not atomic, so keep the log for rebuilds.
     Read the table again afterwards; the files this plan read are replaced.
     """
-    incoming = tick_layout(new_ticks.select(*TICK_TABLE_COLUMNS))
     try:
         existing = read_ticks(spark, path)
     except AnalysisException:
         # A new table: the incoming rows are already one per key.
         write_ticks(new_ticks.select(*TICK_TABLE_COLUMNS), path)
         return
-    touched = incoming.select(*TICK_PARTITIONS).distinct()
-    # Null-safe semi join: the unreadable-time partition has a null date.
-    cond = [existing[c].eqNullSafe(touched[c]) for c in TICK_PARTITIONS]
-    current = existing.join(touched, cond, "left_semi")
+    # Staged once: the touched partitions and the merge both read it.
+    incoming = stage(tick_layout(new_ticks.select(*TICK_TABLE_COLUMNS)))
+    touched = touched_partitions(incoming, TICK_PARTITIONS)
+    if touched is None:
+        return
+    current = existing.where(touched)
     merged = latest_per_key(
         current.unionByName(incoming).select(*TICK_TABLE_COLUMNS), TICK_KEY,
         columns=[c for c in TICK_TABLE_COLUMNS if c not in TICK_KEY])
