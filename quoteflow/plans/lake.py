@@ -18,7 +18,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quoteflow.functions.duckdb_sql import TICKS_CTE, exact_avg, quote_time
 from quoteflow.functions.timefmt import (floor_hour, lookback_bounds, parse_quote_time,
@@ -28,7 +27,7 @@ from quoteflow.operators.lake import (add_partition_columns, latest_averages, pa
                                       read_lake, to_lake_rows, with_quote_timestamp, write_lake)
 from quoteflow.operators.ticks import TICK_TABLE_COLUMNS, read_ticks, scan_tick_range
 from quoteflow.plans.ticks import newest_tick_time, store_tick_table
-from quoteflow.schemas import LAKE_COLUMNS, LAKE_SCHEMA, LAKE_SMA_PERIODS
+from quoteflow.schemas import LAKE_COLUMNS, LAKE_SMA_PERIODS
 from quoteflow.session import ensure_utc, scratch_path, stage, write_tasks
 
 RUN_MINUTE = 17  # hourly runs fire at 17 minutes past the hour
@@ -60,8 +59,10 @@ def run_hourly(spark: SparkSession, tick_path: str, lake_path: str, as_of,
 
 
 def _window_of(lake: DataFrame, as_of) -> DataFrame:
+    """Lake rows of one run's window; the date filter prunes lake partitions."""
     lo, hi = lookback_bounds(as_of, LOOKBACK_HOURS)
-    return lake.where(F.col("last_refreshed").between(ts_literal(lo), ts_literal(hi)))
+    return (lake.where(F.col("date").between(F.lit(lo[:10]).cast("date"), F.lit(hi[:10]).cast("date")))
+            .where(F.col("last_refreshed").between(ts_literal(lo), ts_literal(hi))))
 
 
 def hourly_lake_etl(spark: SparkSession, tables_dir: str, as_of=None,
@@ -191,12 +192,13 @@ def sma_full_history(spark: SparkSession, tables_dir: str, out_path: str | None
                                                      "last_refreshed", "seq"))
     out_path = out_path or scratch_path(spark, "sma-history")
     columns = LAKE_COLUMNS + ["seq"]
-    (stage(rows.select(*columns))
-     .repartitionByRange(write_tasks(spark), "ticker", "date", "hour", "last_refreshed")
+    staged = stage(rows.select(*columns))
+    (staged.repartitionByRange(write_tasks(spark), "ticker", "date", "hour", "last_refreshed")
      .sortWithinPartitions("ticker", "date", "hour", "last_refreshed")
      .write.mode("overwrite").partitionBy("ticker", "date", "hour").parquet(out_path))
-    schema = T.StructType(LAKE_SCHEMA.fields + [T.StructField("seq", T.LongType())])
-    return spark.read.schema(schema).parquet(out_path).select(*columns)
+    # The staged rows are exactly what was written; reading them back
+    # avoids listing and opening every partition file again.
+    return staged
 
 
 def warmup_start(ticks: DataFrame, lo_ts: dt.datetime, rows_needed: int) -> DataFrame:
