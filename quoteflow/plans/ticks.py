@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions.duckdb_sql import DECODED_LOG_CTE, TICKS_CTE, quote_time, ticks_cte
 from quoteflow.functions.timefmt import parse_quote_time, ts_literal
-from quoteflow.operators.messages import MESSAGE_COLUMNS, parse_messages, quarantine_messages
+from quoteflow.operators.messages import (MESSAGE_COLUMNS, QUARANTINE_COLUMNS, decode_log,
+                                          distinct_seq, parse_messages, quarantine_messages)
 from quoteflow.operators.ticks import (TICK_TABLE_COLUMNS, build_tick_table, read_ticks,
                                        scan_tick_range, upsert_ticks, with_tick_date,
                                        write_ticks)
-from quoteflow.session import ensure_utc, scratch_path
+from quoteflow.session import ensure_utc, scratch_path, stage
 from quoteflow.sources.tables import read_table
 from quoteflow.sources.tick_store import dedupe_items, infer_records
 
@@ -53,9 +54,17 @@ def store_ticks_from_log(spark: SparkSession, log: DataFrame, table_path: str |
     """Decode a log (seq, key, value, arrival_ts), upsert its ticks; return the path."""
     ensure_utc(spark)
     table_path = table_path or scratch_path(spark, "ticks")
-    if quarantine_path:
-        write_quarantine(quarantine_messages(log), quarantine_path)
-    upsert_ticks(spark, build_tick_table(parse_messages(log, dedupe=False)), table_path)
+    if not quarantine_path:
+        upsert_ticks(spark, build_tick_table(parse_messages(log, dedupe=False)), table_path)
+        return table_path
+    # Decode once: the staged rows feed both the quarantine and the ticks.
+    # Raw bytes are kept only for rejected messages.
+    decoded = stage(decode_log(log, dedupe=False)
+                    .withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))))
+    write_quarantine(distinct_seq(decoded.where(F.col("reason").isNotNull())
+                                  .select(*QUARANTINE_COLUMNS)), quarantine_path)
+    good = decoded.where(F.col("reason").isNull()).select(*MESSAGE_COLUMNS)
+    upsert_ticks(spark, build_tick_table(good), table_path)
     return table_path
 
 

@@ -16,7 +16,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry text to parse (JSON messages, bodies, items).
+PARSED_TABLES = {"quote_log", "vendor_responses", "tick_items", "delivery_batches"}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one landed table; column pruning and filters reach the scan."""
+    """Read one landed table; column pruning and filters reach the scan.
+
+    A parse-heavy table that arrives as fewer file splits than the session
+    has cores (one small landed file) is spread over the cores first, so
+    parsing does not sit on one or two tasks; a large table has far more
+    splits than cores and is read as it is.
+    """
     ensure_utc(spark)
-    return spark.read.parquet(table_path(tables_dir, name))
+    df = spark.read.parquet(table_path(tables_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if name in PARSED_TABLES and df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
