@@ -19,9 +19,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quoteflow.schemas import DECIMAL_MESSAGE_SCHEMA, FLOAT_MESSAGE_SCHEMA, QUOTE_FIELDS
+from quoteflow.schemas import DECIMAL_MESSAGE_SCHEMA, FLOAT_MESSAGE_SCHEMA, PRICE_FIELDS, QUOTE_FIELDS
 
 CORRUPT_FIELD = "_corrupt_record"
+CODE_FIELDS = ["from_currency_code", "to_currency_code"]
 
 # Quarantine reasons of the message consumer, in the order they are checked.
 MESSAGE_REASONS = ["not_utf8", "not_json", "missing_code", "bad_price"]
@@ -30,6 +31,9 @@ MESSAGE_REASONS = ["not_utf8", "not_json", "missing_code", "bad_price"]
 # text cut short is rejected (Spark's decoder alone would accept it).
 STRICT_BASE64_REGEX = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
 
+# One object of at most one inner level, without single quotes.
+PLAIN_OBJECT_REGEX = r"^\s*+\{[^{}']*+(?:\{[^{}']*+\}[^{}']*+)?\}\s*+$"
+
 _PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
 
 
@@ -52,6 +56,37 @@ def json_object(text: Column | str) -> Column:
     return F.from_json(_col(text), T.MapType(T.StringType(), T.StringType()))
 
 
+def is_one_object(text: Column | str) -> Column:
+    """Whether the text is one JSON object in double quotes, with nothing after it.
+
+    Spark's reader accepts an object with other text behind it and single
+    quotes.  Texts with neither are told by their braces; only the others are
+    parsed strictly, as the one element of an array.
+    """
+    text = _col(text)
+    strict = F.from_json(F.concat(F.lit("["), text, F.lit("]")),
+                         T.ArrayType(T.MapType(T.StringType(), T.StringType())), {"allowSingleQuotes": "false"})
+    return F.when(text.rlike(PLAIN_OBJECT_REGEX), F.lit(True)).otherwise(
+        F.coalesce((F.size(strict) == 1) & strict[0].isNotNull(), F.lit(False)))
+
+
+def _typed_otherwise(text: Column, names: list[str], is_string: bool) -> Column:
+    """Whether a top-level field among ``names`` holds a string, or else a value that is none.
+
+    A pattern finds the few texts worth a second parse, which tells the
+    fields' types; a text that it cannot read counts by the pattern alone.
+    """
+    value = '"' if is_string else r'[^"\s]'
+    likely = text.rlike(rf'"({"|".join(names)})"\s*:\s*{value}')
+    fields = F.try_parse_json(text)
+    kinds = [F.schema_of_variant(F.try_variant_get(fields, f"$.{n}", "variant")) for n in names]
+    found = [(k == "STRING") if is_string else ~k.isin("STRING", "VOID") for k in kinds]
+    any_found = F.coalesce(found[0], F.lit(False))
+    for f in found[1:]:
+        any_found = any_found | F.coalesce(f, F.lit(False))
+    return F.when(likely, F.when(fields.isNull(), F.lit(True)).otherwise(any_found)).otherwise(F.lit(False))
+
+
 def encode_json(*cols: Column | str) -> Column:
     """UTF-8 JSON bytes of the given columns; null fields are written as null."""
     return F.encode(F.to_json(F.struct(*[_col(c) for c in cols]),
@@ -80,11 +115,12 @@ def message_reason_and_fields(parse: Column | str) -> Column:
     text, parsed = parse["text"], parse["parsed"]
     reason = (
         F.when(text.isNull(), F.lit("not_utf8"))
-        .when(parsed.isNull(), F.lit("not_json"))
+        .when(parsed.isNull() | ~is_one_object(text), F.lit("not_json"))
         .when(parsed[CORRUPT_FIELD].isNotNull() & json_object(text).isNull(), F.lit("not_json"))
-        .when(parsed["from_currency_code"].isNull() | parsed["to_currency_code"].isNull(),
-              F.lit("missing_code"))
-        .when(parsed[CORRUPT_FIELD].isNotNull(), F.lit("bad_price"))
+        .when(parsed["from_currency_code"].isNull() | parsed["to_currency_code"].isNull()
+              | _typed_otherwise(text, CODE_FIELDS, is_string=False), F.lit("missing_code"))
+        .when(parsed[CORRUPT_FIELD].isNotNull() | _typed_otherwise(text, PRICE_FIELDS, is_string=True),
+              F.lit("bad_price"))
     )
     fields = [F.when(reason.isNull(), parsed[f]).alias(f) for f in QUOTE_FIELDS]
     return F.struct(*fields, reason.alias("reason"))
@@ -99,7 +135,7 @@ def decode_float_message(value: Column | str) -> Column:
     """
     text = utf8_text(value)
     parsed = F.from_json(text, FLOAT_MESSAGE_SCHEMA, {"mode": "PERMISSIVE"})
-    is_object = json_object(text).isNotNull()
+    is_object = json_object(text).isNotNull() & is_one_object(text)
     return F.when(is_object, parsed)
 
 

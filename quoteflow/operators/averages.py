@@ -6,7 +6,7 @@ gaps in time do not matter and the first rows average what exists.  The
 ``exact_n`` option averages N rows instead (current plus N-1 earlier).
 
 Averages of ``decimal(38,18)`` prices are Spark's exact decimal ``avg``,
-``decimal(38,22)`` rounded half up.  The frames are evaluated with
+``decimal(38,22)`` rounded half up, and null where an average does not fit.  The frames are evaluated with
 ``rolling_over_series``, so a hot ticker's history is spread over many
 tasks instead of one.
 """
@@ -33,7 +33,7 @@ def frame_rows(period: int, exact_n: bool = False) -> int:
 def sma_expressions(window: WindowSpec, value_col: str, periods: dict[str, int],
                     exact_n: bool = False) -> dict[str, Column]:
     """``{name: avg(value) over rows [-n, 0]}`` for each named period."""
-    return {name: F.avg(F.col(value_col)).over(window.rowsBetween(-frame_rows(p, exact_n), 0))
+    return {name: F.try_avg(F.col(value_col)).over(window.rowsBetween(-frame_rows(p, exact_n), 0))
             for name, p in periods.items()}
 
 

@@ -1,26 +1,10 @@
-"""Joins with a side whose size is checked before it is broadcast."""
+"""Finding the stored partitions that a batch touches."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows above which a "small" side is joined by shuffle instead of broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
-               row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only if its row count is bounded.
-
-    The count is one cheap aggregate over the small side (a watch list,
-    a set of touched partitions); beyond ``row_limit`` the join falls back
-    to a shuffle join and adaptive execution picks the strategy at runtime.
-    """
-    rows = small.limit(row_limit + 1).count()
-    side = F.broadcast(small) if rows <= row_limit else small
-    return big.join(side, on, how)
-
 
 def touched_partitions(rows: DataFrame, columns: list[str]):
     """A predicate selecting the partitions (values of ``columns``) that ``rows`` touch.

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.functions.timefmt import is_padded_time, parse_quote_time
-from quoteflow.operators.joins import join_small
 from quoteflow.operators.series import number_series, rolling_over_series
 from quoteflow.schemas import PRICE_DECIMAL
 
@@ -143,14 +142,17 @@ def quote_arrival_lag(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def spread_stats(ticks: DataFrame) -> DataFrame:
-    """Per ticker and day: ticks with both prices, average and largest spread, crossed quotes."""
+    """Per ticker and day: ticks with both prices, average and largest spread, crossed quotes.
+
+    A spread or average too large for its decimal type is null.
+    """
     both = ticks.where(F.col("date").isNotNull() & F.col("bid_price").isNotNull()
                        & F.col("ask_price").isNotNull())
-    spread = (F.col("ask_price").cast(_NARROW_PRICE) - F.col("bid_price").cast(_NARROW_PRICE))
-    return (both.withColumn("_spread", spread.cast(PRICE_DECIMAL))
+    spread = F.col("ask_price").try_cast(_NARROW_PRICE) - F.col("bid_price").try_cast(_NARROW_PRICE)
+    return (both.withColumn("_spread", spread.try_cast(PRICE_DECIMAL))
             .groupBy("ticker", "date")
             .agg(F.count(F.lit(1)).alias("ticks"),
-                 F.avg("_spread").alias("avg_spread"),
+                 F.try_avg("_spread").alias("avg_spread"),
                  F.max("_spread").alias("max_spread"),
                  F.count(F.when(F.col("ask_price") < F.col("bid_price"), 1)).alias("crossed")))
 
@@ -208,7 +210,7 @@ def watchlist_coverage(watch: DataFrame, messages: DataFrame) -> DataFrame:
         ["from_currency", "to_currency"])
     keys = pairs.select(F.col("from_currency").alias("from_currency_code"),
                         F.col("to_currency").alias("to_currency_code"))
-    matched = join_small(messages, keys, ["from_currency_code", "to_currency_code"], "left_semi")
+    matched = messages.join(keys, ["from_currency_code", "to_currency_code"], "left_semi")
     per_pair = (matched.groupBy("from_currency_code", "to_currency_code")
                 .agg(F.count(F.lit(1)).alias("messages"),
                      F.count_distinct("last_refreshed").alias("distinct_times"),

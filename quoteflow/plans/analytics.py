@@ -22,7 +22,7 @@ from quoteflow.functions.timefmt import ts_literal
 from quoteflow.operators.averages import add_moving_averages
 from quoteflow.operators.ticks import read_ticks
 from quoteflow.operators.lake import read_lake
-from quoteflow.plans.lake import hourly_lake_replay, readable_ticks
+from quoteflow.plans.lake import lake_backfill, readable_ticks
 from quoteflow.plans.ticks import store_tick_table
 from quoteflow.schemas import LAKE_SMA_PERIODS
 from quoteflow.session import ensure_utc, scratch_path
@@ -45,16 +45,18 @@ def register_views(spark: SparkSession, tick_path: str, lake_path: str,
                    ticks_view: str = "ticks", lake_view: str = "lake") -> None:
     """Expose the stored tick table and lake to ``spark.sql`` under the given names."""
     read_ticks(spark, tick_path).createOrReplaceTempView(ticks_view)
-    read_lake(spark, lake_path).createOrReplaceTempView(lake_view)
+    read_lake(spark, lake_path, missing_ok=True).createOrReplaceTempView(lake_view)
 
 
 def lake_sql(spark: SparkSession, tables_dir: str, query: str = TICKER_OVERVIEW_SQL,
              work_path: str | None = None) -> DataFrame:
-    """Build the tick table and the lake (a replay of recent hourly runs), register both, run ``query``."""
+    """Build the tick table and the lake over its whole history, register both, run ``query``."""
     ensure_utc(spark)
     work_path = work_path or scratch_path(spark, "sql")
     tick_path = store_tick_table(spark, tables_dir, f"{work_path}/ticks")
-    hourly_lake_replay(spark, tables_dir, lake_path=f"{work_path}/lake", tick_path=tick_path)
+    first, last = readable_ticks(read_ticks(spark, tick_path)).agg(F.min("ts"), F.max("ts")).first()
+    if first:
+        lake_backfill(spark, tables_dir, first, last + dt.timedelta(hours=1), f"{work_path}/lake", tick_path)
     register_views(spark, tick_path, f"{work_path}/lake")
     return spark.sql(query)
 
@@ -66,7 +68,8 @@ def hourly_snapshots(ticks: DataFrame) -> DataFrame:
     """Per ticker and hour: the hour's last bid with its four moving averages.
 
     Averages run over each ticker's whole history (ordered by time, then
-    seq); the label says whether the next hour's last bid is higher.
+    seq); the label says whether the next hour's last bid is higher, and is
+    null where the next hour has no ticks.
     """
     periods = {f"sma_{p}": p for p in LAKE_SMA_PERIODS}
     averaged = add_moving_averages(ticks.where(F.col("bid_price").isNotNull()), "bid_price",
@@ -82,7 +85,8 @@ def hourly_snapshots(ticks: DataFrame) -> DataFrame:
         *[(F.try_divide(F.col("bid_price"), F.col(f"sma_{p}")) - 1).alias(f"gap_{p}")
           for p in LAKE_SMA_PERIODS],
         (F.try_divide(F.col("bid_price"), F.lag("bid_price").over(w)) - 1).alias("ret_1h"),
-        F.lead("bid_price").over(w).alias("next_bid"))
+        F.when(F.lead("hour_start").over(w) == F.col("hour_start") + F.expr("INTERVAL 1 HOUR"),
+               F.lead("bid_price").over(w)).alias("next_bid"))
     return feats.withColumn(
         "label", F.when(F.col("next_bid").isNotNull(),
                         (F.col("next_bid") > F.col("last_bid")).cast("double")))

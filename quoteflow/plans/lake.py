@@ -46,9 +46,14 @@ def default_as_of(spark: SparkSession, tick_path: str) -> dt.datetime:
 
 
 def hourly_window_rows(spark: SparkSession, tick_path: str, as_of) -> DataFrame:
-    """Ticks whose time text lies in [floor(as_of) - 2h, floor(as_of)]."""
+    """Ticks that lie in [floor(as_of) - 2h, floor(as_of)] as text and also as time.
+
+    Unpadded text can sort between the bounds though its time lies hours away;
+    such a tick would otherwise replace a complete hour of the lake.
+    """
     lo, hi = lookback_bounds(as_of, LOOKBACK_HOURS)
-    return scan_tick_range(spark, tick_path, lo, hi)
+    return scan_tick_range(spark, tick_path, lo, hi).where(
+        parse_quote_time("last_refreshed").between(ts_literal(lo), ts_literal(hi)))
 
 
 def run_hourly(spark: SparkSession, tick_path: str, lake_path: str, as_of,
@@ -289,7 +294,8 @@ def _hourly_run_sql(rows_back, hours_back: int = 2, hours_to: int = 0) -> str:
 SELECT {_LAKE_SELECT} FROM (
   SELECT *, {_sma_columns(rows_back)} FROM (
     SELECT t.*, {quote_time('t.last_refreshed')} AS ts FROM ticks t, bounds
-    WHERE {_text_window(hours_back, hours_to)}) WHERE ts IS NOT NULL)"""
+    WHERE {_text_window(hours_back, hours_to)})
+  WHERE ts BETWEEN (SELECT hi FROM bounds) - INTERVAL {hours_back} HOUR AND (SELECT hi FROM bounds) - INTERVAL {hours_to} HOUR)"""
 
 
 HOURLY_LAKE_ETL_SQL = TICKS_CTE + f",\n{_NEWEST_HOUR}" + _hourly_run_sql(lambda p: p)
@@ -316,7 +322,8 @@ SELECT {_LAKE_SELECT}, seq FROM history"""
 SMA_WITH_WARMUP_SQL = TICKS_CTE + f""",
 {_NEWEST_HOUR},
 {_HISTORY}
-SELECT {_LAKE_SELECT} FROM history t, bounds WHERE {_text_window(2, 0)}"""
+SELECT {_LAKE_SELECT} FROM history t, bounds
+WHERE {_text_window(2, 0)} AND ts BETWEEN hi - INTERVAL 2 HOUR AND hi"""
 
 LAKE_BACKFILL_SQL = TICKS_CTE + f""",
 {_NEWEST_HOUR}

@@ -11,7 +11,6 @@ from quoteflow.functions.duckdb_sql import (DECODED_LOG_CTE, PADDED_TIME, TICKS_
                                                exact_avg_group, normalized_replies_cte, quote_time,
                                                utc)
 from quoteflow.operators import reports as R
-from quoteflow.operators.joins import join_small
 from quoteflow.operators.messages import MESSAGE_COLUMNS, parse_messages, stream_table_rows
 from quoteflow.operators.ticks import (TICK_KEY, TICK_TABLE_COLUMNS, build_tick_table,
                                        latest_per_key, read_ticks, upsert_ticks)
@@ -133,7 +132,7 @@ def watchlist_quotes(spark: SparkSession, tables_dir: str, include_inactive: boo
         F.col("from_currency").alias("from_currency_code"),
         F.col("to_currency").alias("to_currency_code"))
     messages = parse_messages(read_log(spark, tables_dir))
-    return join_small(messages, pairs, ["from_currency_code", "to_currency_code"],
+    return messages.join(pairs, ["from_currency_code", "to_currency_code"],
                       "left_semi").select(*MESSAGE_COLUMNS)
 
 

@@ -33,9 +33,9 @@ def register_stream_table(spark: SparkSession, archive_path: str, view: str = ST
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Declare the typed stream table over the log, read from its oldest record.
 
-    Copies of one seq count once (streaming de-duplication on seq).
+    The archive holds each seq once, so the stream keeps no state for them.
     """
-    rows = stream_table_rows(log_stream(spark, archive_path, max_files_per_trigger))
+    rows = stream_table_rows(log_stream(spark, archive_path, max_files_per_trigger), dedupe=False)
     rows.createOrReplaceTempView(view)
     return rows
 
