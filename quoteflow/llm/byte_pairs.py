@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 from heapq import heappop, heappush
@@ -38,12 +38,17 @@ class BytePairs:
 
         self.ranks, self.find = ranks, regex.compile(pattern).findall
         self.bytes_of = {rank: part for part, rank in ranks.items()}
-        self.words = WordIds(lambda words: [self.encode(w) for w in words])
+        self.words = WordIds(lambda words: [self.encode(w) for w in words], max_chars=12_000_000)
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text, each match of the split pattern merged on its own."""
         out: list[int] = []
+        known = self.words.known
         for piece in self.find(text):
+            if piece in known:  # as a word of its own
+                row = known[piece]
+                out.extend(self.words.ids[self.words.starts[row]:self.words.starts[row + 1]].tolist())
+                continue
             data = piece.encode()
             rank = self.ranks.get(data)
             out.extend(self.merge(data)) if rank is None else out.append(rank)
@@ -59,47 +64,45 @@ class BytePairs:
         before = list(range(-1, n - 1))
         due = [-1] * n  # rank at which a part merges with the next
         buckets: dict[int, list[int]] = {}
-        low: dict[int, int] = {}
-        high = 0
-
-        def offer(start: int) -> None:
-            nonlocal high
-            middle = ends[start]
-            rank = find(data[start:ends[middle]]) if middle < n else None
-            if rank is None:
-                due[start] = -1
-                return
-            due[start] = rank
-            if rank in buckets:
-                heappush(buckets[rank], start)
-                return
-            buckets[rank] = [start]
-            block = rank >> 8
-            low[block] = low.get(block, 0) | 1 << (rank & 255)
-            high |= 1 << block
-
-        for start in range(n - 1):
-            offer(start)
-        while high:
-            block = (high & -high).bit_length() - 1
-            rank = block << 8 | (low[block] & -low[block]).bit_length() - 1
-            bucket = buckets[rank]
-            start = heappop(bucket)
-            if not bucket:
-                del buckets[rank]
-                low[block] &= low[block] - 1
-                if not low[block]:
-                    high &= high - 1
-            if due[start] != rank:
-                continue
+        low: dict[int, int] = {}  # for each block of 256 ranks, which have a bucket
+        high = 0  # which blocks have any
+        changed: Iterable[int] = range(n - 1)
+        while True:
+            for start in changed:
+                middle = ends[start]
+                rank = find(data[start:ends[middle]]) if middle < n else None
+                if rank is None:
+                    due[start] = -1
+                    continue
+                due[start] = rank
+                if rank in buckets:
+                    heappush(buckets[rank], start)
+                    continue
+                buckets[rank] = [start]
+                block = rank >> 8
+                low[block] = low.get(block, 0) | 1 << (rank & 255)
+                high |= 1 << block
+            while high:
+                block = (high & -high).bit_length() - 1
+                bits = low[block]
+                rank = block << 8 | (bits & -bits).bit_length() - 1
+                bucket = buckets[rank]
+                start = heappop(bucket)
+                if not bucket:
+                    del buckets[rank]
+                    low[block] = bits = bits & bits - 1
+                    if not bits:
+                        high &= high - 1
+                if due[start] == rank:
+                    break
+            else:
+                break
             middle = ends[start]
             due[middle] = -1
             ends[start] = end = ends[middle]
             if end < n:
                 before[end] = start
-            offer(start)
-            if start:
-                offer(before[start])
+            changed = (start, before[start]) if start else (start,)
         out, start = [], 0
         while start < n:
             out.append(self.ranks[data[start:ends[start]]])
