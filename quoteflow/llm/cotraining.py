@@ -51,21 +51,18 @@ class Views:
     mix: np.ndarray = field(default_factory=lambda: np.zeros(3))
 
     def __post_init__(self) -> None:
-        self.slots = WordIds(lambda words: [self._slots(w) for w in words])
+        self.slot_of = {f: slot for slot, f in enumerate(self.features.tolist())}
+        self.slots = WordIds(lambda words: [self._slots(w) for w in words], max_chars=12_000_000)
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "slots"}
+        return {k: v for k, v in self.__dict__.items() if k not in ("slots", "slot_of")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__ |= state
         self.__post_init__()
 
     def _slots(self, word: str) -> list[int]:
-        if not len(self.features):
-            return []
-        hashes = np.array(word_features(word))
-        at = np.minimum(np.searchsorted(self.features, hashes), len(self.features) - 1)
-        return at[self.features[at] == hashes].tolist()
+        return [self.slot_of[f] for f in word_features(word) if f in self.slot_of]
 
     def text_view(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Documents and slots of the word features present, and two shares for each document."""
