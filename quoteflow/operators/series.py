@@ -30,12 +30,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quoteflow.session import write_tasks
+from quoteflow.session import stage, write_tasks
 
 DEFAULT_BUCKET_SECONDS = 3600
 DEFAULT_BLOCK_ROWS = 50_000
 
 _B, _LP, _N, _S, _T, _OWN = "_qf_bucket", "_qf_lpos", "_qf_n", "_qf_start", "_qf_block", "_qf_own"
+_ID_BITS = 33  # monotonically_increasing_id counts rows in the lower 33 bits, partitions above
 
 
 def time_bucket(ts: Column | str, seconds: int) -> Column:
@@ -64,6 +65,24 @@ def number_series(df: DataFrame, keys: list[str], order: list[Column | str],
             .drop(_B, _LP, _S))
 
 
+def number_rows(df: DataFrame, order: list[str], position_col: str = "position") -> DataFrame:
+    """Add the 1-based position of each row in the whole table, by the unique ``order``.
+
+    Every task sorts and counts one range of the rows; the ranges' sizes, one
+    row a task, give where each range starts.  The rows are staged, so a task
+    that runs again cannot number them differently.
+    """
+    ranges = df.repartitionByRange(write_tasks(df.sparkSession), *order).sortWithinPartitions(*order)
+    placed = stage(ranges.withColumn(_LP, F.monotonically_increasing_id())).withColumn(
+        _B, F.shiftright(_LP, _ID_BITS))
+    before = Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy(_B).agg(F.count("*").alias(_N)).select(
+        _B, F.coalesce(F.sum(_N).over(before), F.lit(0)).alias(_S))
+    place = F.col(_LP).bitwiseAND(F.lit((1 << _ID_BITS) - 1))
+    return (placed.join(F.broadcast(starts), _B)
+            .withColumn(position_col, F.col(_S) + place + 1).drop(_B, _LP, _S))
+
+
 def rolling_over_series(df: DataFrame, keys: list[str], position_col: str, lookback: int,
                         build: Callable[[WindowSpec], dict[str, Column]],
                         block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:

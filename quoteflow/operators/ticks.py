@@ -96,6 +96,21 @@ def read_ticks(spark: SparkSession, path: str, missing_ok: bool = False) -> Data
         return spark.createDataFrame([], schema)
 
 
+def append_ticks(ticks: DataFrame, path: str) -> None:
+    """Add a small batch of tick rows to the stored table without rewriting any of it.
+
+    ``current_ticks`` then finds the highest seq per key.  ``upsert_ticks``
+    merges the partitions that it touches, so an occasional call compacts them.
+    """
+    tick_layout(ticks).coalesce(1).write.mode("append").partitionBy(*TICK_PARTITIONS).parquet(path)
+
+
+def current_ticks(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
+    """One row per key of a table that batches were appended to: the highest seq."""
+    return latest_per_key(read_ticks(spark, path, missing_ok).select(*TICK_TABLE_COLUMNS), TICK_KEY).select(
+        *TICK_TABLE_COLUMNS)
+
+
 def upsert_ticks(spark: SparkSession, new_ticks: DataFrame, path: str) -> None:
     """Merge tick rows into the stored table: highest seq per key wins.
 

@@ -19,10 +19,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quoteflow.functions.timefmt import parse_quote_time
 from quoteflow.operators.messages import parse_messages, stream_table_rows
+from quoteflow.sources.log import delete_paths
 from quoteflow.streaming.sources import log_stream
 
 LIVE_REFRESH = {"processingTime": "1 second"}
 STREAM_VIEW = "quote_stream"
+BOARD_VERSIONS = 60  # a reader has this many refreshes to finish with the version it began to read
+BOARD_SCHEMA = ("ticker string, last_refreshed string, ts timestamp, bid_price decimal(38,18), "
+                "ask_price decimal(38,18), seq long, version long")
 
 # The continuous distinct-bids query, over the declared stream view.
 DISTINCT_BIDS_SQL = ("SELECT DISTINCT last_refreshed, bid_price FROM {view} "
@@ -93,18 +97,32 @@ def latest_board(log: DataFrame) -> DataFrame:
             .select("ticker", *[F.col(f"_b.{c}").alias(c) for c in cols]))
 
 
+def read_board(spark: SparkSession, board_path: str) -> DataFrame:
+    """The newest complete version of the board."""
+    versions = spark.read.schema(BOARD_SCHEMA).parquet(board_path)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == F.lit(newest)).drop("version")
+
+
 def start_latest_board(spark: SparkSession, archive_path: str, board_path: str, checkpoint: str,
                        trigger: dict | None = None,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Maintain the per-ticker board as a table, replaced after each trigger.
+    """Maintain the per-ticker board as a table that stays readable; see ``read_board``.
 
     The aggregate state (one row per ticker) lives in the checkpoint, so a
-    restart resumes it; each trigger writes the complete board.
+    restart resumes it.  Each trigger adds a complete version of the board
+    and removes the oldest that this run wrote beyond ``BOARD_VERSIONS``.
     """
     board = latest_board(log_stream(spark, archive_path, max_files_per_trigger))
 
+    written: list[str] = []
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(board_path)
+        version = f"{board_path}/version={batch_id}"
+        batch.coalesce(1).write.mode("overwrite").parquet(version)
+        written.append(version)
+        if len(written) > BOARD_VERSIONS:
+            delete_paths(spark, [written.pop(0)])
 
     return (board.writeStream.outputMode("complete").foreachBatch(publish)
             .option("checkpointLocation", checkpoint)
