@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.llm.components import connected_components
@@ -29,11 +29,12 @@ SEED = 42
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """64-bit SimHash of each text's word shingles: doc_id, fingerprint (long).
+    """64-bit SimHash of each text's word shingles: doc_id, row_key, fingerprint (long).
 
     A-Z are lower-cased and words lie between ASCII white space.  A bit is set
     if more than half of the shingles' hashes have it.  A text with fewer words
-    is one shingle; null and empty texts have fingerprint 0.
+    is one shingle; null and empty texts have fingerprint 0.  ``row_key`` is
+    ``row_key(documents)``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
@@ -57,11 +58,17 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
                 seen = np.bincount((hashes.view(np.uint8).reshape(-1, 8) + lane).ravel(), minlength=2048)
                 ones = seen.reshape(8, 256) @ bits
                 out[row] = np.packbits(2 * ones.ravel() > n, bitorder="little").view(np.uint64)[0]
-            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(out.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["row_key"], pa.array(out.view(np.int64))],
+                                             ["doc_id", "row_key", "fingerprint"])
 
-    docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return docs.mapInArrow(run, "doc_id long, fingerprint long")
+    docs = documents.select(F.col("doc_id").cast("long"), row_key(documents).alias("row_key"),
+                            F.col("text").cast("string"))
+    return docs.mapInArrow(run, "doc_id long, row_key long, fingerprint long")
+
+
+def row_key(documents: DataFrame) -> Column:
+    """Tells rows apart by doc_id and text, as a doc_id may be null or repeated."""
+    return F.xxhash64(documents["doc_id"].cast("long"), documents["text"].cast("string"))
 
 
 def covering_masks(distance: int, turn: int) -> list[int]:
@@ -159,6 +166,17 @@ def _bucket_links(distance: int, crowded: int):
     return run
 
 
+def _grouped(documents: DataFrame, distance: int, shingle_words: int) -> DataFrame:
+    """Fingerprints with ``component``, the least fingerprint of the group, and its smallest doc_id."""
+    rows = stage(fingerprints(documents, shingle_words))
+    groups = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
+    parts = connected_components(close_fingerprints(groups.select("fingerprint"), distance))
+    named = groups.join(parts, groups.fingerprint == parts.node, "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
+    least = named.groupBy("component").agg(F.min("least").alias("component_id"))
+    return rows.join(named.join(least, "component").drop("least"), "fingerprint")
+
+
 def near_duplicates(documents: DataFrame, distance: int = DISTANCE,
                     shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The group of near-duplicates of each document: doc_id, fingerprint, component_id.
@@ -168,22 +186,29 @@ def near_duplicates(documents: DataFrame, distance: int = DISTANCE,
     Repeated rows stay repeated; a null doc_id counts only where its group has
     no other.
     """
-    rows = stage(fingerprints(documents, shingle_words))
-    groups = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    parts = connected_components(close_fingerprints(groups.select("fingerprint"), distance))
-    named = groups.join(parts, groups.fingerprint == parts.node, "left").select(
-        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
-    least = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    return rows.join(named.join(least, "component").select("fingerprint", "component_id"), "fingerprint").select(
+    return _grouped(documents, distance, shingle_words).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def without_near_duplicates(documents: DataFrame, distance: int = DISTANCE,
                             shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The documents of which each group's smallest doc_id is kept; rows without doc_id stay."""
-    found = near_duplicates(documents, distance, shingle_words)
-    gone = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return documents.join(gone, documents["doc_id"] == gone["_gone"], "left_anti")
+    """One document of each group: the one with the smallest doc_id, nulls last.
+
+    Of equal rows one stays.  Different texts under one doc_id are told apart.
+    """
+    rows = stage(_grouped(documents, distance, shingle_words).groupBy("component", "row_key").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
+    first = rows.groupBy("component").agg(
+        F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("_first"))
+    gone = rows.join(first, "component").where("row_key <> _first").select(F.col("row_key").alias("_gone"))
+    keyed = documents.withColumn("_simhash_row", row_key(documents))
+    kept = keyed.join(gone, F.col("_simhash_row") == F.col("_gone"), "left_anti")
+    again = rows.where("copies > 1").select(F.col("row_key").alias("_again"))
+    if again.isEmpty():
+        return kept.drop("_simhash_row")
+    repeated = F.col("_simhash_row") == F.col("_again")
+    once = kept.join(again, repeated, "left_semi").dropDuplicates(["_simhash_row"])
+    return kept.join(again, repeated, "left_anti").unionByName(once).drop("_simhash_row")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,6 +43,13 @@ def test_simhash_groups(documents, texts):
     assert kept.columns == documents.columns
 
 
+def test_one_row_of_each_group_stays_with_repeated_and_missing_ids(spark):
+    a, b, c = (" ".join(f"{w}{i}" for i in range(60)) for w in "abc")
+    rows = [(5, a), (5, a), (3, a), (5, b), (5, b), (None, c), (None, c), (None, None), (9, ""), (7, None)]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.text or "", r.doc_id or 0) for r in kept.collect()) == [("", 7), (a, 3), (b, 5), (c, 0)]
+
+
 def test_crowded_buckets_lose_no_link(spark):
     draw = np.random.default_rng(5)
     base = int(draw.integers(1 << 62))
