@@ -182,6 +182,13 @@ def lake_backfill(spark: SparkSession, tables_dir: str, lo=None, hi=None,
     return lake.where((F.col("last_refreshed") >= ts_literal(lo_t)) & (F.col("last_refreshed") < ts_literal(hi_t)))
 
 
+def averaged_history(ticks: DataFrame) -> DataFrame:
+    """All ticks with a readable time, ``last_refreshed`` parsed, and the lake's averages over the whole history."""
+    timed = with_quote_timestamp(ticks).where(F.col("last_refreshed").isNotNull())
+    return add_moving_averages(timed, "bid_price", {f"sma_{p}": p for p in LAKE_SMA_PERIODS}, ["ticker"],
+                               "last_refreshed", "seq")
+
+
 def sma_full_history(spark: SparkSession, tables_dir: str, out_path: str | None = None,
                      tick_path: str | None = None) -> DataFrame:
     """The four bid SMAs per ticker over the entire tick history, with seq.
@@ -191,10 +198,7 @@ def sma_full_history(spark: SparkSession, tables_dir: str, out_path: str | None
     """
     ensure_utc(spark)
     tick_path = _tick_table(spark, tables_dir, tick_path)
-    ticks = with_quote_timestamp(read_ticks(spark, tick_path)).where(F.col("last_refreshed").isNotNull())
-    periods = {f"sma_{p}": p for p in LAKE_SMA_PERIODS}
-    rows = add_partition_columns(add_moving_averages(ticks, "bid_price", periods, ["ticker"],
-                                                     "last_refreshed", "seq"))
+    rows = add_partition_columns(averaged_history(read_ticks(spark, tick_path)))
     out_path = out_path or scratch_path(spark, "sma-history")
     columns = LAKE_COLUMNS + ["seq"]
     staged = stage(rows.select(*columns))
@@ -311,17 +315,17 @@ UNION ALL
 SELECT * FROM run_a a WHERE NOT EXISTS (
   SELECT 1 FROM run_b b WHERE b.ticker = a.ticker AND b.date = a.date AND b.hour = a.hour)"""
 
-_HISTORY = f"""history AS (
+HISTORY_CTE = f"""history AS (
   SELECT *, {_sma_columns(lambda p: p)} FROM (
     SELECT t.*, {quote_time('t.last_refreshed')} AS ts FROM ticks t) WHERE ts IS NOT NULL)"""
 
 SMA_FULL_HISTORY_SQL = TICKS_CTE + f""",
-{_HISTORY}
+{HISTORY_CTE}
 SELECT {_LAKE_SELECT}, seq FROM history"""
 
 SMA_WITH_WARMUP_SQL = TICKS_CTE + f""",
 {_NEWEST_HOUR},
-{_HISTORY}
+{HISTORY_CTE}
 SELECT {_LAKE_SELECT} FROM history t, bounds
 WHERE {_text_window(2, 0)} AND ts BETWEEN hi - INTERVAL 2 HOUR AND hi"""
 

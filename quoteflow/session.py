@@ -21,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # A JSON object may name a field twice; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Reliable checkpoints cut lineage before range-partitioned writes;
     # let the cleaner remove them once their DataFrame is gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -43,18 +43,27 @@ def decode_envelopes(batches: DataFrame) -> DataFrame:
                       F.col("_d.error").alias("error"))
 
 
+def _payload_bytes():
+    data = F.col("r.kinesis.data")
+    return F.when(data.rlike(STRICT_BASE64_REGEX), F.try_to_binary(data, F.lit("base64")))
+
+
+def delivered_records(batches: DataFrame) -> DataFrame:
+    """One row per delivered record: seq, payload (bytes; null if not valid base64), invoked_at."""
+    return _records(batches).select(F.col("r.kinesis.sequenceNumber").try_cast("long").alias("seq"),
+                                    _payload_bytes().alias("payload"), "invoked_at")
+
+
 def envelope_log(batches: DataFrame) -> DataFrame:
     """Delivered records as log rows: (seq, key, value, arrival_ts, base64_ok).
 
     ``value`` holds the decoded payload bytes (not checked for UTF-8 here)
     and is null when the data is not valid standard base64.
     """
-    data = F.col("r.kinesis.data")
-    raw = F.when(data.rlike(STRICT_BASE64_REGEX), F.try_to_binary(data, F.lit("base64")))
     return _records(batches).select(
         F.col("r.kinesis.sequenceNumber").try_cast("long").alias("seq"),
         F.col("r.kinesis.partitionKey").alias("key"),
-        raw.alias("value"),
+        _payload_bytes().alias("value"),
         _arrival("r.kinesis.approximateArrivalTimestamp").alias("arrival_ts"))
 
 
