@@ -198,8 +198,9 @@ def without_near_duplicates(documents: DataFrame, distance: int = DISTANCE,
     """
     rows = stage(_grouped(documents, distance, shingle_words).groupBy("component", "row_key").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
-    first = rows.groupBy("component").agg(
-        F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("_first"))
+    # Staged, so that the join can split a large group: it need not share the aggregate's partitions.
+    first = stage(rows.groupBy("component").agg(
+        F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("_first")))
     gone = rows.join(first, "component").where("row_key <> _first").select(F.col("row_key").alias("_gone"))
     keyed = documents.withColumn("_simhash_row", row_key(documents))
     kept = keyed.join(gone, F.col("_simhash_row") == F.col("_gone"), "left_anti")
