@@ -129,7 +129,8 @@ def search_shard(table: pa.Table, threshold: float) -> pa.Table:
         seen[rows, medoid] = seen[rows, own] = True
         value = np.stack([small[own] @ small[medoid], np.ones(len(own), np.float32)], 1)
         open_ = np.ones(best.shape, bool)
-        hits = [(rows, own)]
+        close = np.flatnonzero((value[:, 0] > threshold - 0.05) & (own != medoid))
+        hits = [(rows, own), (close, np.full(len(close), medoid))]
         for _ in range(64):  # greedy: open the best node of each list until all of a list is open
             pick = np.where(open_, value, -2).argmax(1)
             going = np.flatnonzero(open_[rows, pick])

@@ -102,6 +102,23 @@ def test_vector_links(spark):
     assert vector_links.link_vectors(vectors.where("false")).count() == 0
 
 
+def link_counts(spark, x: np.ndarray, **settings) -> tuple[list[int], list[int]]:
+    """Links of each vector as found, and by brute force."""
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    vectors = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    rows = vector_links.link_vectors(vectors, **settings).orderBy("vec_id").collect()
+    return [r.n_links for r in rows], ((unit @ unit.T >= 0.95).sum(1) - 1).tolist()
+
+
+def test_vectors_near_the_middle_of_a_group_keep_all_links(spark):
+    draw = np.random.default_rng(3)
+    x = draw.normal(size=(120, 24))
+    x[:60] = x[0] + 0.05 * draw.normal(size=(60, 24))
+    x[60:80] = x[0]
+    found, expected = link_counts(spark, x)
+    assert found == expected
+
+
 def test_recurring_lines(spark):
     own = [f"text {chr(97 + i) * 4} of its own with nothing that others share" for i in range(9)]
     shared = "Page {} of the printed report, all rights reserved by the publisher in every country of the world"
