@@ -1,13 +1,12 @@
-"""Near-duplicate embeddings by search over a flat, robustly pruned neighbour graph.
-
-Vectors are dealt to overlapping shards around sampled centres.  Each shard
-builds a pruned graph of its vectors, the neighbour lists of all shards are
-united, and every vector searches the graph within its home shard: greedily
-from the shard's medoid and its own node, then outwards through all that lies
-near the range.  Only pairs whose cosine in double precision reaches the
-threshold link.  An audit compares a sample of vectors with all others by
-brute force; if links were missed, the shards overlap more and the search
-starts again.
+"""Near-duplicate embeddings by comparing vectors within the shards they lie near.
+
+Sampled vectors are the centres of shards.  Each vector is stored in the shard of
+its nearest centre, and is compared with all vectors of several shards: the
+nearest ones, and all whose centre is close enough for links to be common.
+Large shards are compared in blocks, so no task holds a whole one.  Only pairs
+whose cosine in double precision reaches the threshold link.  An audit compares
+a sample of vectors with all others; if links were missed, vectors visit more
+shards, in the end all of them.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,13 +25,10 @@ from quoteflow.session import stage
 
 THRESHOLD = 0.95
 SHARD_ROWS = 1500
+ASKED_ROWS = 6000
 SAMPLE_ROWS = 20_000
 AUDIT_ROWS = 256
 OVERLAP = 6
-DEGREE = 24
-CANDIDATES = 48
-BEAM = 8
-MEMBER = "shard int, home boolean, id long, weight long, vector array<double>"
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -51,143 +48,74 @@ def centres(vectors: DataFrame, count: int, sample_rows: int = SAMPLE_ROWS) -> n
     return pool[chosen]
 
 
-def deal(vectors: DataFrame, middle: np.ndarray, overlap: int) -> DataFrame:
-    """Each vector in the shards of its ``overlap`` nearest centres; the nearest is its home."""
-    n = min(overlap, len(middle))
+def visit(vectors: DataFrame, middle: np.ndarray, overlap: int, threshold: float) -> DataFrame:
+    """Adds each vector's own shard, ``home``, and all ``shards`` it is compared with.
+
+    Those are the shards whose centre lies within twice the angle of a link, and
+    the ``overlap`` nearest others.  So a vector meets every vector that links
+    with it and with the centre of its own shard.
+    """
+    n, wide = min(overlap, len(middle)), 2 * threshold ** 2 - 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 2000):
-                part = batch.slice(start, 2000)
-                near = np.argsort(-(_matrix(part["vector"]) @ middle.T), 1, kind="stable")[:, :n]
-                rows = part.take(pa.array(np.repeat(np.arange(len(part)), n)))
+            for start in range(0, len(batch), 500):
+                part = batch.slice(start, 500)
+                sims = _matrix(part["vector"]) @ middle.T
+                others = np.where(sims >= wide, -2, sims)
+                visited = (sims >= wide) | (others >= np.partition(others, -n, 1)[:, -n, None])
+                ends = np.r_[0, np.cumsum(visited.sum(1))].astype(np.int32)
+                shards = pa.ListArray.from_arrays(ends, pa.array(np.nonzero(visited)[1], pa.int32()))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(near.ravel(), pa.int32()), pa.array(np.tile(np.arange(n) == 0, len(part))),
-                     *(rows[c] for c in ("id", "weight", "vector"))], ["shard", "home", "id", "weight", "vector"])
+                    [*(part[c] for c in ("id", "weight", "vector")), pa.array(sims.argmax(1), pa.int32()), shards],
+                    ["id", "weight", "vector", "home", "shards"])
 
-    return vectors.mapInArrow(run, MEMBER)
+    return vectors.mapInArrow(run, "id long, weight long, vector array<double>, home int, shards array<int>")
 
 
-def build_graph(table: pa.Table) -> pa.Table:
-    """Pruned neighbour lists of one shard.
+def compare(table: pa.Table, threshold: float) -> pa.Table:
+    """Links from one block of asking vectors to one block of a shard's own.
 
-    Of a vector's nearest candidates, one is left out if a nearer one that was
-    chosen lies much closer to it than the vector does.
+    Returns for each asking vector the weight of all it links with, itself
+    included, and for both the smallest id that links within the blocks lead to.
     """
-    ids, x = table["id"].to_numpy(), _matrix(table["vector"]).astype(np.float32)
-    n = min(CANDIDATES, len(ids) - 1)
-    lists = []
-    for start in range(0, len(ids), 500):
-        own = np.arange(start, min(start + 500, len(ids)))
-        sims = x[own] @ x.T
-        sims[np.arange(len(own)), own] = -2
-        near = np.argpartition(-sims, n - 1, 1)[:, :n] if n else np.zeros((len(own), 0), int)
-        far = 1 - np.take_along_axis(sims, near, 1)
-        order = np.argsort(far, 1)
-        near, far = np.take_along_axis(near, order, 1), np.take_along_axis(far, order, 1)
-        between = 1 - np.einsum("ijd,ikd->ijk", x[near], x[near], optimize=True)
-        kept = np.zeros(near.shape, bool)
-        for k in range(n):
-            hidden = (kept[:, :k] & (1.2 * between[:, k, :k] < far[:, k, None])).any(1)
-            kept[:, k] = ~hidden & (kept.sum(1) < DEGREE)
-        kept[:, :4] = True
-        lists += [ids[row[keep]] for row, keep in zip(near, kept)]
-    return pa.table({"id": ids, "near": pa.array(lists, pa.list_(pa.int64()))})
-
-
-def search_shard(table: pa.Table, threshold: float) -> pa.Table:
-    """Links of a shard's home vectors: id, links, and the smallest id of their group in this shard."""
-    ids, home, weight = (table[c].to_numpy() for c in ("id", "home", "weight"))
-    x = _matrix(table["vector"])
-    small = x.astype(np.float32)
-    order = np.argsort(ids)
-    near = table["near"].combine_chunks()
-    owner = np.repeat(np.arange(len(ids)), np.diff(near.offsets.to_numpy()))
-    other = near.flatten().to_numpy()
-    at = np.minimum(np.searchsorted(ids, other, sorter=order), len(ids) - 1)
-    here = ids[order[at]] == other
-    # Neighbours point both ways, so that a vector that nobody chose is found as well.
-    ends = np.unique(np.concatenate([owner[here] * len(ids) + order[at][here], order[at][here] * len(ids) + owner[here]]))
-    owner, other = np.divmod(ends, len(ids))
-    first = np.searchsorted(owner, np.arange(len(ids) + 1))
-    medoid = int((small @ small.mean(0)).argmax())
-
-    def reach(query: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All neighbours of each query's node."""
-        size = first[node + 1] - first[node]
-        place = np.repeat(first[node] - (np.cumsum(size) - size), size) + np.arange(size.sum())
-        return np.repeat(query, size), other[place]
-
-    links = np.zeros(len(ids), np.int64)
-    root = np.arange(len(ids))
-    pairs = []
-    for start in range(0, int(home.sum()), 500):
-        own = np.flatnonzero(home)[start:start + 500]
-        rows = np.arange(len(own))
-        seen = np.zeros((len(own), len(ids)), bool)
-        best = np.stack([np.full(len(own), medoid), own], 1)
-        seen[rows, medoid] = seen[rows, own] = True
-        value = np.stack([small[own] @ small[medoid], np.ones(len(own), np.float32)], 1)
-        open_ = np.ones(best.shape, bool)
-        close = np.flatnonzero((value[:, 0] > threshold - 0.05) & (own != medoid))
-        hits = [(rows, own), (close, np.full(len(close), medoid))]
-        for _ in range(64):  # greedy: open the best node of each list until all of a list is open
-            pick = np.where(open_, value, -2).argmax(1)
-            going = np.flatnonzero(open_[rows, pick])
-            if not len(going):
-                break
-            open_[going, pick[going]] = False
-            query, node = reach(going, best[going, pick[going]])
-            new = ~seen[query, node]
-            query, node = query[new], node[new]
-            seen[query, node] = True
-            sims = np.einsum("ij,ij->i", small[own[query]], small[node])
-            hits.append((query[sims > threshold - 0.05], node[sims > threshold - 0.05]))
-            width = np.bincount(query, minlength=len(own))
-            column = np.arange(len(query)) - np.repeat(np.cumsum(width) - width, width)
-            more = np.full((len(own), width.max(initial=0)), -2, np.float32)
-            where = np.zeros(more.shape, np.int64)
-            more[query, column], where[query, column] = sims, node
-            value, best = np.concatenate([value, more], 1), np.concatenate([best, where], 1)
-            open_ = np.concatenate([open_, more > -2], 1)
-            top = np.argsort(-value, 1)[:, :BEAM]
-            value, best, open_ = (np.take_along_axis(v, top, 1) for v in (value, best, open_))
-        query, node = (np.concatenate(v) for v in zip(*hits))
-        found = [(query, node)]
-        while len(query):  # range: go on from everything near it
-            query, node = reach(query, node)
-            both = np.unique(query * len(ids) + node)
-            query, node = np.divmod(both, len(ids))
-            new = ~seen[query, node]
-            query, node = query[new], node[new]
-            seen[query, node] = True
-            near_range = np.concatenate([np.einsum("ij,ij->i", small[own[q]], small[v]) for q, v in
-                                         zip(_parts(query), _parts(node))]) > threshold - 0.05
-            query, node = query[near_range], node[near_range]
-            found.append((query, node))
-        query, node = (np.concatenate(v) for v in zip(*found))
-        exact = np.concatenate([np.einsum("ij,ij->i", x[own[q]], x[v]) for q, v in
-                                zip(_parts(query), _parts(node))]) >= threshold
-        query, node = own[query[exact]], node[exact]
-        linked = query != node
-        query, node = query[linked], node[linked]
-        links += np.bincount(query, weights=weight[node], minlength=len(ids)).astype(np.int64)
-        pairs.append(query * len(ids) + node)
-    query, node = np.divmod(np.concatenate([np.zeros(0, np.int64), *pairs]), len(ids))
+    asked, own = table.filter(pc.invert(table["own"])), table.filter(table["own"])
+    if not asked.num_rows or not own.num_rows:
+        return pa.table({"id": asked["id"], "links": pa.array(np.zeros(asked.num_rows, np.int64)), "root": asked["id"]})
+    x, y = _matrix(asked["vector"]), _matrix(own["vector"])
+    linked = np.concatenate([x[at:at + 500] @ y.T >= threshold for at in range(0, len(x), 500)])
+    root, own_root = asked["id"].to_numpy(), own["id"].to_numpy()
+    none = np.iinfo(np.int64).max
     while True:
-        low = root.copy()
-        np.minimum.at(low, query, root[node])
-        np.minimum.at(low, node, low[query])
-        low = low[low]
-        if (low == root).all():
+        low = np.minimum(root, np.where(linked, own_root, none).min(1))
+        own_low = np.minimum(own_root, np.where(linked, low[:, None], none).min(0))
+        if (low == root).all() and (own_low == own_root).all():
             break
-        root = low
-    told = home | (root != np.arange(len(ids)))
-    return pa.table({"id": ids[told], "home": home[told], "links": (links + weight - 1)[told], "root": ids[root][told]})
+        root, own_root = low, own_low
+    links = np.r_[linked @ own["weight"].to_numpy(), np.zeros(len(y), np.int64)]
+    return pa.table({"id": pa.concat_arrays([*asked["id"].chunks, *own["id"].chunks]), "links": links,
+                     "root": np.r_[root, own_root]})
+
+
+def find_links(visits: DataFrame, threshold: float, shard_rows: int = SHARD_ROWS, asked_rows: int = ASKED_ROWS) -> DataFrame:
+    """For each vector, the weight of all that it links with and itself, and links that join its group: id, links, roots."""
+    sizes = visits.select("home", F.explode("shards").alias("shard")).groupBy("shard").agg(
+        F.ceil(F.count_if(F.col("home") == F.col("shard")) / shard_rows).cast("int").alias("own_blocks"),
+        F.ceil(F.count("*") / asked_rows).cast("int").alias("asked_blocks")).where("own_blocks > 0")
+    sizes = F.broadcast(stage(sizes))
+    rows = ["id", "weight", "vector"]
 
+    def blocks(vectors: DataFrame, dealt: str, copied: str, own: bool) -> DataFrame:
+        """Each vector in one block of its side, once for every block of the other side."""
+        return vectors.join(sizes, "shard").select(
+            "shard", F.pmod(F.xxhash64("id"), F.col(dealt)).cast("int").alias(dealt),
+            F.explode(F.sequence(F.lit(0), F.col(copied) - 1)).alias(copied), F.lit(own).alias("own"), *rows)
 
-def _parts(values: np.ndarray, size: int = 50_000) -> list[np.ndarray]:
-    return [values[i:i + size] for i in range(0, max(1, len(values)), size)]
+    own = blocks(visits.select(F.col("home").alias("shard"), *rows), "own_blocks", "asked_blocks", True)
+    asked = blocks(visits.select(F.explode("shards").alias("shard"), *rows), "asked_blocks", "own_blocks", False)
+    found = own.unionByName(asked).groupBy("shard", "own_blocks", "asked_blocks").applyInArrow(
+        lambda table: compare(table, threshold), "id long, links long, root long")
+    return found.groupBy("id").agg(F.sum("links").alias("links"), F.collect_set("root").alias("roots"))
 
 
 def audit(vectors: DataFrame, found: DataFrame, threshold: float, sample_rows: int = AUDIT_ROWS) -> float:
@@ -237,17 +165,13 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD, shard_rows: i
                             F.lit(True).alias("kept"))
     middle = centres(classes, ceil(n / shard_rows))
     while True:
-        members = stage(deal(classes, middle, overlap))
-        graph = members.groupBy("shard").applyInArrow(build_graph, "id long, near array<long>")
-        united = graph.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-        found = stage(members.join(united, "id").groupBy("shard").applyInArrow(
-            lambda table: search_shard(table, threshold), "id long, home boolean, links long, root long"))
-        own = found.where("home").select("id", "links")
-        if overlap >= len(middle) or audit(classes, own, threshold) >= least_recall:
+        found = stage(find_links(visit(classes, middle, overlap, threshold), threshold, shard_rows))
+        # With all shards visited, every vector has met every other.
+        if overlap >= len(middle) or audit(classes, found.select("id", (F.col("links") - 1).alias("links")), threshold) >= least_recall:
             break
         overlap *= 2
-    parts = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    told = own.join(parts, own.id == parts.node, "left").select("id", "links", "component")
+    parts = connected_components(found.select(F.col("id").alias("a"), F.explode("roots").alias("b")))
+    told = found.join(parts, found.id == parts.node, "left").select("id", (F.col("links") - 1).alias("links"), "component")
     by_vector = classes.join(told, "id").select("vector", "links", F.coalesce("component", "id").alias("component"))
     linked = usable.join(by_vector, "vector").select(F.col("vec_id").alias("_id"), "links", "component")
     component = F.coalesce("component", "vec_id")

@@ -119,6 +119,17 @@ def test_vectors_near_the_middle_of_a_group_keep_all_links(spark):
     assert found == expected
 
 
+def test_dense_groups_link_to_each_other(spark):
+    draw = np.random.default_rng(4)
+    x = draw.normal(size=(400, 24))
+    x[80:160] = x[0] + 0.24 * draw.normal(size=24)
+    x[:80] = x[0]
+    x[:160] += 0.01 * draw.normal(size=(160, 24))
+    found, expected = link_counts(spark, x, shard_rows=60, overlap=2)
+    assert min(expected[:160]) == 159
+    assert found == expected
+
+
 def test_recurring_lines(spark):
     own = [f"text {chr(97 + i) * 4} of its own with nothing that others share" for i in range(9)]
     shared = "Page {} of the printed report, all rights reserved by the publisher in every country of the world"
