@@ -26,7 +26,7 @@ from quoteflow.session import stage
 THRESHOLD = 0.95
 SHARD_ROWS = 1500
 ASKED_ROWS = 6000
-SAMPLE_ROWS = 20_000
+MOST_CENTRES = 20_000
 AUDIT_ROWS = 256
 OVERLAP = 6
 
@@ -36,16 +36,9 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
-def centres(vectors: DataFrame, count: int, sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
-    """Up to ``count`` sampled vectors, none of them close to another, from at most ``sample_rows``."""
-    drawn = vectors.orderBy(F.xxhash64("id"), "id").limit(min(sample_rows, 8 * count)).select("vector").toArrow()
-    pool = _matrix(drawn["vector"])
-    chosen, free = [], np.ones(len(pool), bool)
-    while free.any() and len(chosen) < count:
-        chosen.append(int(free.argmax()))
-        free &= pool @ pool[chosen[-1]] < 0.7
-        free[chosen[-1]] = False
-    return pool[chosen]
+def centres(vectors: DataFrame, count: int) -> np.ndarray:
+    """``count`` sampled vectors, so that dense regions get more of them."""
+    return _matrix(vectors.orderBy(F.xxhash64("id"), "id").limit(count).select("vector").toArrow()["vector"])
 
 
 def visit(vectors: DataFrame, middle: np.ndarray, overlap: int, threshold: float) -> DataFrame:
@@ -163,7 +156,7 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD, shard_rows: i
     if not n:
         return alone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                             F.lit(True).alias("kept"))
-    middle = centres(classes, ceil(n / shard_rows))
+    middle = centres(classes, min(ceil(n / shard_rows), MOST_CENTRES))
     while True:
         found = stage(find_links(visit(classes, middle, overlap, threshold), threshold, shard_rows))
         # With all shards visited, every vector has met every other.

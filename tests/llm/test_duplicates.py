@@ -130,6 +130,21 @@ def test_dense_groups_link_to_each_other(spark):
     assert found == expected
 
 
+def test_vectors_that_all_point_one_way_are_dealt_to_many_tasks(spark):
+    draw = np.random.default_rng(6)
+    x = 3 + draw.normal(size=(400, 24))
+    x[:150] = x[0] + 0.1 * draw.normal(size=(150, 24))
+    classes = spark.createDataFrame(
+        [(i, 1, (v / np.linalg.norm(v)).tolist()) for i, v in enumerate(x)], "id long, weight long, vector array<double>")
+    middle = vector_links.centres(classes, 8)
+    assert len(middle) == 8
+    near = (unit := np.array([r.vector for r in classes.orderBy("id").collect()])) @ unit.T >= 0.95
+    blocks = vector_links.find_links(vector_links.visit(classes, middle, 8, 0.95), 0.95, shard_rows=20, asked_rows=50)
+    rows = blocks.orderBy("id").collect()
+    assert [r.links for r in rows] == near.sum(1).tolist()
+    assert groups(range(400), [(r.id, root) for r in rows for root in r.roots]) == groups(range(400), np.argwhere(near).tolist())
+
+
 def test_recurring_lines(spark):
     own = [f"text {chr(97 + i) * 4} of its own with nothing that others share" for i in range(9)]
     shared = "Page {} of the printed report, all rights reserved by the publisher in every country of the world"
