@@ -112,12 +112,15 @@ def find_links(visits: DataFrame, threshold: float, shard_rows: int = SHARD_ROWS
 
 
 def audit(vectors: DataFrame, found: DataFrame, threshold: float, sample_rows: int = AUDIT_ROWS) -> float:
-    """Share of links found among those that brute force gives a sample of vectors against all."""
-    drawn = found.where("links > 0").orderBy(F.xxhash64("id"), "id").limit(sample_rows // 2).union(
-        found.orderBy(F.xxhash64("id"), "id").limit(sample_rows // 2)).distinct()
-    sample = vectors.join(F.broadcast(drawn), "id").select("id", "links", "vector").toArrow()
-    if not sample.num_rows:
-        return 1.0
+    """Share of links found, averaged over a sample of vectors that brute force compares with all.
+
+    Copies of a vector itself do not count, as no search has to find them.
+    """
+    by_hash = [F.xxhash64("id"), F.col("id")]
+    others = found.join(vectors.select("id", "weight"), "id").select("id", (F.col("links") - F.col("weight")).alias("links"))
+    drawn = others.where("links > 0").orderBy(*by_hash).limit(sample_rows // 2).union(
+        others.orderBy(*by_hash).limit(sample_rows // 2)).distinct()
+    sample = vectors.join(F.broadcast(drawn), "id").select("weight", "links", "vector").toArrow()
     queries = _matrix(sample["vector"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,10 +130,11 @@ def audit(vectors: DataFrame, found: DataFrame, threshold: float, sample_rows: i
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(queries))), pa.array(total)], ["query", "n"])
 
     counted = vectors.select("weight", "vector").mapInArrow(run, "query long, n long")
-    true = np.zeros(len(queries), np.int64)
+    true = -sample["weight"].to_numpy()
     for query, n in counted.groupBy("query").agg(F.sum("n")).collect():
-        true[query] = n - 1
-    return float(np.minimum(sample["links"].to_numpy(), true).sum() / max(1, true.sum()))
+        true[query] += n
+    linked = true > 0
+    return float(np.minimum(sample["links"].to_numpy()[linked] / true[linked], 1).mean()) if linked.any() else 1.0
 
 
 def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD, shard_rows: int = SHARD_ROWS,
@@ -160,7 +164,7 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD, shard_rows: i
     while True:
         found = stage(find_links(visit(classes, middle, overlap, threshold), threshold, shard_rows))
         # With all shards visited, every vector has met every other.
-        if overlap >= len(middle) or audit(classes, found.select("id", (F.col("links") - 1).alias("links")), threshold) >= least_recall:
+        if overlap >= len(middle) or audit(classes, found, threshold) >= least_recall:
             break
         overlap *= 2
     parts = connected_components(found.select(F.col("id").alias("a"), F.explode("roots").alias("b")))

@@ -145,6 +145,15 @@ def test_vectors_that_all_point_one_way_are_dealt_to_many_tasks(spark):
     assert groups(range(400), [(r.id, root) for r in rows for root in r.roots]) == groups(range(400), np.argwhere(near).tolist())
 
 
+def test_audit_counts_links_between_different_vectors(spark):
+    near, far = [1.0, 0.0], [0.0, 1.0]
+    vectors = spark.createDataFrame([(0, 1000, near), (1, 1, [0.999, 0.0447]), (2, 1, far)],
+                                    "id long, weight long, vector array<double>")
+    nothing = spark.createDataFrame([(0, 1000), (1, 1), (2, 1)], "id long, links long")
+    assert vector_links.audit(vectors, nothing, 0.95) == 0
+    assert vector_links.audit(vectors, spark.createDataFrame([(0, 1001), (1, 1), (2, 1)], "id long, links long"), 0.95) == 0.5
+
+
 def test_recurring_lines(spark):
     own = [f"text {chr(97 + i) * 4} of its own with nothing that others share" for i in range(9)]
     shared = "Page {} of the printed report, all rights reserved by the publisher in every country of the world"
