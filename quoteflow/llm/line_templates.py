@@ -3,13 +3,14 @@
 As log parsers do, a tree of fixed depth sorts lines by their number of words
 and their leading words, where any word with a digit counts as a variable.
 Within a leaf, lines that agree in most of eight equal segments belong to one
-template.  Of a template that enough documents share, only the first document
+template, also by way of lines between them.  Of a template that enough documents share, only the first document
 keeps its lines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteflow.llm.components import connected_components
 from quoteflow.llm.words import running_total, split_words, text_slices
 from quoteflow.session import stage
 
@@ -26,6 +28,8 @@ LEADING_WORDS = 3
 SEGMENTS = 8
 SAME_SEGMENTS = 0.75
 CROWDED = 2048
+LEFT_OUT = np.array(list(combinations(range(SEGMENTS), 2)))
+FACTORS = np.random.default_rng(0).integers(1 << 63, size=SEGMENTS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SKETCH = [f"s{i}" for i in range(SEGMENTS // 2)]
 
 
@@ -65,18 +69,55 @@ def parse_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         run, "key long, line int, leaf long, " + ", ".join(f"{s} long" for s in SKETCH))
 
 
+def agreement_keys(leaf: np.ndarray, segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys that two lines share exactly if they belong together: a row for each line, and which of them count.
+
+    Each key leaves out two segments.  Short lines have empty segments; of the
+    others, only as many may be left out as may differ.
+    """
+    used = segments != 0
+    n = used.sum(1)
+    may_differ = n - np.ceil(SAME_SEGMENTS * n)
+    parts = segments * FACTORS
+    keys = (leaf.view(np.uint64) + parts.sum(1))[:, None] - parts[:, LEFT_OUT].sum(2)
+    keys = (keys ^ keys >> np.uint64(31)) * FACTORS[0] + np.arange(len(LEFT_OUT), dtype=np.uint64)
+    return keys.view(np.int64), used[:, LEFT_OUT].sum(2) <= may_differ[:, None]
+
+
+def _joined(keys: np.ndarray, valid: np.ndarray) -> np.ndarray:
+    """First row that each row is joined with by shared keys."""
+    row, key = np.nonzero(valid)[0], keys[valid]
+    order = np.argsort(key, kind="stable")
+    row, key = row[order], key[order]
+    same = key[1:] == key[:-1]
+    a, b = row[:-1][same], row[1:][same]
+    root = np.arange(len(keys))
+    while True:
+        low = root.copy()
+        np.minimum.at(low, root[a], root[b])
+        np.minimum.at(low, root[b], root[a])
+        while (low[low] != low).any():
+            low = low[low]
+        low = low[root]
+        if (low == root).all():
+            return root
+        root = low
+
+
 def find_templates(lines: DataFrame) -> DataFrame:
     """Template of every different line whose template more than one document has.
 
     ``lines`` is what ``parse_lines`` returns.  Returns leaf, sketch and
-    template.  A leaf with very many different lines is taken in parts, cut
-    where the next words change, so that no task holds a whole leaf.
+    template.  A leaf with very many different lines is taken in parts, so that
+    no task holds a whole leaf; templates of different parts that share a key
+    are then made one.
     """
     different = lines.groupBy("leaf", *SKETCH).agg(F.min("key").alias("low"), F.max("key").alias("high"))
     names = ["leaf", *SKETCH]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
+        cut: list[int] = []
         for batch in batches:
             held.append(batch)
             table = pa.Table.from_batches(held).combine_chunks()
@@ -84,37 +125,45 @@ def find_templates(lines: DataFrame) -> DataFrame:
             last = int(np.searchsorted(leaf, leaf[-1], "left"))
             if table.num_rows - last > CROWDED:
                 last = table.num_rows
+                cut = [*cut[-1:], int(leaf[-1])]
             if last:
-                yield settle(table.slice(0, last))
+                yield settle(table.slice(0, last), cut)
             held = table.slice(last).to_batches()
         if held:
-            yield settle(pa.Table.from_batches(held))
+            yield settle(pa.Table.from_batches(held), cut)
 
-    def settle(table: pa.Table) -> pa.RecordBatch:
+    def settle(table: pa.Table, cut: list[int]) -> pa.RecordBatch:
         columns = {c: table[c].to_numpy() for c in table.column_names}
         leaf, low, high = columns["leaf"], columns["low"].copy(), columns["high"].copy()
-        segments = np.stack([columns[s] for s in SKETCH], 1).view(np.uint32)
+        segments = np.stack([columns[s] for s in SKETCH], 1).view(np.uint32).astype(np.uint64)
+        in_parts = np.isin(leaf, cut)
+        same = leaf[1:] == leaf[:-1]
+        several = np.flatnonzero(np.r_[False, same] | np.r_[same, False] | in_parts)
+        keys, valid = agreement_keys(leaf[several], segments[several])
         template = np.arange(len(leaf))
-        edges = np.flatnonzero(np.r_[True, leaf[1:] != leaf[:-1], True])
-        for start, end in zip(edges[:-1], edges[1:]):
-            if end - start == 1:
-                continue
-            for at in range(start, end, CROWDED):
-                rest = np.arange(at, min(at + CROWDED, end))
-                while len(rest) > 1:
-                    own, used = segments[rest[0]], segments[rest[0]] != 0
-                    alike = (segments[rest] == own)[:, used].mean(1) >= SAME_SEGMENTS
-                    alike[0] = True
-                    same = rest[alike]
-                    template[same], low[same], high[same] = rest[0], low[same].min(), high[same].max()
-                    rest = rest[~alike]
-        shared = low < high
-        ids = (segments.view(np.int64)[template] * np.array([1, 3, 5, 7])).sum(1) ^ leaf
+        template[several] = several[_joined(keys, valid)]
+        np.minimum.at(low, template, columns["low"])
+        np.maximum.at(high, template, columns["high"])
+        told = (low < high)[template] | in_parts
+        ids = ((segments * FACTORS[::-1]).sum(1).view(np.int64) ^ leaf)[template]
+        shown = in_parts[several]
+        ends = np.zeros(len(leaf) + 1, np.int32)
+        ends[several[shown] + 1] = valid[shown].sum(1)
+        shared = pa.ListArray.from_arrays(np.cumsum(ends, dtype=np.int32), pa.array(keys[shown][valid[shown]]))
         return pa.RecordBatch.from_arrays(
-            [pa.array(columns[c][shared]) for c in names] + [pa.array(ids[shared])], [*names, "template"])
-
-    return (different.repartition("leaf").sortWithinPartitions(*names)
-            .mapInArrow(run, ", ".join(f"{c} long" for c in [*names, "template"])))
+            [pa.array(columns[c][told]) for c in names] + [pa.array(ids[told]), shared.filter(pa.array(told))],
+            [*names, "template", "keys"])
+
+    found = stage(different.repartition("leaf").sortWithinPartitions(*names).mapInArrow(
+        run, ", ".join(f"{c} long" for c in [*names, "template"]) + ", keys array<long>"))
+    across = stage(found.select("template", F.explode("keys").alias("shared")).groupBy("shared")
+                   .agg(F.collect_set("template").alias("all")).where(F.size("all") > 1)
+                   .select(F.explode("all").alias("a"), F.array_min("all").alias("b")).distinct())
+    found = found.drop("keys")
+    if across.isEmpty():
+        return found
+    return found.join(connected_components(across), F.col("template") == F.col("node"), "left").select(
+        *names, F.coalesce("component", "template").alias("template"))
 
 
 def drop_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS,

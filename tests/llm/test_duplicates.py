@@ -171,6 +171,22 @@ def test_recurring_lines(spark):
     assert line_templates.drop_recurring_lines(docs.where("false")).count() == 0
 
 
+def test_templates_do_not_depend_on_the_size_of_their_leaf(spark, monkeypatch):
+    line = "the daily report {} lists sales and stock of all shops in the {} region for the head office {}"
+    rows = [(i, line.format("abcdef"[i % 6] * (2 + i // 6), "north", "today")) for i in range(60)]
+    rows += [(100 + i, " ".join(["the daily report", *(f"{chr(97 + i % 26)}{'xyz'[i // 26]}{w}" for w in "abcdefghijklmnop")]))
+             for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        for crowded in (2048, 4):
+            monkeypatch.setattr(line_templates, "CROWDED", crowded)
+            out = line_templates.drop_recurring_lines(docs).where("dropped_lines is not null").collect()
+            assert sorted(r.doc_id for r in out) == list(range(1, 60))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_empty_documents_table(no_documents):
     assert simhash.near_duplicates(no_documents).count() == 0
     assert simhash.without_near_duplicates(no_documents).count() == 0
