@@ -24,6 +24,7 @@ from quoteflow.session import stage
 
 MIN_WORDS = 5
 MIN_DOCUMENTS = 3
+LONG_WORDS = 16
 LEADING_WORDS = 3
 SEGMENTS = 8
 SAME_SEGMENTS = 0.75
@@ -34,10 +35,10 @@ SKETCH = [f"s{i}" for i in range(SEGMENTS // 2)]
 
 
 def parse_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Leaf of the tree and segment sketch for each line of at least ``min_words`` words.
+    """Leaf of the tree, length and segment sketch for each line of at least ``min_words`` words.
 
-    ``documents`` has columns key and text; returns key, line (from 0), leaf
-    and the sketch, two segments to a column.
+    ``documents`` has columns key and text; returns key, line (from 0), leaf,
+    whether the line is long, and the sketch, two segments to a column.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
@@ -63,10 +64,11 @@ def parse_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             sketch = [(a << np.uint64(32) | b).view(np.int64) for a, b in zip(halves[::2], halves[1::2])]
             yield pa.RecordBatch.from_arrays(
                 [part["key"].take(pa.array(row[long])), pa.array(number[long], pa.int32()),
-                 pa.array(leaf.view(np.int64)), *map(pa.array, sketch)], ["key", "line", "leaf", *SKETCH])
+                 pa.array(leaf.view(np.int64)), pa.array(n >= LONG_WORDS), *map(pa.array, sketch)],
+                ["key", "line", "leaf", "long", *SKETCH])
 
     return documents.select("key", "text").mapInArrow(
-        run, "key long, line int, leaf long, " + ", ".join(f"{s} long" for s in SKETCH))
+        run, "key long, line int, leaf long, long boolean, " + ", ".join(f"{s} long" for s in SKETCH))
 
 
 def agreement_keys(leaf: np.ndarray, segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,8 +172,8 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENT
                          min_words: int = MIN_WORDS) -> DataFrame:
     """Take lines out of all but the first of the documents that share their template.
 
-    A template counts if at least ``min_documents`` documents have it; the
-    first has the smallest doc_id (nulls first).  Lines of fewer than
+    A template counts if at least ``min_documents`` documents have it, or two
+    where its lines are too long to agree by chance (``LONG_WORDS``); the first has the smallest doc_id (nulls first).  Lines of fewer than
     ``min_words`` words stay.  Adds ``dropped_lines``, the numbers of the lines
     taken out (from 0), null where there are none; null texts stay null.  Equal
     rows count as one document, and every row is returned.
@@ -179,9 +181,10 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENT
     text = F.col("text").cast("string")
     key = F.xxhash64("doc_id", text)
     lines = stage(parse_lines(documents.select(key.alias("key"), text.alias("text")), min_words))
-    found = stage(lines.join(find_templates(lines), ["leaf", *SKETCH]).select("template", "key", "line"))
-    shared = found.select("template", "key").distinct().groupBy("template").agg(
-        F.count("*").alias("n")).where(F.col("n") >= min_documents).select("template")
+    found = stage(lines.join(find_templates(lines), ["leaf", *SKETCH]).select("template", "key", "line", "long"))
+    enough = F.when(F.col("long"), F.least(F.lit(2), F.lit(min_documents))).otherwise(min_documents)
+    shared = found.select("template", "long", "key").distinct().groupBy("template", "long").agg(
+        F.count("*").alias("n")).where(F.col("n") >= enough).select("template")
     order = documents.select(key.alias("key"), F.col("doc_id").cast("long").alias("id")).distinct()
     own = stage(found.join(shared, "template").join(order, "key"))
     first = own.groupBy("template").agg(

@@ -187,6 +187,14 @@ def test_templates_do_not_depend_on_the_size_of_their_leaf(spark, monkeypatch):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_long_passage_of_two_documents_stays_in_the_first(spark):
+    passage = " ".join(f"{a}{b}" for a in "abcdefg" for b in "stuvwxyz")
+    docs = spark.createDataFrame([(1, f"one text\n{passage}\nthank you for your time"),
+                                  (2, f"{passage}\nthank you for your time\nanother text")], "doc_id long, text string")
+    out = {r.doc_id: r.dropped_lines for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert out == {1: None, 2: [0]}
+
+
 def test_empty_documents_table(no_documents):
     assert simhash.near_duplicates(no_documents).count() == 0
     assert simhash.without_near_duplicates(no_documents).count() == 0
