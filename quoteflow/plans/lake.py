@@ -20,14 +20,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quoteflow.functions.duckdb_sql import TICKS_CTE, exact_avg, quote_time
-from quoteflow.functions.timefmt import (floor_hour, lookback_bounds, parse_quote_time,
+from quoteflow.functions.timefmt import (PADDED_TIME_PATTERN, floor_hour, lookback_bounds, parse_quote_time,
                                          to_datetime, ts_literal)
-from quoteflow.operators.averages import add_moving_averages
+from quoteflow.operators.averages import add_moving_averages, lake_sma_periods, sma_expressions
 from quoteflow.operators.lake import (add_partition_columns, latest_averages, partition_stats,
                                       read_lake, to_lake_rows, with_quote_timestamp, write_lake)
 from quoteflow.operators.ticks import TICK_TABLE_COLUMNS, read_ticks, scan_tick_range
 from quoteflow.plans.ticks import newest_tick_time, store_tick_table
-from quoteflow.schemas import LAKE_COLUMNS, LAKE_SMA_PERIODS
+from quoteflow.schemas import LAKE_COLUMNS, LAKE_PARTITIONS, LAKE_SCHEMA, LAKE_SMA_PERIODS
 from quoteflow.session import ensure_utc, scratch_path, stage, write_tasks
 
 RUN_MINUTE = 17  # hourly runs fire at 17 minutes past the hour
@@ -120,14 +120,62 @@ def hourly_lake_replay(spark: SparkSession, tables_dir: str, first=None, last=No
     return read_lake(spark, lake_path, missing_ok=True)
 
 
+def whole_hour_rows(ticks: DataFrame) -> DataFrame:
+    """Lake rows whose averages start afresh in every (ticker, date, hour).
+
+    An hour of one ticker has at most a few thousand different quote times, so
+    a plain window over it stays small however long the history is.
+    """
+    timed = with_quote_timestamp(ticks).where(F.col("last_refreshed").isNotNull())
+    hour = Window.partitionBy(*LAKE_PARTITIONS).orderBy("last_refreshed", "seq")
+    return (add_partition_columns(timed)
+            .withColumns(sma_expressions(hour, "bid_price", lake_sma_periods())).select(*LAKE_COLUMNS))
+
+
+def in_hours_window():
+    """Whether the run whose window a tick's hour opens takes it: its time text lies within the bounds."""
+    hour = F.date_trunc("hour", parse_quote_time("last_refreshed"))
+    ends = hour + F.make_dt_interval(hours=F.lit(LOOKBACK_HOURS))
+    return F.col("last_refreshed").between(F.date_format(hour, PADDED_TIME_PATTERN),
+                                           F.date_format(ends, PADDED_TIME_PATTERN))
+
+
+def first_hour(spark: SparkSession, tick_path: str) -> dt.datetime | None:
+    """The hour of the oldest readable tick."""
+    oldest = readable_ticks(read_ticks(spark, tick_path)).agg(F.min("ts")).first()[0]
+    return oldest and floor_hour(oldest)
+
+
+def replayed_lake(spark: SparkSession, tables_dir: str, first=None, last=None,
+                  tick_path: str | None = None) -> DataFrame:
+    """The lake that ``hourly_lake_replay`` leaves, computed in one pass for all its hours.
+
+    The last run to write an hour has it at the start of its window, so averages
+    start there afresh.  Only the hours in the window of the replay's very last
+    run are as that run writes them.  Default range: all hours from the oldest
+    tick's to the newest tick's.
+    """
+    ensure_utc(spark)
+    tick_path = _tick_table(spark, tables_dir, tick_path)
+    last = floor_hour(last or default_as_of(spark, tick_path))
+    first = floor_hour(first or first_hour(spark, tick_path) or last)
+    if first > last:
+        return spark.createDataFrame([], LAKE_SCHEMA).select(*LAKE_COLUMNS)
+    back = dt.timedelta(hours=LOOKBACK_HOURS)
+    time = parse_quote_time("last_refreshed")
+    settled = read_ticks(spark, tick_path).where(
+        (time >= ts_literal(first - back)) & (time < ts_literal(last - back)) & in_hours_window())
+    return whole_hour_rows(settled).unionByName(to_lake_rows(hourly_window_rows(spark, tick_path, last)))
+
+
 def lake_partition_stats(spark: SparkSession, tables_dir: str, first=None, last=None) -> DataFrame:
-    """Every lake partition after a replay: row count and time range."""
-    return partition_stats(hourly_lake_replay(spark, tables_dir, first, last))
+    """Every lake partition after a replay, by default of all hours: row count and time range."""
+    return partition_stats(replayed_lake(spark, tables_dir, first, last))
 
 
 def lake_latest_averages(spark: SparkSession, tables_dir: str, first=None, last=None) -> DataFrame:
-    """Per ticker, the latest lake row after a replay, with bid and averages."""
-    return latest_averages(hourly_lake_replay(spark, tables_dir, first, last))
+    """Per ticker, the latest lake row after a replay, by default of all hours, with bid and averages."""
+    return latest_averages(replayed_lake(spark, tables_dir, first, last))
 
 
 def partition_overwrite(spark: SparkSession, tables_dir: str, as_of_a=None, as_of_b=None,
@@ -160,15 +208,16 @@ def lake_backfill(spark: SparkSession, tables_dir: str, lo=None, hi=None,
     Rows are ticks whose parsed time lies in [lo, hi); averages run over
     those rows only.  No row at or after ``hi`` is written, so a boundary
     tick can never overwrite a complete hour, and partitions outside the
-    range are untouched.  Default: the 24 hours up to the newest tick's hour.
+    range are untouched.  Default: all hours that have ticks.
     """
     ensure_utc(spark)
     tick_path = _tick_table(spark, tables_dir, tick_path)
     ticks = read_ticks(spark, tick_path)
     if hi is None:
-        hi = floor_hour(default_as_of(spark, tick_path))
+        hi = floor_hour(default_as_of(spark, tick_path)) + dt.timedelta(hours=1)
     if lo is None:
-        lo = floor_hour(hi) - dt.timedelta(hours=24)
+        before = floor_hour(hi) - dt.timedelta(hours=1)
+        lo = min(first_hour(spark, tick_path) or before, before)
     lo_t, hi_t = floor_hour(lo), floor_hour(hi)
     if lo_t >= hi_t:
         raise ValueError("lo must be earlier than hi")
@@ -330,12 +379,8 @@ SELECT {_LAKE_SELECT} FROM history t, bounds
 WHERE {_text_window(2, 0)} AND ts BETWEEN hi - INTERVAL 2 HOUR AND hi"""
 
 LAKE_BACKFILL_SQL = TICKS_CTE + f""",
-{_NEWEST_HOUR}
-SELECT {_LAKE_SELECT} FROM (
-  SELECT *, {_sma_columns(lambda p: p)} FROM (
-    SELECT t.*, {quote_time('t.last_refreshed')} AS ts FROM ticks t, bounds
-    WHERE {quote_time('t.last_refreshed')} >= hi - INTERVAL 24 HOUR
-      AND {quote_time('t.last_refreshed')} < hi))"""
+{HISTORY_CTE}
+SELECT {_LAKE_SELECT} FROM history"""
 
 MOVING_AVERAGE_SQL = TICKS_CTE + f"""
 SELECT ticker, last_refreshed, ts, bid_price AS value,

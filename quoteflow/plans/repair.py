@@ -8,33 +8,20 @@ partition, and ``lake_repair`` computes exactly those partitions anew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.functions.duckdb_sql import DECODED_LOG_CTE, exact_avg, quote_time
-from quoteflow.functions.timefmt import PADDED_TIME_PATTERN, parse_quote_time
-from quoteflow.operators.averages import lake_sma_periods, sma_expressions
+from quoteflow.functions.timefmt import parse_quote_time
 from quoteflow.operators.lake import add_partition_columns, read_lake, with_quote_timestamp, write_lake
 from quoteflow.operators.messages import parse_messages
 from quoteflow.operators.ticks import build_tick_table
-from quoteflow.plans.lake import LOOKBACK_HOURS, RUN_MINUTE
+from quoteflow.plans.lake import LOOKBACK_HOURS, RUN_MINUTE, in_hours_window, whole_hour_rows
 from quoteflow.plans.ticks import read_log
-from quoteflow.schemas import LAKE_COLUMNS, LAKE_PARTITIONS, LAKE_SMA_PERIODS
+from quoteflow.schemas import LAKE_PARTITIONS, LAKE_SMA_PERIODS
 from quoteflow.session import ensure_utc, scratch_path, stage
 
 
-def whole_hour_rows(ticks: DataFrame) -> DataFrame:
-    """Lake rows whose averages start afresh in every (ticker, date, hour).
-
-    An hour of one ticker has at most a few thousand different quote times, so
-    a plain window over it stays small however long the history is.
-    """
-    timed = with_quote_timestamp(ticks).where(F.col("last_refreshed").isNotNull())
-    hour = Window.partitionBy(*LAKE_PARTITIONS).orderBy("last_refreshed", "seq")
-    return (add_partition_columns(timed)
-            .withColumns(sma_expressions(hour, "bid_price", lake_sma_periods())).select(*LAKE_COLUMNS))
-
-
 def settled_lake_rows(messages: DataFrame) -> DataFrame:
     """The lake as hourly runs leave it, computed for all hours at once.
 
@@ -44,11 +31,8 @@ def settled_lake_rows(messages: DataFrame) -> DataFrame:
     start at the top of the hour.
     """
     hour = F.date_trunc("hour", parse_quote_time("last_refreshed"))
-    ends = hour + F.make_dt_interval(hours=F.lit(LOOKBACK_HOURS))
-    run = ends + F.make_dt_interval(mins=F.lit(RUN_MINUTE))
-    in_window = F.col("last_refreshed").between(F.date_format(hour, PADDED_TIME_PATTERN),
-                                                F.date_format(ends, PADDED_TIME_PATTERN))
-    return whole_hour_rows(build_tick_table(messages.where((F.col("arrival_ts") <= run) & in_window)))
+    run = hour + F.make_dt_interval(hours=F.lit(LOOKBACK_HOURS), mins=F.lit(RUN_MINUTE))
+    return whole_hour_rows(build_tick_table(messages.where((F.col("arrival_ts") <= run) & in_hours_window())))
 
 
 def lake_drift(lake: DataFrame, ticks: DataFrame) -> DataFrame:

@@ -85,6 +85,24 @@ def test_backfill_is_half_open(spark, small, workdir):
     assert {(r.ticker, seqs[(r.ticker, r.last_refreshed)]): r.sma_60 for r in got} == want
 
 
+def test_reports_cover_the_lake_that_a_replay_leaves(spark, small, workdir):
+    first, last = dt.datetime(2024, 3, 10, 6), dt.datetime(2024, 3, 10, 11)
+    tick_path = store_tick_table(spark, small, f"{workdir}/t")
+    replay = jobs.hourly_lake_replay(spark, small, first, last, f"{workdir}/lake", tick_path).collect()
+    assert len(replay) > 20
+    assert sorted(jobs.replayed_lake(spark, small, first, last, tick_path).collect(), key=_key) == sorted(replay, key=_key)
+
+
+def test_reports_and_backfill_cover_all_hours_by_default(spark, tiny, workdir):
+    tick_path = store_tick_table(spark, tiny, f"{workdir}/t")
+    times = {(t["ticker"], brute.quote_time(t["last_refreshed"])) for t in _python_ticks(spark, tick_path)}
+    times = {(ticker, ts) for ticker, ts in times if ts}
+    filled = jobs.lake_backfill(spark, tiny, lake_path=f"{workdir}/lake", tick_path=tick_path)
+    assert {(r.ticker, r.last_refreshed) for r in filled.collect()} == times
+    assert {r.ticker for r in jobs.lake_latest_averages(spark, tiny).collect()} == {ticker for ticker, _ in times}
+    assert min(r.first_ts for r in jobs.lake_partition_stats(spark, tiny).collect()) == min(ts for _, ts in times)
+
+
 def test_warmup_equals_full_history(spark, small, workdir):
     tick_path = store_tick_table(spark, small, f"{workdir}/t")
     warm = {(r.ticker, r.last_refreshed): r for r in
