@@ -91,7 +91,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, confirmed_rows: int =
 
     Both samples are drawn from the rows of ``labels`` with a doc_id and a toxic
     mark, by a hash of doc_id; of the second only the texts are used.  Without
-    any toxic document every score is 0.
+    any toxic document every score is next to 0.
     """
     marked = labels.where("toxic is not null and doc_id is not null").select(F.col("doc_id").alias("_id"), "toxic")
     order = [F.xxhash64("_id"), F.col("_id")]
