@@ -33,6 +33,8 @@ STRICT_BASE64_REGEX = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}
 
 # One object of at most one inner level, without single quotes.
 PLAIN_OBJECT_REGEX = r"^\s*+\{[^{}']*+(?:\{[^{}']*+\}[^{}']*+)?\}\s*+$"
+# A code that may not be text, or a price that may be: worth a look at the types.
+ODD_TYPE_REGEX = rf'"(?:(?:{"|".join(CODE_FIELDS)})"\s*+:\s*+[^"]|(?:{"|".join(PRICE_FIELDS)})"\s*+:\s*+")'
 
 _PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
 
@@ -93,37 +95,44 @@ def encode_json(*cols: Column | str) -> Column:
                               {"ignoreNullFields": "false"}), "UTF-8")
 
 
+def once(value: Column) -> Column:
+    """The same value, computed once for each row however often later steps use it.
+
+    Catalyst copies a column's expression into every filter and column that
+    refers to it, but never the output of a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def parse_decimal_message(value: Column | str) -> Column:
-    """One parse of a message: struct(text, parsed) for ``message_reason_and_fields``.
+    """One parse of a message: struct(text, parsed) for ``message_reason``.
 
-    Select this into a column first and derive from it in a second
-    projection; Catalyst keeps the two projections apart because the
-    parse is expensive, so each message is parsed once.
+    Select it with ``once`` and derive from it in later projections.
     """
     text = utf8_text(value)
     parsed = F.from_json(text, _with_corrupt(DECIMAL_MESSAGE_SCHEMA), _PERMISSIVE)
     return F.struct(text.alias("text"), parsed.alias("parsed"))
 
 
-def message_reason_and_fields(parse: Column | str) -> Column:
-    """Struct of the nine fields plus ``reason`` from a ``parse_decimal_message`` column.
+def message_reason(parse: Column | str) -> Column:
+    """The first failing check of MESSAGE_REASONS for a ``parse_decimal_message`` column, or null.
 
-    ``reason`` is null for a decodable message, else the first failing check
-    of MESSAGE_REASONS; the fields are null when the message is rejected.
+    Nearly all messages pass by their one parse and two patterns; only the
+    others are looked at again.
     """
     parse = _col(parse)
     text, parsed = parse["text"], parse["parsed"]
-    reason = (
-        F.when(text.isNull(), F.lit("not_utf8"))
+    codes = parsed["from_currency_code"].isNotNull() & parsed["to_currency_code"].isNotNull()
+    clean = parsed[CORRUPT_FIELD].isNull() & codes & text.rlike(PLAIN_OBJECT_REGEX) & ~text.rlike(ODD_TYPE_REGEX)
+    return (
+        F.when(clean, F.lit(None).cast("string"))
+        .when(text.isNull(), F.lit("not_utf8"))
         .when(parsed.isNull() | ~is_one_object(text), F.lit("not_json"))
         .when(parsed[CORRUPT_FIELD].isNotNull() & json_object(text).isNull(), F.lit("not_json"))
-        .when(parsed["from_currency_code"].isNull() | parsed["to_currency_code"].isNull()
-              | _typed_otherwise(text, CODE_FIELDS, is_string=False), F.lit("missing_code"))
+        .when(~codes | _typed_otherwise(text, CODE_FIELDS, is_string=False), F.lit("missing_code"))
         .when(parsed[CORRUPT_FIELD].isNotNull() | _typed_otherwise(text, PRICE_FIELDS, is_string=True),
               F.lit("bad_price"))
     )
-    fields = [F.when(reason.isNull(), parsed[f]).alias(f) for f in QUOTE_FIELDS]
-    return F.struct(*fields, reason.alias("reason"))
 
 
 def decode_float_message(value: Column | str) -> Column:

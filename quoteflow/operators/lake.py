@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from quoteflow.functions.timefmt import hour_text, parse_quote_time
@@ -43,7 +44,8 @@ def to_lake_rows(ticks: DataFrame, periods: list[int] | None = None, exact_n: bo
     return add_partition_columns(averaged).select(*LAKE_COLUMNS)
 
 
-def write_lake(rows: DataFrame, path: str, partition_overwrite: str = "dynamic") -> None:
+def write_lake(rows: DataFrame, path: str, partition_overwrite: str = "dynamic",
+               columns: list[str] = LAKE_COLUMNS) -> None:
     """Write lake rows as Parquet partitioned by ticker, date and hour.
 
     ``partition_overwrite="dynamic"`` replaces only the partitions present
@@ -52,7 +54,7 @@ def write_lake(rows: DataFrame, path: str, partition_overwrite: str = "dynamic")
     while keeping each task's files few and sorted.
     """
     order = [*LAKE_PARTITIONS, "last_refreshed"]
-    (stage(rows.select(*LAKE_COLUMNS))
+    (stage(rows.select(*columns))
      .repartitionByRange(write_tasks(rows.sparkSession), *order)
      .sortWithinPartitions(*order)
      .write.mode("overwrite")
@@ -61,14 +63,15 @@ def write_lake(rows: DataFrame, path: str, partition_overwrite: str = "dynamic")
      .parquet(path))
 
 
-def read_lake(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
+def read_lake(spark: SparkSession, path: str, missing_ok: bool = False,
+              schema: T.StructType = LAKE_SCHEMA) -> DataFrame:
     """Read the lake with its declared schema, columns in lake order."""
     try:
-        return spark.read.schema(LAKE_SCHEMA).parquet(path).select(*LAKE_COLUMNS)
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
     except AnalysisException:
         if not missing_ok:
             raise
-        return spark.createDataFrame([], LAKE_SCHEMA)
+        return spark.createDataFrame([], schema)
 
 
 def partition_stats(lake: DataFrame) -> DataFrame:

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteflow.functions.codec import (decode_float_message, message_reason_and_fields,
-                                       parse_decimal_message)
+from quoteflow.functions.codec import decode_float_message, message_reason, once, parse_decimal_message
 from quoteflow.schemas import QUOTE_FIELDS
 
 MESSAGE_COLUMNS = [
@@ -40,13 +39,10 @@ def decode_log(log: DataFrame, dedupe: bool = True) -> DataFrame:
     Columns: seq, key, arrival_ts, value, the nine quote fields, reason, ticker.
     """
     rows = distinct_seq(log) if dedupe else log
-    parsed = rows.select("seq", "key", "arrival_ts", "value", parse_decimal_message("value").alias("_p"))
-    decoded = parsed.select("seq", "key", "arrival_ts", "value",
-                            message_reason_and_fields("_p").alias("_m"))
-    return derive_ticker(decoded.select(
-        "seq", "key", "arrival_ts", "value",
-        *[F.col(f"_m.{f}").alias(f) for f in QUOTE_FIELDS],
-        F.col("_m.reason").alias("reason")))
+    parsed = rows.select("seq", "key", "arrival_ts", "value", once(parse_decimal_message("value")).alias("_p"))
+    judged = parsed.select("seq", "key", "arrival_ts", "value", "_p.parsed", once(message_reason("_p")).alias("reason"))
+    fields = [F.when(F.col("reason").isNull(), F.col(f"parsed.{f}")).alias(f) for f in QUOTE_FIELDS]
+    return derive_ticker(judged.select("seq", "key", "arrival_ts", "value", *fields, "reason"))
 
 
 def parse_messages(log: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -82,6 +78,6 @@ def stream_table_rows(log: DataFrame, dedupe: bool = True) -> DataFrame:
     messages give no row.  Works on batch and streaming frames.
     """
     rows = distinct_seq(log) if dedupe else log
-    return (rows.select("seq", decode_float_message("value").alias("_m"))
+    return (rows.select("seq", once(decode_float_message("value")).alias("_m"))
             .where(F.col("_m").isNotNull())
             .select("seq", *[F.col(f"_m.{f}").alias(f) for f in QUOTE_FIELDS]))

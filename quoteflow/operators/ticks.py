@@ -29,6 +29,7 @@ TICK_KEY = ["ticker", "last_refreshed"]
 TICK_TABLE_COLUMNS = TICK_COLUMNS + ["seq", "date"]
 SPELLING = "spelling"
 TICK_PARTITIONS = ["date", SPELLING]
+STORED_TICK_SCHEMA = T.StructType([*TICK_SCHEMA.fields, T.StructField(SPELLING, T.StringType())])
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: str = "seq",
@@ -87,13 +88,12 @@ def write_ticks(ticks: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def read_ticks(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
     """Read a stored tick table with its declared schema (date stays a DATE)."""
-    schema = T.StructType(TICK_SCHEMA.fields + [T.StructField(SPELLING, T.StringType())])
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(STORED_TICK_SCHEMA).parquet(path)
     except AnalysisException:
         if not missing_ok:
             raise
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], STORED_TICK_SCHEMA)
 
 
 def append_ticks(ticks: DataFrame, path: str) -> None:

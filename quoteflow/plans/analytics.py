@@ -1,6 +1,6 @@
 """Ad hoc SQL over the stored tables, and a bid-direction forecast.
 
-``lake_sql`` registers the tick table and the averages lake as views so
+``lake_sql`` puts the tick table and the averages lake in the catalog so
 analysts can query stored quotes and averages with ``spark.sql``.
 ``bid_trend_forecast`` learns, from hourly snapshots of each ticker's bid
 and its four moving averages, whether the bid rises over the next hour;
@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions.timefmt import ts_literal
 from quoteflow.operators.averages import add_moving_averages
-from quoteflow.operators.ticks import read_ticks
-from quoteflow.operators.lake import read_lake
+from quoteflow.operators.ticks import STORED_TICK_SCHEMA, TICK_PARTITIONS, read_ticks
 from quoteflow.plans.lake import lake_backfill, readable_ticks
 from quoteflow.plans.ticks import store_tick_table
-from quoteflow.schemas import LAKE_SMA_PERIODS
+from quoteflow.schemas import LAKE_PARTITIONS, LAKE_SCHEMA, LAKE_SMA_PERIODS
 from quoteflow.session import ensure_utc, scratch_path
+from quoteflow.sources.catalog import register_table
 
 # Per ticker: stored ticks next to the lake's coverage and latest averages.
 TICKER_OVERVIEW_SQL = """
@@ -41,11 +41,11 @@ ON t.ticker = l.ticker
 """
 
 
-def register_views(spark: SparkSession, tick_path: str, lake_path: str,
-                   ticks_view: str = "ticks", lake_view: str = "lake") -> None:
-    """Expose the stored tick table and lake to ``spark.sql`` under the given names."""
-    read_ticks(spark, tick_path).createOrReplaceTempView(ticks_view)
-    read_lake(spark, lake_path, missing_ok=True).createOrReplaceTempView(lake_view)
+def register_tables(spark: SparkSession, tick_path: str, lake_path: str,
+                    ticks_name: str = "ticks", lake_name: str = "lake") -> None:
+    """Put the stored tick table and lake in the catalog, where all sessions can query them."""
+    register_table(spark, ticks_name, tick_path, STORED_TICK_SCHEMA, TICK_PARTITIONS)
+    register_table(spark, lake_name, lake_path, LAKE_SCHEMA, LAKE_PARTITIONS)
 
 
 def lake_sql(spark: SparkSession, tables_dir: str, query: str = TICKER_OVERVIEW_SQL,
@@ -57,7 +57,7 @@ def lake_sql(spark: SparkSession, tables_dir: str, query: str = TICKER_OVERVIEW_
     first, last = readable_ticks(read_ticks(spark, tick_path)).agg(F.min("ts"), F.max("ts")).first()
     if first:
         lake_backfill(spark, tables_dir, first, last + dt.timedelta(hours=1), f"{work_path}/lake", tick_path)
-    register_views(spark, tick_path, f"{work_path}/lake")
+    register_tables(spark, tick_path, f"{work_path}/lake")
     return spark.sql(query)
 
 

@@ -15,8 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteflow.functions.duckdb_sql import TICKS_CTE, exact_avg, quote_time
@@ -25,8 +24,8 @@ from quoteflow.functions.timefmt import (PADDED_TIME_PATTERN, floor_hour, lookba
 from quoteflow.operators.averages import add_moving_averages, lake_sma_periods, sma_expressions
 from quoteflow.operators.lake import (add_partition_columns, latest_averages, partition_stats,
                                       read_lake, to_lake_rows, with_quote_timestamp, write_lake)
-from quoteflow.operators.ticks import TICK_TABLE_COLUMNS, read_ticks, scan_tick_range
-from quoteflow.plans.ticks import newest_tick_time, store_tick_table
+from quoteflow.operators.ticks import TICK_TABLE_COLUMNS, build_tick_table, read_ticks, scan_tick_range
+from quoteflow.plans.ticks import log_messages, newest_tick_time, store_tick_table
 from quoteflow.schemas import LAKE_COLUMNS, LAKE_PARTITIONS, LAKE_SCHEMA, LAKE_SMA_PERIODS
 from quoteflow.session import ensure_utc, scratch_path, stage, write_tasks
 
@@ -39,28 +38,35 @@ def _tick_table(spark: SparkSession, tables_dir: str, tick_path: str | None) ->
     return tick_path or store_tick_table(spark, tables_dir)
 
 
+def run_after(ticks: DataFrame) -> dt.datetime:
+    """The hour of the newest readable tick (or message), plus the run minute."""
+    return floor_hour(newest_tick_time(ticks) or dt.datetime(1970, 1, 1)) + dt.timedelta(minutes=RUN_MINUTE)
+
+
 def default_as_of(spark: SparkSession, tick_path: str) -> dt.datetime:
-    """The hour of the newest readable tick, plus the run minute."""
-    newest = newest_tick_time(read_ticks(spark, tick_path)) or dt.datetime(1970, 1, 1)
-    return floor_hour(newest) + dt.timedelta(minutes=RUN_MINUTE)
+    """The time of the run after the newest readable tick of a stored table."""
+    return run_after(read_ticks(spark, tick_path))
 
 
-def hourly_window_rows(spark: SparkSession, tick_path: str, as_of) -> DataFrame:
-    """Ticks that lie in [floor(as_of) - 2h, floor(as_of)] as text and also as time.
+def as_of_window(as_of) -> Column:
+    """Whether a tick's time lies in [floor(as_of) - 2h, floor(as_of)], as text and also as time.
 
     Unpadded text can sort between the bounds though its time lies hours away;
     such a tick would otherwise replace a complete hour of the lake.
     """
     lo, hi = lookback_bounds(as_of, LOOKBACK_HOURS)
-    return scan_tick_range(spark, tick_path, lo, hi).where(
-        parse_quote_time("last_refreshed").between(ts_literal(lo), ts_literal(hi)))
+    return (F.col("last_refreshed").between(lo, hi)
+            & parse_quote_time("last_refreshed").between(ts_literal(lo), ts_literal(hi)))
+
+
+def hourly_window_rows(spark: SparkSession, tick_path: str, as_of) -> DataFrame:
+    """The ticks of one run's window, read from the stored tick table with partition pruning."""
+    return scan_tick_range(spark, tick_path, *lookback_bounds(as_of, LOOKBACK_HOURS)).where(as_of_window(as_of))
 
 
-def run_hourly(spark: SparkSession, tick_path: str, lake_path: str, as_of,
-               exact_n: bool = False) -> None:
-    """One hourly run: averages over the window rows, dynamic partition overwrite."""
-    rows = to_lake_rows(hourly_window_rows(spark, tick_path, as_of), exact_n=exact_n)
-    write_lake(rows, lake_path)
+def run_hourly(window: DataFrame, lake_path: str, exact_n: bool = False) -> None:
+    """One hourly run: averages over the window's ticks, dynamic partition overwrite."""
+    write_lake(to_lake_rows(window, exact_n=exact_n), lake_path)
 
 
 def _window_of(lake: DataFrame, as_of) -> DataFrame:
@@ -75,14 +81,20 @@ def hourly_lake_etl(spark: SparkSession, tables_dir: str, as_of=None,
                     exact_n: bool = False) -> DataFrame:
     """The hourly job: last two hours of ticks + four bid SMAs -> lake partitions.
 
-    Returns the lake rows of the window's hours after the write.  Empty
-    input writes nothing and succeeds.
+    Without ``tick_path``, the window's ticks are built from the quote log, of
+    which only the window is shuffled.  Returns the lake rows of the window's
+    hours after the write.  Empty input writes nothing and succeeds.
     """
     ensure_utc(spark)
-    tick_path = _tick_table(spark, tables_dir, tick_path)
-    as_of = as_of or default_as_of(spark, tick_path)
     lake_path = lake_path or scratch_path(spark, "lake")
-    run_hourly(spark, tick_path, lake_path, as_of, exact_n=exact_n)
+    if tick_path:
+        as_of = as_of or default_as_of(spark, tick_path)
+        window = hourly_window_rows(spark, tick_path, as_of)
+    else:
+        messages = log_messages(spark, tables_dir)
+        as_of = as_of or run_after(messages)
+        window = build_tick_table(messages.where(as_of_window(as_of)))
+    run_hourly(window, lake_path, exact_n)
     return _window_of(read_lake(spark, lake_path, missing_ok=True), as_of)
 
 
@@ -116,7 +128,7 @@ def hourly_lake_replay(spark: SparkSession, tables_dir: str, first=None, last=No
         first = floor_hour(last) - dt.timedelta(hours=REPLAY_HOURS - 1)
     lake_path = lake_path or scratch_path(spark, "lake")
     for as_of in replay_hours(first, last):
-        run_hourly(spark, tick_path, lake_path, as_of)
+        run_hourly(hourly_window_rows(spark, tick_path, as_of), lake_path)
     return read_lake(spark, lake_path, missing_ok=True)
 
 
@@ -185,14 +197,15 @@ def partition_overwrite(spark: SparkSession, tables_dir: str, as_of_a=None, as_o
     Default: B is the newest hour's run and A the run an hour earlier.
     """
     ensure_utc(spark)
-    tick_path = _tick_table(spark, tables_dir, None)
-    as_of_b = as_of_b or default_as_of(spark, tick_path)
+    messages = log_messages(spark, tables_dir)
+    as_of_b = as_of_b or run_after(messages)
     as_of_a = as_of_a or (to_datetime(as_of_b) - dt.timedelta(hours=1))
     if to_datetime(as_of_a) >= to_datetime(as_of_b):
         raise ValueError("as_of_a must be earlier than as_of_b")
     lake_path = lake_path or scratch_path(spark, "lake")
-    run_hourly(spark, tick_path, lake_path, as_of_a)
-    run_hourly(spark, tick_path, lake_path, as_of_b)
+    both = stage(build_tick_table(messages.where(as_of_window(as_of_a) | as_of_window(as_of_b))))
+    for as_of in (as_of_a, as_of_b):
+        run_hourly(both.where(as_of_window(as_of)), lake_path)
     return read_lake(spark, lake_path)
 
 
@@ -303,7 +316,7 @@ def sma_with_warmup(spark: SparkSession, tables_dir: str, as_of=None,
             .drop("warm_from"))
     periods = {f"sma_{p}": p for p in LAKE_SMA_PERIODS}
     averaged = add_moving_averages(cand, "bid_price", periods, ["ticker"], "ts", "seq")
-    selected = averaged.where(F.col("last_refreshed").between(F.lit(lo), F.lit(hi)))
+    selected = averaged.where(as_of_window(as_of))
     rows = add_partition_columns(selected.withColumn("last_refreshed", F.col("ts")))
     lake_path = lake_path or scratch_path(spark, "lake")
     write_lake(rows.select(*LAKE_COLUMNS), lake_path)

@@ -17,8 +17,8 @@ from quoteflow.functions.timefmt import parse_quote_time, ts_literal
 from quoteflow.operators.messages import (MESSAGE_COLUMNS, QUARANTINE_COLUMNS, decode_log,
                                           distinct_seq, parse_messages, quarantine_messages)
 from quoteflow.operators.ticks import (TICK_TABLE_COLUMNS, build_tick_table, read_ticks,
-                                       scan_tick_range, upsert_ticks, with_tick_date,
-                                       write_ticks)
+                                       scan_tick_range, tick_text_range, upsert_ticks,
+                                       with_tick_date, write_ticks)
 from quoteflow.session import ensure_utc, scratch_path, stage
 from quoteflow.sources.tables import read_table
 from quoteflow.sources.tick_store import dedupe_items, infer_records
@@ -30,7 +30,21 @@ def read_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tick_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tick table as a plan (not stored): decode, ticker, last arrival per key."""
-    return build_tick_table(parse_messages(read_log(spark, tables_dir), dedupe=False))
+    return build_tick_table(log_messages(spark, tables_dir))
+
+
+def log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decodable messages of the quote log, copies of one seq included."""
+    return parse_messages(read_log(spark, tables_dir), dedupe=False)
+
+
+def ticks_in_text_range(messages: DataFrame, lo: str, hi: str) -> DataFrame:
+    """Ticks whose time text lies in [lo, hi], built from the messages in that range alone.
+
+    The time text is part of a tick's key, so a message outside the range can
+    never replace one inside, and only the range is shuffled.
+    """
+    return build_tick_table(tick_text_range(messages, lo, hi))
 
 
 def write_quarantine(bad: DataFrame, path: str) -> None:
@@ -102,18 +116,17 @@ def tick_range_scan(spark: SparkSession, tables_dir: str, lo: str | None = None,
                     hi: str | None = None, table_path: str | None = None) -> DataFrame:
     """All tickers' ticks whose time text lies in [lo, hi], compared as text.
 
-    Reads the stored tick table with a derived partition predicate (see
-    ``scan_tick_range``); no page or row limit.  Default range: the last
-    24 hours before the newest tick's hour.
+    Reads a stored tick table with a derived partition predicate (see
+    ``scan_tick_range``), or without ``table_path`` the quote log; no page or
+    row limit.  Default range: the last 24 hours before the newest tick's hour.
     """
-    if table_path is None:
-        table_path = store_tick_table(spark, tables_dir)
+    messages = None if table_path else log_messages(spark, tables_dir)
     if lo is None or hi is None:
-        newest = newest_tick_time(read_ticks(spark, table_path)) or dt.datetime(1970, 1, 1)
-        top = newest.replace(minute=0, second=0, microsecond=0)
+        newest = newest_tick_time(read_ticks(spark, table_path) if table_path else messages)
+        top = (newest or dt.datetime(1970, 1, 1)).replace(minute=0, second=0, microsecond=0)
         lo = lo or (top - dt.timedelta(hours=24)).strftime("%Y-%m-%d %H:%M:%S")
         hi = hi or top.strftime("%Y-%m-%d %H:%M:%S")
-    return scan_tick_range(spark, table_path, lo, hi)
+    return scan_tick_range(spark, table_path, lo, hi) if table_path else ticks_in_text_range(messages, lo, hi)
 
 
 def infer_tick_items(spark: SparkSession, tables_dir: str) -> DataFrame:

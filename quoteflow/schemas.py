@@ -33,7 +33,6 @@ PRICE_FIELDS = ["exchange_rate", "bid_price", "ask_price"]
 
 # Canonical quote fields in message order.
 QUOTE_FIELDS = [name for _, name in VENDOR_FIELD_NAMES]
-STRING_QUOTE_FIELDS = [f for f in QUOTE_FIELDS if f not in PRICE_FIELDS]
 
 # Exact prices: 18 places, as the tick store and lake hold them.
 PRICE_DECIMAL = T.DecimalType(38, 18)
@@ -51,8 +50,6 @@ def _struct(fields: list[tuple[str, T.DataType]]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
-VENDOR_QUOTE_SCHEMA = _struct([(label, T.StringType()) for label, _ in VENDOR_FIELD_NAMES])
-
 CANONICAL_QUOTE_SCHEMA = _struct(
     [(f, T.DoubleType() if f in PRICE_FIELDS else T.StringType()) for f in QUOTE_FIELDS])
 
@@ -125,15 +122,3 @@ LAKE_SCHEMA = _struct([
     ("date", T.DateType()),
     ("hour", T.StringType()),
 ])
-
-# Consumer delivery envelope record, as the stream service hands it over.
-ENVELOPE_RECORD_SCHEMA = T.StructType([
-    T.StructField("eventID", T.StringType()),
-    T.StructField("eventSource", T.StringType()),
-    T.StructField("kinesis", T.StructType([
-        T.StructField("partitionKey", T.StringType()),
-        T.StructField("sequenceNumber", T.StringType()),
-        T.StructField("data", T.StringType()),
-        T.StructField("approximateArrivalTimestamp", T.DoubleType()),
-    ])),
-])

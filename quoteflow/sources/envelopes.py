@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from quoteflow.functions.codec import STRICT_BASE64_REGEX, decode_base64_text
 from quoteflow.operators.messages import decode_log
 
-ENVELOPE_COLUMNS = ["batch_id", "attempt", "position", "seq", "partition_key",
-                    "arrival_ts", "payload", "error"]
-
 
 def _records(batches: DataFrame) -> DataFrame:
     return batches.select("batch_id", "invoked_at", "attempt",

@@ -2,13 +2,14 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from quoteflow.operators.averages import add_moving_averages
 from quoteflow.operators.messages import parse_messages, quarantine_messages, stream_table_rows
 from quoteflow.operators.reports import spread_stats
 from quoteflow.operators.vendor import normalize_replies
-from quoteflow.plans.lake import hourly_lake_etl
+from quoteflow.plans.lake import hourly_lake_etl, sma_with_warmup
 from quoteflow.plans.ticks import store_tick_table
 from quoteflow.schemas import VENDOR_FIELD_NAMES, VENDOR_QUOTE_OBJECT
 
@@ -50,15 +51,18 @@ def test_vendor_replies_hold_one_object_with_text_labels(spark):
     assert reasons == [None, "not_a_quote", "missing_field"]
 
 
-def test_midnight_run_leaves_earlier_hours_alone(spark, workdir):
+@pytest.mark.parametrize("job", [hourly_lake_etl, sma_with_warmup])
+@pytest.mark.parametrize("stored", [True, False])
+def test_midnight_run_leaves_earlier_hours_alone(spark, workdir, job, stored):
     hour = [GOOD % f"2024-10-15 07:{m:02}:00" for m in range(60)]
     log = log_of(spark, [*hour, GOOD % "2024-10-15 7:04:05", GOOD % "2024-10-15 23:30:00"])
     log.write.parquet(f"{workdir}/quote_log.parquet")
-    ticks, lake = store_tick_table(spark, workdir, f"{workdir}/ticks"), f"{workdir}/lake"
-    hourly_lake_etl(spark, workdir, "2024-10-15 08:17:00", lake, ticks)
-    night = hourly_lake_etl(spark, workdir, "2024-10-16 00:17:00", lake, ticks)
+    ticks, lake = store_tick_table(spark, workdir, f"{workdir}/ticks") if stored else None, f"{workdir}/lake"
+    job(spark, workdir, "2024-10-15 08:17:00", lake, ticks)
+    before = spark.read.parquet(lake).collect()
+    night = job(spark, workdir, "2024-10-16 00:17:00", lake, ticks)
     assert [r.hour for r in night.select(F.col("hour").cast("string")).collect()] == ["23"]
-    assert spark.read.parquet(lake).where("hour = '07'").count() == 60
+    assert sorted(spark.read.parquet(lake).where("hour < '23'").collect()) == sorted(before) and len(before) == 60
 
 
 def test_prices_too_large_to_average_give_null(spark):

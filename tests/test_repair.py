@@ -10,7 +10,7 @@ from quoteflow.operators.lake import read_lake
 from quoteflow.operators.messages import parse_messages
 from quoteflow.operators.ticks import build_tick_table, write_ticks
 from quoteflow.plans import repair
-from quoteflow.plans.lake import run_hourly
+from quoteflow.plans.lake import hourly_window_rows, run_hourly
 from quoteflow.plans.ticks import read_log
 
 
@@ -24,7 +24,7 @@ def test_settled_lake_equals_hourly_runs(spark, small, workdir):
         as_of = hour + dt.timedelta(hours=2, minutes=17)
         tick_path, lake_path = f"{workdir}/t{hour:%H}", f"{workdir}/l{hour:%H}"
         write_ticks(build_tick_table(messages.where(F.col("arrival_ts") <= F.lit(as_of))), tick_path)
-        run_hourly(spark, tick_path, lake_path, as_of)
+        run_hourly(hourly_window_rows(spark, tick_path, as_of), lake_path)
         part = (F.col("date") == F.lit(hour.date())) & (F.col("hour") == f"{hour:%H}")
         want = _rows(read_lake(spark, lake_path).where(part))
         assert want and _rows(repair.settled_lake_rows(messages).where(part)) == want
