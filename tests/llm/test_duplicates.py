@@ -139,12 +139,52 @@ def test_vectors_that_all_point_one_way_are_dealt_to_many_tasks(spark):
     middle = vector_links.centres(classes, 8)
     assert len(middle) == 8
     near = (unit := np.array([r.vector for r in classes.orderBy("id").collect()])) @ unit.T >= 0.95
-    blocks = vector_links.find_links(vector_links.visit(classes, middle, 8, 0.95), 0.95, shard_rows=20, asked_rows=50)
+    visits = vector_links.visit(classes, vector_links.settle(classes, middle, 0.95), 8, 0.95)
+    blocks = vector_links.find_links(visits, middle, 0.95, shard_rows=20, asked_rows=50)
     rows = blocks.orderBy("id").collect()
     assert [r.links for r in rows] == near.sum(1).tolist()
     assert groups(range(400), [(r.id, root) for r in rows for root in r.roots]) == groups(range(400), np.argwhere(near).tolist())
 
 
+def test_links_count_for_both_vectors(spark):
+    """Few visits a vector, so that many links are met from one side only."""
+    draw = np.random.default_rng(8)
+    x = draw.normal(size=(1500, 5))
+    classes = spark.createDataFrame(
+        [(i, 1, (v / np.linalg.norm(v)).tolist()) for i, v in enumerate(x)], "id long, weight long, vector array<double>")
+    middle = vector_links.centres(classes, 40)
+    visits = vector_links.visit(classes, vector_links.settle(classes, middle, 0.95), 1, 0.95)
+    rows = {r.id: r for r in vector_links.find_links(visits, middle, 0.95, shard_rows=30, asked_rows=90).collect()}
+    homes = {r.id: (r.home // 2, {*r.near}) for r in visits.collect()}
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    wide = unit @ middle.T >= 2 * 0.95 ** 2 - 1
+    meets = np.array([[wide[i, homes[j][0]] or homes[j][0] in homes[i][1] for j in range(1500)] for i in range(1500)])
+    near = unit @ unit.T >= 0.95
+    assert (near & meets & ~meets.T).any()
+    assert [rows[i].links for i in range(1500)] == (near & (meets | meets.T)).sum(1).tolist()
+
+
+def test_dense_groups_are_added_up_without_comparing(spark):
+    draw = np.random.default_rng(9)
+    x = draw.normal(size=24) + 0.01 * draw.normal(size=(900, 24))
+    x[800:] = draw.normal(size=(100, 24))
+    found, expected = link_counts(spark, x, shard_rows=50, overlap=2)
+    assert found == expected and min(expected[:800]) == 799
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    classes = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(unit)], "id long, weight long, vector array<double>")
+    middle = vector_links.centres(classes, 18)
+    visits = vector_links.visit(classes, vector_links.settle(classes, middle, 0.95), 2, 0.95).where("id < 800")
+    assert visits.selectExpr("avg(array_size(filter(shards, s -> s % 2 = 0)))").first()[0] < 3
+
+
+def test_repeated_rows_and_null_ids(spark):
+    rows = [(5, [1.0, 0.0]), (5, [1.0, 0.0]), (5, [0.0, 1.0]), (3, [0.0, 2.0]), (None, [1.0, 0.0]), (4, None), (4, None)]
+    found = vector_links.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [
+        (5, 1, 5, True), (5, 1, 5, True), (5, 1, 3, False), (3, 1, 3, True), (None, 0, None, True), (4, 0, 4, True),
+        (4, 0, 4, True)]))
+
+
 def test_audit_counts_links_between_different_vectors(spark):
     near, far = [1.0, 0.0], [0.0, 1.0]
     vectors = spark.createDataFrame([(0, 1000, near), (1, 1, [0.999, 0.0447]), (2, 1, far)],
