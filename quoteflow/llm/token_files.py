@@ -25,7 +25,7 @@ ROWS = "doc_id long, range int, place long, n_tokens long, ids array<int>"
 
 
 def write_token_ids(documents: DataFrame, path: str, tokenizer_path: str, end_id: int = END_ID,
-                    stripe_bytes: int = 64 << 20) -> None:
+                    stripe_bytes: int = 16 << 20) -> None:
     """Encode every document, end it with ``end_id`` and write all to ``path``.
 
     Rows lie in ascending ``doc_id`` order, nulls first, equal ids by text.  A

@@ -63,11 +63,12 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class WordIds:
     """Token ids of distinct words, kept from batch to batch of a Python worker.
 
-    ``encode`` turns a list of words into a list of id lists.  What is kept is
-    dropped and built anew once it holds ``max_chars`` characters.
+    ``encode`` turns a list of words into a list of id lists.  Once the words
+    kept hold ``max_chars`` characters, those that came only once are dropped;
+    most words of a text are rare, and the others come again.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], max_chars: int = 4_000_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], max_chars: int = 6_000_000):
         self.encode, self.max_chars = encode, max_chars
         self._clear()
 
@@ -76,12 +77,24 @@ class WordIds:
         self.chars = 0
         self.ids = np.zeros(0, np.int32)
         self.starts = np.zeros(1, np.int64)
+        self.again = np.zeros(0, bool)
+
+    def _drop_rare(self) -> None:
+        kept = np.flatnonzero(self.again)
+        words = list(self.known)
+        words = [words[i] for i in kept.tolist()]
+        chars = sum(map(len, words))
+        if chars > self.max_chars // 2:
+            self._clear()
+            return
+        self.ids, self.starts = self.spread(kept, np.arange(len(kept) + 1))
+        self.known, self.chars, self.again = dict(zip(words, range(len(words)))), chars, np.zeros(len(words), bool)
 
     def rows(self, words: list[str]) -> np.ndarray:
         """The row of each word in ``starts``; unknown words are encoded first."""
         if self.chars > self.max_chars:
-            self._clear()
-        known = self.known
+            self._drop_rare()
+        known, old = self.known, len(self.known)
         new = [w for w in words if w not in known]
         if new:
             parts = self.encode(new)
@@ -89,9 +102,12 @@ class WordIds:
             ids = np.fromiter(chain.from_iterable(parts), np.int32, int(lengths.sum()))
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
             self.ids = np.concatenate([self.ids, ids])
-            known.update(zip(new, range(len(known), len(known) + len(new))))
+            known.update(zip(new, range(old, old + len(new))))
             self.chars += sum(map(len, new))
-        return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+            self.again = np.concatenate([self.again, np.zeros(len(new), bool)])
+        rows = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+        self.again[rows[rows < old]] = True
+        return rows
 
     def spread(self, rows: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a sequence of words, and each text's offsets into them."""
