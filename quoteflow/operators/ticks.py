@@ -96,13 +96,16 @@ def read_ticks(spark: SparkSession, path: str, missing_ok: bool = False) -> Data
         return spark.createDataFrame([], STORED_TICK_SCHEMA)
 
 
-def append_ticks(ticks: DataFrame, path: str) -> None:
-    """Add a small batch of tick rows to the stored table without rewriting any of it.
+def append_ticks(ticks: DataFrame, path: str, file_rows: int) -> None:
+    """Add batches of tick rows, told apart by ``batch``, without rewriting any stored row.
 
+    Files hold at most ``file_rows`` rows in the order of the batches.
     ``current_ticks`` then finds the highest seq per key.  ``upsert_ticks``
     merges the partitions that it touches, so an occasional call compacts them.
     """
-    tick_layout(ticks).coalesce(1).write.mode("append").partitionBy(*TICK_PARTITIONS).parquet(path)
+    columns = [*TICK_TABLE_COLUMNS, "batch"]
+    (tick_layout(ticks.select(*columns)).repartitionByRange("batch").sortWithinPartitions(*TICK_PARTITIONS, "batch", "seq")
+     .write.mode("append").option("maxRecordsPerFile", file_rows).partitionBy(*TICK_PARTITIONS).parquet(path))
 
 
 def current_ticks(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:

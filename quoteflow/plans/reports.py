@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quoteflow.functions.duckdb_sql import (DECODED_LOG_CTE, PADDED_TIME, TICKS_CTE,
                                                exact_avg_group, normalized_replies_cte, quote_time,
                                                utc)
+from quoteflow.functions.timefmt import ts_literal
 from quoteflow.operators import reports as R
 from quoteflow.operators.messages import MESSAGE_COLUMNS, parse_messages, stream_table_rows
 from quoteflow.operators.ticks import (TICK_KEY, TICK_TABLE_COLUMNS, build_tick_table,
@@ -17,10 +18,11 @@ from quoteflow.operators.ticks import (TICK_KEY, TICK_TABLE_COLUMNS, build_tick_
 from quoteflow.operators.vendor import normalize_replies, validate_requests
 from quoteflow.plans.ingest import active_pairs
 from quoteflow.plans.ticks import read_log, tick_rows, write_quarantine
-from quoteflow.schemas import PRICE_FIELDS, QUOTE_FIELDS
+from quoteflow.schemas import ARCHIVED_LOG_SCHEMA, PRICE_FIELDS, QUOTE_FIELDS
 from quoteflow.session import ensure_utc, scratch_path, write_tasks
-from quoteflow.sources.log import (archive_log, delete_paths, expired_hour_paths, read_archive, retained,
-                                   retention_partition_filter, with_arrival_partitions)
+from quoteflow.sources.catalog import register_table
+from quoteflow.sources.log import (ARCHIVE_PARTITIONS, archive_log, drop_expired_hours, read_archive, retained,
+                                   with_arrival_partitions)
 from quoteflow.sources.envelopes import decode_envelope_messages, decode_envelopes, redelivery
 from quoteflow.sources.tables import read_table
 
@@ -176,27 +178,29 @@ def materialize_ticks_from_envelopes(spark: SparkSession, tables_dir: str,
 
 
 def log_retention(spark: SparkSession, tables_dir: str, as_of=None, hours: int = 24,
-                  work_path: str | None = None) -> DataFrame:
+                  archive_path: str | None = None, table: str = "retained_log") -> DataFrame:
     """The log as the stream retains it: arrivals in [as_of - 24h, as_of], rows unchanged.
 
-    The log is laid out by arrival hour; whole hours before the retention
-    span are dropped from that layout, and the boundary hour is trimmed by
-    arrival time.  Rows stored twice stay twice.  Default ``as_of``: the
-    latest arrival.
+    Works on an archive laid out by arrival hour: hours that ended before the
+    span are dropped from the catalog table over it, so no row is moved and
+    nothing but the span is read.  The files themselves are left to the
+    storage's own rules.  Without ``archive_path`` the span's hours of the
+    landed log are laid out first.  Rows stored twice stay twice.  Default
+    ``as_of``: the latest arrival.
     """
     ensure_utc(spark)
-    log = read_log(spark, tables_dir)
+    log = read_archive(spark, archive_path) if archive_path else read_log(spark, tables_dir)
     if as_of is None:
         as_of = log.agg(F.max("arrival_ts").alias("t")).first()["t"] or dt.datetime(1970, 1, 1)
-    own_folder = work_path is None
-    work_path = work_path or scratch_path(spark, "retention")
-    (with_arrival_partitions(log)
-     .repartitionByRange(write_tasks(spark), "arrival_date", "arrival_hour", "seq")
-     .write.mode("overwrite").partitionBy("arrival_date", "arrival_hour").parquet(work_path))
-    if own_folder:
-        # The layout was written by this run, so its expired hours may go.
-        delete_paths(spark, expired_hour_paths(spark, work_path, as_of, hours))
-    kept = read_archive(spark, work_path).where(retention_partition_filter(as_of, hours))
+    if archive_path is None:
+        archive_path = scratch_path(spark, "retention")
+        (with_arrival_partitions(retained(log, as_of, hours))
+         .repartitionByRange(write_tasks(spark), "arrival_date", "arrival_hour", "seq")
+         .write.partitionBy("arrival_date", "arrival_hour").parquet(archive_path))
+    register_table(spark, table, archive_path, ARCHIVED_LOG_SCHEMA, ARCHIVE_PARTITIONS)
+    drop_expired_hours(spark, table, as_of, hours)
+    first = F.to_date(ts_literal(as_of) - F.make_dt_interval(hours=F.lit(hours)))
+    kept = read_archive(spark, archive_path).where(F.col("arrival_date") >= first)
     return retained(kept, as_of, hours).select("seq", "key", "value", "arrival_ts")
 
 

@@ -21,6 +21,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # State of streaming queries lies on local disk, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # A JSON object may name a field twice; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Reliable checkpoints cut lineage before range-partitioned writes;
@@ -52,6 +55,16 @@ def ensure_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let the session's streaming queries keep their state in RocksDB.
+
+    A live DISTINCT holds every pair that it has seen.  A query that already
+    has a checkpoint stays with the store that it began with.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(key, SESSION_DEFAULTS[key])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, creating a local one only in local mode.
 

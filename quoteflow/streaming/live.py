@@ -7,8 +7,8 @@ as a temporary view, so continuous SQL can run against it:
     SELECT DISTINCT last_refreshed, bid_price FROM quote_stream
     WHERE last_refreshed >= '2023-06-06 23:00:00'
 
-Results are kept in Parquet tables refreshed by each trigger (every
-second by default), readable while the query runs.
+Results are kept in tables refreshed by each trigger (every second by
+default), readable while the query runs.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quoteflow.functions.timefmt import parse_quote_time
 from quoteflow.operators.messages import parse_messages, stream_table_rows
-from quoteflow.sources.log import delete_paths
+from quoteflow.session import keep_state_on_disk
+from quoteflow.sources.log import delete_paths, is_complete
 from quoteflow.streaming.sources import log_stream
 
 LIVE_REFRESH = {"processingTime": "1 second"}
@@ -33,13 +34,14 @@ DISTINCT_BIDS_SQL = ("SELECT DISTINCT last_refreshed, bid_price FROM {view} "
                      "WHERE last_refreshed >= '{cutoff}'")
 
 
-def register_stream_table(spark: SparkSession, archive_path: str, view: str = STREAM_VIEW,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+def register_stream_table(spark: SparkSession, archive_path: str | None, view: str = STREAM_VIEW,
+                          max_files_per_trigger: int | None = None, source: dict | None = None) -> DataFrame:
     """Declare the typed stream table over the log, read from its oldest record.
 
     The archive holds each seq once, so the stream keeps no state for them.
+    ``source`` (format and options) names another stream than the archive.
     """
-    rows = stream_table_rows(log_stream(spark, archive_path, max_files_per_trigger), dedupe=False)
+    rows = stream_table_rows(log_stream(spark, archive_path, max_files_per_trigger, **(source or {})), dedupe=False)
     rows.createOrReplaceTempView(view)
     return rows
 
@@ -75,12 +77,56 @@ def distinct_bids_watermarked(spark: SparkSession, view: str = STREAM_VIEW,
 
 def start_live_table(result: DataFrame, table_path: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
-    """Append a continuous result to a Parquet table, refreshed each trigger."""
-    return (result.writeStream.format("parquet")
-            .option("path", table_path).option("checkpointLocation", checkpoint)
+    """Append a continuous result to a table, refreshed each trigger; see ``read_live_table``.
+
+    Every trigger writes one part, and a part takes in the parts before it that
+    hold as many triggers as itself, as carries do in binary counting.  After n
+    triggers the table consists of at most log2(n) + 1 parts, each row was
+    copied as often at most, and a part never changes once it is written.
+    Parts that were taken in are removed some triggers later, if this run wrote them.
+    """
+    keep_state_on_disk(result.sparkSession)
+    written: list[int] = []
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        rows, now = batch, live_parts(batch_id)
+        for part in live_parts(batch_id - 1):
+            if part not in now:
+                rows = rows.unionByName(batch.sparkSession.read.schema(batch.schema).parquet(_part(table_path, part)))
+        rows.write.mode("overwrite").parquet(_part(table_path, batch_id))
+        written.append(batch_id)
+        for part in [p for p in written if p < batch_id - BOARD_VERSIONS and p not in now]:
+            written.remove(part)
+            delete_paths(batch.sparkSession, [_part(table_path, part)])
+
+    return (result.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
             .outputMode("append").trigger(**(trigger or LIVE_REFRESH)).start())
 
 
+def _part(table_path: str, number: int) -> str:
+    return f"{table_path}/live_part={number}"
+
+
+def live_parts(last: int) -> list[int]:
+    """The parts that make up a live table after trigger ``last``, one for each 1 in the count of triggers."""
+    parts, count = [], last + 1
+    while count:
+        parts.append(count - 1)
+        count &= count - 1
+    return parts
+
+
+def read_live_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """All rows of a live table as of its last finished trigger, each once; readable while the query runs."""
+    parts = spark.read.parquet(table_path)
+    last = parts.agg(F.max("live_part")).first()[0]
+    if last is None:
+        return parts.drop("live_part")
+    if not is_complete(spark, _part(table_path, last)):
+        last -= 1
+    return parts.where(F.col("live_part").isin(live_parts(last))).drop("live_part")
+
+
 def latest_board(log: DataFrame) -> DataFrame:
     """Per ticker, the decodable message with the greatest (quote time, seq).
 
@@ -104,16 +150,18 @@ def read_board(spark: SparkSession, board_path: str) -> DataFrame:
     return versions.where(F.col("version") == F.lit(newest)).drop("version")
 
 
-def start_latest_board(spark: SparkSession, archive_path: str, board_path: str, checkpoint: str,
-                       trigger: dict | None = None,
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+def start_latest_board(spark: SparkSession, archive_path: str | None, board_path: str, checkpoint: str,
+                       trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                       source: dict | None = None) -> StreamingQuery:
     """Maintain the per-ticker board as a table that stays readable; see ``read_board``.
 
     The aggregate state (one row per ticker) lives in the checkpoint, so a
     restart resumes it.  Each trigger adds a complete version of the board
     and removes the oldest that this run wrote beyond ``BOARD_VERSIONS``.
+    ``source`` (format and options) names another stream than the archive.
     """
-    board = latest_board(log_stream(spark, archive_path, max_files_per_trigger))
+    keep_state_on_disk(spark)
+    board = latest_board(log_stream(spark, archive_path, max_files_per_trigger, **(source or {})))
 
     written: list[str] = []
 

@@ -247,6 +247,12 @@ def test_retention_and_archive(spark, small, parsed, workdir):
     assert first.count() == again.count() == len({r["seq"] for r in parsed["log"]})
     row = again.first()
     assert len(row.arrival_hour) == 2 and row.arrival_date == row.arrival_ts.date()
+    files = lambda: sorted(spark.read.parquet(path).inputFiles())
+    before = files()
+    kept = jobs.log_retention(spark, small, as_of, archive_path=path, table="kept_log")
+    assert sorted((r.seq, r.arrival_ts) for r in kept.collect()) == sorted(set(want))
+    listed = [name for name, in spark.newSession().sql("SHOW PARTITIONS kept_log").collect()]
+    assert min(listed) == "arrival_date=2024-03-14/arrival_hour=12" and files() == before
 
 
 def test_arrival_lag_percentiles(spark, small, parsed):
