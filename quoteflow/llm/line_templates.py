@@ -2,9 +2,10 @@
 
 As log parsers do, a tree of fixed depth sorts lines by their number of words
 and their leading words, where any word with a digit counts as a variable.
-Within a leaf, lines that agree in most of eight equal segments belong to one
-template, also by way of lines between them.  Of a template that enough documents share, only the first document
-keeps its lines.
+Within a leaf, a template fixes most of eight equal segments and leaves the
+others open.  A line belongs to the template that most lines share with it, so
+all lines of a template agree in the same segments.  Of a template that enough
+documents share, only the first document keeps its lines.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm.components import connected_components
+from quoteflow.llm.lookups import add_by_key
 from quoteflow.llm.words import running_total, split_words, text_slices
 from quoteflow.session import stage
 
@@ -37,8 +38,8 @@ SKETCH = [f"s{i}" for i in range(SEGMENTS // 2)]
 def parse_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Leaf of the tree, length and segment sketch for each line of at least ``min_words`` words.
 
-    ``documents`` has columns key and text; returns key, line (from 0), leaf,
-    whether the line is long, and the sketch, two segments to a column.
+    ``documents`` has columns key, id and text; returns key, id, line (from 0),
+    leaf, whether the line is long, and the sketch, two segments to a column.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
@@ -63,16 +64,16 @@ def parse_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             leaf = total[first + LEADING_WORDS] - total[first] + n.astype(np.uint64) * np.uint64(0x94D049BB133111EB)
             sketch = [(a << np.uint64(32) | b).view(np.int64) for a, b in zip(halves[::2], halves[1::2])]
             yield pa.RecordBatch.from_arrays(
-                [part["key"].take(pa.array(row[long])), pa.array(number[long], pa.int32()),
+                [*(part[c].take(pa.array(row[long])) for c in ("key", "id")), pa.array(number[long], pa.int32()),
                  pa.array(leaf.view(np.int64)), pa.array(n >= LONG_WORDS), *map(pa.array, sketch)],
-                ["key", "line", "leaf", "long", *SKETCH])
+                ["key", "id", "line", "leaf", "long", *SKETCH])
 
-    return documents.select("key", "text").mapInArrow(
-        run, "key long, line int, leaf long, long boolean, " + ", ".join(f"{s} long" for s in SKETCH))
+    return documents.select("key", "id", "text").mapInArrow(
+        run, "key long, id long, line int, leaf long, long boolean, " + ", ".join(f"{s} long" for s in SKETCH))
 
 
 def agreement_keys(leaf: np.ndarray, segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys that two lines share exactly if they belong together: a row for each line, and which of them count.
+    """Keys of the templates that each line fits, a row for each line, and which of them count.
 
     Each key leaves out two segments.  Short lines have empty segments; of the
     others, only as many may be left out as may differ.
@@ -86,40 +87,28 @@ def agreement_keys(leaf: np.ndarray, segments: np.ndarray) -> tuple[np.ndarray,
     return keys.view(np.int64), used[:, LEFT_OUT].sum(2) <= may_differ[:, None]
 
 
-def _joined(keys: np.ndarray, valid: np.ndarray) -> np.ndarray:
-    """First row that each row is joined with by shared keys."""
+def _most_shared(keys: np.ndarray, valid: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """Of each row's keys, the one that most lines have; ``lines`` counts those of each row."""
     row, key = np.nonzero(valid)[0], keys[valid]
-    order = np.argsort(key, kind="stable")
-    row, key = row[order], key[order]
-    same = key[1:] == key[:-1]
-    a, b = row[:-1][same], row[1:][same]
-    root = np.arange(len(keys))
-    while True:
-        low = root.copy()
-        np.minimum.at(low, root[a], root[b])
-        np.minimum.at(low, root[b], root[a])
-        while (low[low] != low).any():
-            low = low[low]
-        low = low[root]
-        if (low == root).all():
-            return root
-        root = low
+    at = np.unique(key, return_inverse=True)[1]
+    order = np.lexsort((key, np.bincount(at, lines[row])[at], row))
+    return key[order][np.r_[row[order][1:] != row[order][:-1], True]]
 
 
 def find_templates(lines: DataFrame) -> DataFrame:
     """Template of every different line whose template more than one document has.
 
     ``lines`` is what ``parse_lines`` returns.  Returns leaf, sketch and
-    template.  A leaf with very many different lines is taken in parts, so that
-    no task holds a whole leaf; templates of different parts that share a key
-    are then made one.
+    template.  A leaf with very many different lines is not held by a task: its
+    lines are counted by template in Spark, with the same result.
     """
-    different = lines.groupBy("leaf", *SKETCH).agg(F.min("key").alias("low"), F.max("key").alias("high"))
+    different = lines.groupBy("leaf", *SKETCH).agg(F.min("key").alias("low"), F.max("key").alias("high"),
+                                                   F.count("*").alias("lines"))
     names = ["leaf", *SKETCH]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        cut: list[int] = []
+        crowded: list[int] = []
         for batch in batches:
             held.append(batch)
             table = pa.Table.from_batches(held).combine_chunks()
@@ -127,45 +116,45 @@ def find_templates(lines: DataFrame) -> DataFrame:
             last = int(np.searchsorted(leaf, leaf[-1], "left"))
             if table.num_rows - last > CROWDED:
                 last = table.num_rows
-                cut = [*cut[-1:], int(leaf[-1])]
+                crowded = [*crowded[-1:], int(leaf[-1])]
             if last:
-                yield settle(table.slice(0, last), cut)
+                yield settle(table.slice(0, last), crowded)
             held = table.slice(last).to_batches()
         if held:
-            yield settle(pa.Table.from_batches(held), cut)
+            yield settle(pa.Table.from_batches(held), crowded)
 
-    def settle(table: pa.Table, cut: list[int]) -> pa.RecordBatch:
+    def settle(table: pa.Table, crowded: list[int]) -> pa.RecordBatch:
         columns = {c: table[c].to_numpy() for c in table.column_names}
-        leaf, low, high = columns["leaf"], columns["low"].copy(), columns["high"].copy()
         segments = np.stack([columns[s] for s in SKETCH], 1).view(np.uint32).astype(np.uint64)
-        in_parts = np.isin(leaf, cut)
-        same = leaf[1:] == leaf[:-1]
-        several = np.flatnonzero(np.r_[False, same] | np.r_[same, False] | in_parts)
-        keys, valid = agreement_keys(leaf[several], segments[several])
-        template = np.arange(len(leaf))
-        template[several] = several[_joined(keys, valid)]
-        np.minimum.at(low, template, columns["low"])
-        np.maximum.at(high, template, columns["high"])
-        told = (low < high)[template] | in_parts
-        ids = ((segments * FACTORS[::-1]).sum(1).view(np.int64) ^ leaf)[template]
-        shown = in_parts[several]
-        ends = np.zeros(len(leaf) + 1, np.int32)
+        open_ = np.isin(columns["leaf"], crowded)
+        same = columns["leaf"][1:] == columns["leaf"][:-1]
+        several = np.flatnonzero(np.r_[False, same] | np.r_[same, False] | open_)
+        keys, valid = agreement_keys(columns["leaf"][several], segments[several])
+        template = (segments * FACTORS[::-1]).sum(1).view(np.int64) ^ columns["leaf"]
+        if len(several):
+            template[several] = _most_shared(keys, valid, columns["lines"][several])
+        place = np.unique(template, return_inverse=True)[1]
+        low, high = columns["low"].copy(), columns["high"].copy()
+        np.minimum.at(low, place, columns["low"])
+        np.maximum.at(high, place, columns["high"])
+        told = (low < high)[place] | open_
+        shown = open_[several]
+        ends = np.zeros(len(template) + 1, np.int32)
         ends[several[shown] + 1] = valid[shown].sum(1)
-        shared = pa.ListArray.from_arrays(np.cumsum(ends, dtype=np.int32), pa.array(keys[shown][valid[shown]]))
+        fits = pa.ListArray.from_arrays(np.cumsum(ends, dtype=np.int32), pa.array(keys[shown][valid[shown]]))
         return pa.RecordBatch.from_arrays(
-            [pa.array(columns[c][told]) for c in names] + [pa.array(ids[told]), shared.filter(pa.array(told))],
-            [*names, "template", "keys"])
+            [pa.array(columns[c][told]) for c in [*names, "lines"]] + [pa.array(template[told]), fits.filter(pa.array(told))],
+            [*names, "lines", "template", "keys"])
 
     found = stage(different.repartition("leaf").sortWithinPartitions(*names).mapInArrow(
-        run, ", ".join(f"{c} long" for c in [*names, "template"]) + ", keys array<long>"))
-    across = stage(found.select("template", F.explode("keys").alias("shared")).groupBy("shared")
-                   .agg(F.collect_set("template").alias("all")).where(F.size("all") > 1)
-                   .select(F.explode("all").alias("a"), F.array_min("all").alias("b")).distinct())
-    found = found.drop("keys")
-    if across.isEmpty():
-        return found
-    return found.join(connected_components(across), F.col("template") == F.col("node"), "left").select(
-        *names, F.coalesce("component", "template").alias("template"))
+        run, ", ".join(f"{c} long" for c in [*names, "lines", "template"]) + ", keys array<long>"))
+    settled = found.where(F.size("keys") == 0).select(*names, "template")
+    fits = found.where(F.size("keys") > 0).select(*names, "lines", F.explode("keys").alias("template"))
+    if fits.isEmpty():
+        return settled
+    shared = stage(fits.groupBy("template").agg(F.sum("lines").alias("all")))
+    chosen = fits.join(shared, "template").groupBy(*names).agg(F.max_by("template", F.struct("all", "template")).alias("template"))
+    return settled.union(chosen)
 
 
 def drop_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS,
@@ -173,23 +162,23 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENT
     """Take lines out of all but the first of the documents that share their template.
 
     A template counts if at least ``min_documents`` documents have it, or two
-    where its lines are too long to agree by chance (``LONG_WORDS``); the first has the smallest doc_id (nulls first).  Lines of fewer than
-    ``min_words`` words stay.  Adds ``dropped_lines``, the numbers of the lines
-    taken out (from 0), null where there are none; null texts stay null.  Equal
-    rows count as one document, and every row is returned.
+    where its lines are too long to agree by chance (``LONG_WORDS``).  The first
+    document has the smallest doc_id (nulls first), and of equal ids the smallest
+    hash of its text.  Lines of fewer than ``min_words`` words stay.  Adds
+    ``dropped_lines``, the numbers of the lines taken out (from 0), null where
+    there are none; null texts stay null.  Equal rows count as one document, and
+    every row is returned.
     """
     text = F.col("text").cast("string")
     key = F.xxhash64("doc_id", text)
-    lines = stage(parse_lines(documents.select(key.alias("key"), text.alias("text")), min_words))
-    found = stage(lines.join(find_templates(lines), ["leaf", *SKETCH]).select("template", "key", "line", "long"))
+    place = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63))
+    lines = stage(parse_lines(documents.select(key.alias("key"), place.alias("id"), text.alias("text")), min_words))
+    found = stage(lines.join(find_templates(lines), ["leaf", *SKETCH]).select("template", "key", "id", "line", "long"))
     enough = F.when(F.col("long"), F.least(F.lit(2), F.lit(min_documents))).otherwise(min_documents)
-    shared = found.select("template", "long", "key").distinct().groupBy("template", "long").agg(
-        F.count("*").alias("n")).where(F.col("n") >= enough).select("template")
-    order = documents.select(key.alias("key"), F.col("doc_id").cast("long").alias("id")).distinct()
-    own = stage(found.join(shared, "template").join(order, "key"))
-    first = own.groupBy("template").agg(
-        F.min(F.coalesce("id", F.lit(-1 << 63))).alias("first"))
-    gone = own.join(first, "template").where(F.coalesce("id", F.lit(-1 << 63)) > F.col("first")).groupBy(
+    shared = (found.select("template", "long", "id", "key").distinct().groupBy("template", "long")
+              .agg(F.count("*").alias("n"), F.min(F.struct("id", "key")).alias("first"))
+              .where(F.col("n") >= enough).select("template", "first"))
+    gone = add_by_key(found, shared, "template").where(F.struct("id", "key") > F.col("first")).groupBy(
         F.col("key").alias("_key")).agg(F.array_sort(F.collect_set("line")).alias("dropped_lines"))
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("dropped_lines", i)), "\n")
     rows = documents.drop("dropped_lines").withColumn("_own", key)

@@ -227,6 +227,44 @@ def test_templates_do_not_depend_on_the_size_of_their_leaf(spark, monkeypatch):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_lines_alike_only_by_way_of_others_stay(spark):
+    ends = ["the beach", "the mall", "my mall", "my office", "see office"]
+    docs = spark.createDataFrame([(i, f"we went to {e}") for i, e in enumerate(ends)], "doc_id long, text string")
+    assert line_templates.drop_recurring_lines(docs).where("dropped_lines is not null").count() == 0
+
+
+def test_equal_and_null_ids_keep_one_copy(spark):
+    passage = " ".join(f"{a}{b}" for a in "abcdefg" for b in "stuvwxyz")
+    docs = spark.createDataFrame([(i, f"{passage}\n{own}") for i in (None, 4) for own in ("first", "second")],
+                                 "doc_id long, text string")
+    for part, kept in (("doc_id is null", 1), ("doc_id = 4", 1), ("true", 1)):
+        assert line_templates.drop_recurring_lines(docs.where(part)).where("dropped_lines is null").count() == kept
+
+
+def shares_template(a: list[str], b: list[str]) -> bool:
+    """Whether both lines fit one template, by plain comparison of segments."""
+    if len(a) != len(b) or a[:3] != b[:3]:
+        return False
+    cuts = [len(a) * k // 8 for k in range(9)]
+    parts = [(a[i:j], b[i:j]) for i, j in zip(cuts, cuts[1:]) if i < j]
+    return sum(x == y for x, y in parts) >= 0.75 * len(parts)
+
+
+def test_dropped_lines_resemble_a_line_that_stays(spark):
+    draw = np.random.default_rng(3)
+    words = ["".join(chr(97 + (i * k) % 26) for k in (1, 3, 7)) for i in range(6)]
+    texts = ["\n".join(" ".join(["we", "went", "to", *draw.choice(words, 7)]) for _ in range(4)) for _ in range(150)]
+    out = line_templates.drop_recurring_lines(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    lines = [(r.doc_id, i, line.split()) for r in out for i, line in enumerate(texts[r.doc_id].split("\n"))]
+    gone = {(r.doc_id, i) for r in out for i in r.dropped_lines or []}
+    stay = [(doc, line) for doc, i, line in lines if (doc, i) not in gone]
+    assert 0 < len(gone) < len(lines)
+    for doc, i, line in lines:
+        if (doc, i) in gone:
+            assert any(d < doc and shares_template(line, other) for d, other in stay)
+
+
 def test_long_passage_of_two_documents_stays_in_the_first(spark):
     passage = " ".join(f"{a}{b}" for a in "abcdefg" for b in "stuvwxyz")
     docs = spark.createDataFrame([(1, f"one text\n{passage}\nthank you for your time"),
