@@ -31,7 +31,7 @@ def add_partition_columns(df: DataFrame, ts_col: str = "last_refreshed") -> Data
 
 
 def to_lake_rows(ticks: DataFrame, periods: list[int] | None = None, exact_n: bool = False,
-                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS, running_sums: bool = False) -> DataFrame:
     """Lake rows from tick rows: typed time, moving averages, partition columns.
 
     The averages run over exactly the given rows, per ticker in time order
@@ -40,7 +40,7 @@ def to_lake_rows(ticks: DataFrame, periods: list[int] | None = None, exact_n: bo
     typed = with_quote_timestamp(ticks).where(F.col("last_refreshed").isNotNull())
     averaged = add_moving_averages(typed, "bid_price", lake_sma_periods(periods),
                                    ["ticker"], "last_refreshed", "seq", exact_n=exact_n,
-                                   bucket_seconds=bucket_seconds)
+                                   bucket_seconds=bucket_seconds, running_sums=running_sums)
     return add_partition_columns(averaged).select(*LAKE_COLUMNS)
 
 

@@ -84,13 +84,14 @@ def number_rows(df: DataFrame, order: list[str], position_col: str = "position")
 
 
 def rolling_over_series(df: DataFrame, keys: list[str], position_col: str, lookback: int,
-                        build: Callable[[WindowSpec], dict[str, Column]],
+                        build: Callable[[WindowSpec], dict[str, Column] | list[dict[str, Column]]],
                         block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Evaluate ``build(window)`` where every frame reaches <= ``lookback`` rows back.
 
     ``window`` is partitioned by the keys and a position block and ordered
     by ``position_col``; ``build`` returns new column expressions over it
-    (e.g. ``avg(x).over(w.rowsBetween(-10, 0))`` or ``lag(ts).over(w)``).
+    (e.g. ``avg(x).over(w.rowsBetween(-10, 0))`` or ``lag(ts).over(w)``), or
+    several such steps, each of which may use the columns of those before it.
     """
     size = max(int(block_rows), int(lookback), 1)
     pos0 = F.col(position_col) - 1
@@ -107,4 +108,7 @@ def rolling_over_series(df: DataFrame, keys: list[str], position_col: str, lookb
     # all keys into one task; each block is still one bounded window group.
     frame = frame.repartition(write_tasks(df.sparkSession), *keys, _T)
     window = Window.partitionBy(*keys, _T).orderBy(position_col)
-    return frame.withColumns(build(window)).where(F.col(_OWN)).drop(_T, _OWN)
+    steps = build(window)
+    for columns in [steps] if isinstance(steps, dict) else steps:
+        frame = frame.withColumns(columns)
+    return frame.where(F.col(_OWN)).drop(_T, _OWN)

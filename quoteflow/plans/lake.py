@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from quoteflow.functions.duckdb_sql import TICKS_CTE, exact_avg, quote_time
 from quoteflow.functions.timefmt import (PADDED_TIME_PATTERN, floor_hour, lookback_bounds, parse_quote_time,
                                          to_datetime, ts_literal)
-from quoteflow.operators.averages import add_moving_averages, lake_sma_periods, sma_expressions
+from quoteflow.operators.averages import (add_moving_averages, lake_sma_periods, running_sums_fit,
+                                          sma_expressions)
 from quoteflow.operators.lake import (add_partition_columns, latest_averages, partition_stats,
                                       read_lake, to_lake_rows, with_quote_timestamp, write_lake)
 from quoteflow.operators.ticks import TICK_TABLE_COLUMNS, build_tick_table, read_ticks, scan_tick_range
@@ -239,7 +240,8 @@ def lake_backfill(spark: SparkSession, tables_dir: str, lo=None, hi=None,
                 .where((F.col("_ts") >= ts_literal(lo_t)) & (F.col("_ts") < ts_literal(hi_t)))
                 .drop("_ts").select(*TICK_TABLE_COLUMNS))
     lake_path = lake_path or scratch_path(spark, "lake")
-    write_lake(to_lake_rows(in_range), lake_path)
+    fits = running_sums_fit(ticks, "bid_price", lake_sma_periods())
+    write_lake(to_lake_rows(in_range, running_sums=fits), lake_path)
     lake = read_lake(spark, lake_path)
     return lake.where((F.col("last_refreshed") >= ts_literal(lo_t)) & (F.col("last_refreshed") < ts_literal(hi_t)))
 
@@ -247,8 +249,9 @@ def lake_backfill(spark: SparkSession, tables_dir: str, lo=None, hi=None,
 def averaged_history(ticks: DataFrame) -> DataFrame:
     """All ticks with a readable time, ``last_refreshed`` parsed, and the lake's averages over the whole history."""
     timed = with_quote_timestamp(ticks).where(F.col("last_refreshed").isNotNull())
-    return add_moving_averages(timed, "bid_price", {f"sma_{p}": p for p in LAKE_SMA_PERIODS}, ["ticker"],
-                               "last_refreshed", "seq")
+    periods = lake_sma_periods()
+    return add_moving_averages(timed, "bid_price", periods, ["ticker"], "last_refreshed", "seq",
+                               running_sums=running_sums_fit(ticks, "bid_price", periods))
 
 
 def sma_full_history(spark: SparkSession, tables_dir: str, out_path: str | None = None,
@@ -333,7 +336,8 @@ def moving_average(spark: SparkSession, tables_dir: str, column: str = "bid_pric
     ensure_utc(spark)
     tick_path = _tick_table(spark, tables_dir, tick_path)
     ticks = readable_ticks(read_ticks(spark, tick_path))
-    averaged = add_moving_averages(ticks, column, {"sma": period}, ["ticker"], "ts", "seq")
+    averaged = add_moving_averages(ticks, column, {"sma": period}, ["ticker"], "ts", "seq",
+                                   running_sums=running_sums_fit(ticks, column, {"sma": period}))
     return averaged.select("ticker", "last_refreshed", "ts", F.col(column).alias("value"), "sma")
 
 

@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quoteflow.operators.averages import add_moving_averages
+from quoteflow.operators.averages import add_moving_averages, running_sums_fit
 from quoteflow.operators.lake import read_lake, to_lake_rows, write_lake
 from quoteflow.operators.series import number_series, rolling_over_series
 from quoteflow.operators.ticks import TICK_TABLE_COLUMNS, tick_text_range
@@ -113,3 +113,19 @@ def test_sma_plan_has_no_python(spark):
     out = add_moving_averages(df, "bid_price", {"sma_10": 10}, ["ticker"], "ts")
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_running_sums_give_the_same_averages(spark):
+    draw = random.Random(11)
+    rows = [("AB"[i % 7 == 0], dt.datetime(2024, 1, 1) + dt.timedelta(seconds=40 * i), i,
+             None if i % 11 == 0 or 300 < i < 420 else Decimal(draw.randrange(1, 10 ** 29)).scaleb(-18)) for i in range(900)]
+    ticks = spark.createDataFrame(rows, "ticker string, ts timestamp, seq long, bid_price decimal(38,18)")
+    periods = {"sma_1": 1, "sma_10": 10, "sma_100": 100}
+    assert running_sums_fit(ticks, "bid_price", periods)
+    for exact_n in (False, True):
+        both = [sorted(add_moving_averages(ticks, "bid_price", periods, ["ticker"], "ts", "seq", exact_n=exact_n,
+                                           block_rows=150, running_sums=fast).collect(), key=lambda r: r.seq)
+                for fast in (False, True)]
+        assert both[0] == both[1]
+    large = ticks.withColumn("bid_price", F.lit(Decimal(10) ** 12).cast("decimal(38,18)"))
+    assert not running_sums_fit(large, "bid_price", periods)
