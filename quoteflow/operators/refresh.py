@@ -76,7 +76,14 @@ def refresh_lake(spark: SparkSession, ticks: DataFrame, hours: DataFrame, lake_p
         _fingerprints(held.join(partitions, LAKE_PARTITIONS, "left_semi"), "old"), LAKE_PARTITIONS, "full")
     differing = stage(both.where(~F.col("new").eqNullSafe(F.col("old"))))
     write_lake(fresh.join(differing, LAKE_PARTITIONS, "left_semi"), lake_path, columns=HISTORY_COLUMNS)
-    none = spark.createDataFrame([], HISTORY_SCHEMA).drop(*LAKE_PARTITIONS)
+    empty_partitions(differing.where("new is null"), lake_path, HISTORY_SCHEMA, LAKE_PARTITIONS)
+
+
+def empty_partitions(lost: DataFrame, path: str, schema: T.StructType, partitions: list[str]) -> None:
+    """Leave the partitions listed in ``lost`` without rows; an ordinary overwrite only replaces those it has rows for."""
+    spark = lost.sparkSession
+    none = spark.createDataFrame([], schema).drop(*partitions)
     folder = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
-    for lost in differing.where("new is null").select(*LAKE_PARTITIONS).toLocalIterator():
-        none.write.mode("overwrite").parquet("/".join([lake_path, *(folder(c, str(lost[c])) for c in LAKE_PARTITIONS)]))
+    for row in lost.select(*partitions).distinct().toLocalIterator():
+        names = [folder(c, None if row[c] is None else str(row[c])) for c in partitions]
+        none.write.mode("overwrite").parquet("/".join([path, *names]))

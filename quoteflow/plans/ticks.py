@@ -21,7 +21,7 @@ from quoteflow.operators.ticks import (TICK_TABLE_COLUMNS, build_tick_table, rea
                                        with_tick_date, write_ticks)
 from quoteflow.session import ensure_utc, scratch_path, stage
 from quoteflow.sources.tables import read_table
-from quoteflow.sources.tick_store import dedupe_items, infer_records
+from quoteflow.sources.tick_store import dedupe_items, infer_records, inferred_schema
 
 
 def read_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,9 +129,13 @@ def tick_range_scan(spark: SparkSession, tables_dir: str, lo: str | None = None,
     return scan_tick_range(spark, table_path, lo, hi) if table_path else ticks_in_text_range(messages, lo, hi)
 
 
-def infer_tick_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The tick-store export typed with exact decimal prices, one row per export row."""
-    return infer_records(read_table(spark, tables_dir, "tick_items"))
+def infer_tick_items(spark: SparkSession, tables_dir: str, all_attributes: bool = False) -> DataFrame:
+    """The tick-store export typed with exact decimal prices, one row per export row.
+
+    ``all_attributes`` adds a column for every attribute found beyond the known ones.
+    """
+    items = read_table(spark, tables_dir, "tick_items")
+    return infer_records(items, inferred_schema(items)) if all_attributes else infer_records(items)
 
 
 def dedupe_tick_items(spark: SparkSession, tables_dir: str) -> DataFrame:

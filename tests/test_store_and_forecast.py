@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from quoteflow.plans import analytics, ticks
 from quoteflow.sources.tables import read_table
+from quoteflow.sources.tick_store import infer_records, inferred_schema
 
 import brute
 
@@ -22,6 +23,18 @@ def test_infer_records_matches_python(spark, small):
     assert got == sorted(want)
 
 
+def test_attributes_beyond_the_known_ones_are_inferred(spark, small):
+    items = read_table(spark, small, "tick_items").select("item")
+    new = ['{"ticker": "AB", "depth": 5, "halted": true, "note": "x"}', '{"depth": 2.5e-1, "note": {"a": 1}}']
+    both = items.union(spark.createDataFrame([(t,) for t in new], "item string"))
+    schema = inferred_schema(both)
+    assert schema.names[-4:] == ["depth", "halted", "note", "source"]
+    assert [f.dataType.simpleString() for f in schema][-4:] == ["decimal(38,18)", "boolean", "string", "string"]
+    rows = infer_records(both, schema).where("depth is not null").select("depth", "halted", "note").collect()
+    assert sorted(map(tuple, rows)) == [(Decimal("0.25"), None, '{"a":1}'), (Decimal(5), True, "x")]
+    assert ticks.infer_tick_items(spark, small, all_attributes=True).where("source is not null").count() > 0
+
+
 def test_forecast_reports_one_row_per_ticker_with_holdout(spark, small):
     out = analytics.bid_trend_forecast(spark, small).collect()
     tickers = {r.ticker for r in ticks.tick_rows(spark, small).select("ticker").distinct().collect()}
