@@ -29,7 +29,7 @@ def quote_time(col: str) -> str:
             f"THEN try(make_timestamp({y}, {mo}, {d}, {h}, {mi}, CAST({s} AS DOUBLE))) END)")
 
 
-def _price_ok(js: str, name: str) -> str:
+def price_ok(js: str, name: str) -> str:
     t, v = f"json_type({js}, '$.{name}')", f"json_extract_string({js}, '$.{name}')"
     return (f"({t} IS NULL OR {t} = 'NULL' OR ({t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
             f"AND isfinite(TRY_CAST({v} AS DOUBLE)) AND abs(TRY_CAST({v} AS DOUBLE)) < 1e20))")
@@ -58,7 +58,7 @@ log_reason AS (SELECT *, CASE
         WHEN js IS NULL THEN 'not_json'
         WHEN json_type(js, '$.from_currency_code') IS DISTINCT FROM 'VARCHAR'
           OR json_type(js, '$.to_currency_code') IS DISTINCT FROM 'VARCHAR' THEN 'missing_code'
-        WHEN NOT ({' AND '.join(_price_ok('js', p) for p in _PRICES)}) THEN 'bad_price'
+        WHEN NOT ({' AND '.join(price_ok('js', p) for p in _PRICES)}) THEN 'bad_price'
       END AS reason FROM log_json),
 decoded AS (SELECT seq, key, arrival_ts, value, reason,
     {', '.join(f"CASE WHEN reason IS NULL THEN json_extract_string(js, '$.{f}') END AS {f}" for f in _STRINGS)},

@@ -67,7 +67,7 @@ def running_sums_fit(df: DataFrame, value_col: str, periods: dict[str, int]) ->
 
 
 def add_moving_averages(df: DataFrame, value_col: str, periods: dict[str, int],
-                        keys: list[str], time_col: str, tiebreak: str | None = "seq",
+                        keys: list[str], time_col: str, tiebreak: str | list[str] | None = "seq",
                         exact_n: bool = False,
                         bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
                         block_rows: int = DEFAULT_BLOCK_ROWS, running_sums: bool = False) -> DataFrame:
@@ -79,7 +79,8 @@ def add_moving_averages(df: DataFrame, value_col: str, periods: dict[str, int],
     same shuffles as adding one.  ``running_sums`` may be set where
     ``running_sums_fit``; the averages are the same.
     """
-    order = [F.col(time_col)] + ([F.col(tiebreak)] if tiebreak else [])
+    ties = [tiebreak] if isinstance(tiebreak, str) else tiebreak or []
+    order = [F.col(c) for c in (time_col, *ties)]
     numbered = number_series(df, keys, order, time_col, POSITION, bucket_seconds)
     lookback = max(frame_rows(p, exact_n) for p in periods.values())
     out = rolling_over_series(

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.functions.codec import is_one_object, utf8_text
+from quoteflow.functions.codec import field_types, utf8_text
 from quoteflow.functions.duckdb_sql import DECODED_LOG_CTE, utc
 from quoteflow.plans.ticks import read_log
 from quoteflow.session import ensure_utc
@@ -37,25 +37,6 @@ def delivery_reconciliation(spark: SparkSession, tables_dir: str,
         "replay_until", F.col("arrival_ts") + F.make_dt_interval(hours=F.lit(retention_hours)))
 
 
-def field_types(text: Column) -> Column:
-    """Array of (field, type) of a text's top-level JSON object, null if it is not one object.
-
-    Of a name that stands twice, the last value counts.  Objects inside it may
-    repeat names only if ``spark.sql.variant.allowDuplicateKeys`` is set.
-    """
-    fields = F.from_json(text, "map<string, variant>")
-    names = F.map_keys(fields)
-    kind = F.transform(F.map_values(fields), lambda v: F.schema_of_variant(v))
-    pairs = F.arrays_zip(names.alias("field"), kind.alias("kind"))
-    last = F.filter(pairs, lambda p, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), p["field"]))
-    named = F.transform(last, lambda p: F.struct(
-        p["field"].alias("field"),
-        F.when(p["kind"].isNull() | (p["kind"] == "VOID"), "null").when(p["kind"] == "STRING", "string")
-        .when(p["kind"] == "BOOLEAN", "boolean").when(p["kind"].startswith("OBJECT"), "object")
-        .when(p["kind"].startswith("ARRAY"), "array").otherwise("number").alias("type")))
-    return F.when(is_one_object(text), named)
-
-
 def message_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per arrival day, the fields that messages carry, their JSON types and how many messages have them."""
     ensure_utc(spark)

@@ -264,12 +264,15 @@ def sma_full_history(spark: SparkSession, tables_dir: str, out_path: str | None
     ensure_utc(spark)
     tick_path = _tick_table(spark, tables_dir, tick_path)
     rows = add_partition_columns(averaged_history(read_ticks(spark, tick_path)))
-    out_path = out_path or scratch_path(spark, "sma-history")
-    columns = LAKE_COLUMNS + ["seq"]
-    staged = stage(rows.select(*columns))
-    (staged.repartitionByRange(write_tasks(spark), "ticker", "date", "hour", "last_refreshed")
-     .sortWithinPartitions("ticker", "date", "hour", "last_refreshed")
-     .write.mode("overwrite").partitionBy("ticker", "date", "hour").parquet(out_path))
+    return write_history(rows.select(*LAKE_COLUMNS, "seq"), out_path or scratch_path(spark, "sma-history"))
+
+
+def write_history(rows: DataFrame, path: str) -> DataFrame:
+    """Write lake rows of a whole history by ticker, date and hour, and return them."""
+    staged = stage(rows)
+    (staged.repartitionByRange(write_tasks(rows.sparkSession), *LAKE_PARTITIONS, "last_refreshed")
+     .sortWithinPartitions(*LAKE_PARTITIONS, "last_refreshed")
+     .write.mode("overwrite").partitionBy(*LAKE_PARTITIONS).parquet(path))
     # The staged rows are exactly what was written; reading them back
     # avoids listing and opening every partition file again.
     return staged
@@ -342,15 +345,15 @@ def moving_average(spark: SparkSession, tables_dir: str, column: str = "bid_pric
 
 
 # DuckDB SQL stating what the jobs return, over views named after the landed tables (tests only).
-_LAKE_SELECT = """from_currency_code, from_currency_name, to_currency_code, to_currency_name, time_zone,
+LAKE_SELECT = """from_currency_code, from_currency_name, to_currency_code, to_currency_name, time_zone,
        ts AS last_refreshed, exchange_rate, bid_price, ask_price, sma_10, sma_30, sma_60, sma_100,
        ticker, CAST(ts AS DATE) AS date, strftime(ts, '%H') AS hour"""
 
 _NEWEST_HOUR = f"bounds AS (SELECT date_trunc('hour', max({quote_time('last_refreshed')})) AS hi FROM ticks)"
 
 
-def _sma_columns(rows_back) -> str:
-    frame = "PARTITION BY ticker ORDER BY ts, seq ROWS BETWEEN {} PRECEDING AND CURRENT ROW".format
+def sma_columns_sql(rows_back, order: str = "ts, seq") -> str:
+    frame = (f"PARTITION BY ticker ORDER BY {order} " + "ROWS BETWEEN {} PRECEDING AND CURRENT ROW").format
     return ", ".join(f"{exact_avg('bid_price', frame(rows_back(p)))} AS sma_{p}" for p in LAKE_SMA_PERIODS)
 
 
@@ -361,8 +364,8 @@ def _text_window(hours_back: int, hours_to: int) -> str:
 
 def _hourly_run_sql(rows_back, hours_back: int = 2, hours_to: int = 0) -> str:
     return f"""
-SELECT {_LAKE_SELECT} FROM (
-  SELECT *, {_sma_columns(rows_back)} FROM (
+SELECT {LAKE_SELECT} FROM (
+  SELECT *, {sma_columns_sql(rows_back)} FROM (
     SELECT t.*, {quote_time('t.last_refreshed')} AS ts FROM ticks t, bounds
     WHERE {_text_window(hours_back, hours_to)})
   WHERE ts BETWEEN (SELECT hi FROM bounds) - INTERVAL {hours_back} HOUR AND (SELECT hi FROM bounds) - INTERVAL {hours_to} HOUR)"""
@@ -382,22 +385,22 @@ SELECT * FROM run_a a WHERE NOT EXISTS (
   SELECT 1 FROM run_b b WHERE b.ticker = a.ticker AND b.date = a.date AND b.hour = a.hour)"""
 
 HISTORY_CTE = f"""history AS (
-  SELECT *, {_sma_columns(lambda p: p)} FROM (
+  SELECT *, {sma_columns_sql(lambda p: p)} FROM (
     SELECT t.*, {quote_time('t.last_refreshed')} AS ts FROM ticks t) WHERE ts IS NOT NULL)"""
 
 SMA_FULL_HISTORY_SQL = TICKS_CTE + f""",
 {HISTORY_CTE}
-SELECT {_LAKE_SELECT}, seq FROM history"""
+SELECT {LAKE_SELECT}, seq FROM history"""
 
 SMA_WITH_WARMUP_SQL = TICKS_CTE + f""",
 {_NEWEST_HOUR},
 {HISTORY_CTE}
-SELECT {_LAKE_SELECT} FROM history t, bounds
+SELECT {LAKE_SELECT} FROM history t, bounds
 WHERE {_text_window(2, 0)} AND ts BETWEEN hi - INTERVAL 2 HOUR AND hi"""
 
 LAKE_BACKFILL_SQL = TICKS_CTE + f""",
 {HISTORY_CTE}
-SELECT {_LAKE_SELECT} FROM history"""
+SELECT {LAKE_SELECT} FROM history"""
 
 MOVING_AVERAGE_SQL = TICKS_CTE + f"""
 SELECT ticker, last_refreshed, ts, bid_price AS value,

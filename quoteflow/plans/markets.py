@@ -132,6 +132,54 @@ def sma_crossover_backtest(spark: SparkSession, tables_dir: str, tick_path: str
     return crossover_trades(averaged_history(read_ticks(spark, tick_path)))
 
 
+def hourly_conversions(ticks: DataFrame) -> DataFrame:
+    """Per hour and direction between two quoted currencies, the best rate: hour_start, a, b, rate.
+
+    Of each pair the latest tick of the hour counts.  It converts at its bid,
+    and back at 1 divided by its ask.
+    """
+    fit = ticks.where("bid_price > 0 and ask_price > 0 and from_currency_code <> to_currency_code")
+    latest = fit.groupBy(F.date_trunc("hour", "ts").alias("hour_start"), "from_currency_code", "to_currency_code").agg(
+        F.max_by(F.struct("bid_price", "ask_price"), F.struct("ts", "seq")).alias("t"))
+    there = latest.select("hour_start", F.col("from_currency_code").alias("a"), F.col("to_currency_code").alias("b"),
+                          F.col("t.bid_price").cast("double").alias("rate"))
+    back = latest.select("hour_start", F.col("to_currency_code").alias("a"), F.col("from_currency_code").alias("b"),
+                         (1 / F.col("t.ask_price").cast("double")).alias("rate"))
+    return there.union(back).groupBy("hour_start", "a", "b").agg(F.max("rate").alias("rate"))
+
+
+def chain_conversions(direct: DataFrame) -> DataFrame:
+    """Best rate over the shortest chains between any two currencies of an hour, of whatever length.
+
+    With all chains of up to n conversions known, those of up to 2n are made of
+    one of exactly n and a known one, so few passes reach even long chains.
+    """
+    key = ["hour_start", "a", "b"]
+    found = stage(direct.withColumn("conversions", F.lit(1)))
+    length = 1
+    while True:
+        first = found.where(F.col("conversions") == length).select(
+            "hour_start", "a", F.col("b").alias("middle"), F.col("rate").alias("first_rate"))
+        rest = found.withColumnRenamed("a", "middle")
+        longer = stage(
+            first.join(rest, ["hour_start", "middle"]).where("a <> b").groupBy(*key).agg(
+                F.max(F.struct((-F.col("conversions")).alias("less"), (F.col("first_rate") * F.col("rate")).alias("rate")))
+                .alias("best"))
+            .join(found, key, "left_anti")
+            .select(*key, "best.rate", (length - F.col("best.less")).cast("int").alias("conversions")))
+        if longer.isEmpty():
+            return found
+        found = found.unionByName(longer)
+        length *= 2
+
+
+def conversion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly rates between any two currencies that a chain of quotes connects."""
+    ensure_utc(spark)
+    found = chain_conversions(hourly_conversions(readable_ticks(tick_rows(spark, tables_dir))))
+    return found.select("hour_start", F.col("a").alias("from_currency"), F.col("b").alias("to_currency"), "conversions", "rate")
+
+
 # DuckDB SQL stating what the jobs return, over views named after the landed tables (tests only).
 CROSS_RATE_CHECK_SQL = TICKS_CTE + f""",
 t AS (SELECT seq, from_currency_code AS a, to_currency_code AS b, bid_price AS bid,
@@ -165,3 +213,18 @@ c AS (SELECT *, lead(ts) OVER w AS exit_ts, lead(bid_price) OVER w AS exit_bid F
       WINDOW w AS (PARTITION BY ticker ORDER BY ts, seq))
 SELECT ticker, seq AS entry_seq, ts AS entry_ts, ask_price AS entry_ask, exit_ts, exit_bid,
        exit_bid::DOUBLE / ask_price::DOUBLE AS growth FROM c WHERE up"""
+
+CONVERSION_RATES_SQL = TICKS_CTE.replace("WITH ", "WITH RECURSIVE ", 1) + f""",
+latest AS (SELECT date_trunc('hour', ts) AS h, a, b, arg_max(bid, (ts, seq)) AS bid, arg_max(ask, (ts, seq)) AS ask
+  FROM (SELECT {quote_time('last_refreshed')} AS ts, seq, from_currency_code AS a, to_currency_code AS b,
+               bid_price::DOUBLE AS bid, ask_price::DOUBLE AS ask FROM ticks WHERE bid_price > 0 AND ask_price > 0)
+  WHERE ts IS NOT NULL AND a <> b GROUP BY ALL),
+direct AS (SELECT h, a, b, max(rate) AS rate FROM (
+  SELECT h, a, b, bid AS rate FROM latest UNION ALL SELECT h, b, a, 1 / ask FROM latest) GROUP BY ALL),
+chains AS (
+  SELECT h, a, b, rate, 1 AS n, [a, b] AS seen FROM direct
+  UNION ALL
+  SELECT c.h, c.a, d.b, c.rate * d.rate, n + 1, list_append(seen, d.b)
+  FROM chains c JOIN direct d ON d.h = c.h AND d.a = c.b WHERE NOT list_contains(seen, d.b))
+SELECT h AS hour_start, a AS from_currency, b AS to_currency, n AS conversions, max(rate) AS rate
+FROM (SELECT *, min(n) OVER (PARTITION BY h, a, b) AS least FROM chains) WHERE n = least GROUP BY ALL"""

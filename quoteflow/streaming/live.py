@@ -13,6 +13,8 @@ default), readable while the query runs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -75,9 +77,8 @@ def distinct_bids_watermarked(spark: SparkSession, view: str = STREAM_VIEW,
             .select("last_refreshed", "bid_price"))
 
 
-def start_live_table(result: DataFrame, table_path: str, checkpoint: str,
-                     trigger: dict | None = None) -> StreamingQuery:
-    """Append a continuous result to a table, refreshed each trigger; see ``read_live_table``.
+def live_table_writer(table_path: str) -> Callable[[DataFrame, int], None]:
+    """Adds the rows of one trigger to a live table; see ``read_live_table``.
 
     Every trigger writes one part, and a part takes in the parts before it that
     hold as many triggers as itself, as carries do in binary counting.  After n
@@ -85,7 +86,6 @@ def start_live_table(result: DataFrame, table_path: str, checkpoint: str,
     copied as often at most, and a part never changes once it is written.
     Parts that were taken in are removed some triggers later, if this run wrote them.
     """
-    keep_state_on_disk(result.sparkSession)
     written: list[int] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -99,7 +99,14 @@ def start_live_table(result: DataFrame, table_path: str, checkpoint: str,
             written.remove(part)
             delete_paths(batch.sparkSession, [_part(table_path, part)])
 
-    return (result.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
+    return publish
+
+
+def start_live_table(result: DataFrame, table_path: str, checkpoint: str,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Append a continuous result to a table, refreshed each trigger; see ``live_table_writer``."""
+    keep_state_on_disk(result.sparkSession)
+    return (result.writeStream.foreachBatch(live_table_writer(table_path)).option("checkpointLocation", checkpoint)
             .outputMode("append").trigger(**(trigger or LIVE_REFRESH)).start())
 
 
