@@ -26,8 +26,9 @@ def deepest_falls(ticks: DataFrame) -> DataFrame:
     """
     rows = stage(ticks.select("ticker", F.date_trunc("hour", "ts").alias("hour"), F.struct("ts", "seq").alias("at"), "bid_price"))
     earlier = Window.partitionBy("ticker").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried = rows.groupBy("ticker", "hour").agg(F.max("bid_price").alias("top")).select(
-        "ticker", "hour", F.max("top").over(earlier).alias("before"))
+    # Staged, as the join would otherwise deal all ticks by ticker alone, as this window does.
+    carried = stage(rows.groupBy("ticker", "hour").agg(F.max("bid_price").alias("top")).select(
+        "ticker", "hour", F.max("top").over(earlier).alias("before")))
     so_far = Window.partitionBy("ticker", "hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     peak = F.greatest("before", F.max("bid_price").over(so_far))
     seen = stage(rows.join(carried, ["ticker", "hour"]).withColumn("peak", peak).select(
