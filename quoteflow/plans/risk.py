@@ -21,25 +21,30 @@ def deepest_falls(ticks: DataFrame) -> DataFrame:
     """Per ticker, the deepest fall from a peak: max_drawdown, peak_ts, trough_ts, recovered_ts.
 
     ``ticks`` has ticker, ts, seq and a positive bid_price.  The highest bid so
-    far is carried from hour to hour in one row per hour, so no task holds a
-    ticker's whole history.  Times are null where the bid never fell.
+    far is carried from hour to hour in one row per hour, and single ticks are
+    looked at only in the hours that hold the trough or reach the peak, so no
+    task holds a ticker's whole history.  Times are null where the bid never fell.
     """
     rows = stage(ticks.select("ticker", F.date_trunc("hour", "ts").alias("hour"), F.struct("ts", "seq").alias("at"), "bid_price"))
     earlier = Window.partitionBy("ticker").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    # Staged, as the join would otherwise deal all ticks by ticker alone, as this window does.
+    # Tables of hours are staged, as joins would otherwise deal all ticks by ticker alone, as windows over hours do.
     carried = stage(rows.groupBy("ticker", "hour").agg(F.max("bid_price").alias("top")).select(
         "ticker", "hour", F.max("top").over(earlier).alias("before")))
     so_far = Window.partitionBy("ticker", "hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     peak = F.greatest("before", F.max("bid_price").over(so_far))
-    seen = stage(rows.join(carried, ["ticker", "hour"]).withColumn("peak", peak).select(
-        "ticker", "at", "bid_price", "peak", (F.col("bid_price").cast("double") / F.col("peak").cast("double")).alias("left")))
-    lowest = seen.groupBy("ticker").agg(F.min("left").alias("low"))
+    left = F.col("bid_price").cast("double") / F.col("peak").cast("double")
+    seen = stage(rows.join(carried, ["ticker", "hour"]).withColumn("peak", peak).drop("before").withColumn("left", left))
+    hours = stage(seen.groupBy("ticker", "hour").agg(F.min("left").alias("least"), F.max("bid_price").alias("top")))
     # Equal falls from different peaks may differ by rounding; the first one counts.
-    trough = stage(seen.join(lowest, "ticker").where(F.col("left") <= F.col("low") * (1 + ROUNDING)).groupBy("ticker").agg(
+    almost = F.col("low") * (1 + ROUNDING)
+    deep = stage(hours.withColumn("low", F.min("least").over(Window.partitionBy("ticker"))).where(F.col("least") <= almost)
+                 .select("ticker", "hour", "low"))
+    trough = stage(seen.join(deep, ["ticker", "hour"]).where(F.col("left") <= almost).groupBy("ticker").agg(
         F.min("low").alias("low"), F.min(F.struct("at", "peak")).alias("trough")))
+    high = stage(hours.join(trough, "ticker").where(F.col("top") >= F.col("trough.peak")).select("ticker", "hour", "low", "trough"))
     top = F.col("bid_price") >= F.col("trough.peak")
     fell = F.col("low") < 1
-    return (seen.drop("peak").join(trough, "ticker").groupBy("ticker", "low", "trough")
+    return (seen.drop("peak").join(high, ["ticker", "hour"]).groupBy("ticker", "low", "trough")
             .agg(F.min(F.when(top, F.col("at.ts"))).alias("peak_ts"),
                  F.min(F.when(top & (F.col("at") > F.col("trough.at")), F.col("at.ts"))).alias("recovered_ts"))
             .select("ticker", (1 - F.col("low")).alias("max_drawdown"), F.when(fell, F.col("peak_ts")).alias("peak_ts"),
