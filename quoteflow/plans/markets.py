@@ -91,7 +91,9 @@ def return_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     def varies(c: str):
         return F.max(c) - F.min(c) > ROUNDING * F.greatest(F.lit(1.0), F.max(c) + 1)
 
-    found = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("x", "y")))
+    # F.corr divides by zero, and so ends the job, where one of the two always changed exactly alike.
+    ratio = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    found = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))
     return (a.join(b, "hour_start").where("ticker_a < ticker_b").groupBy("ticker_a", "ticker_b")
             .agg(F.count("*").alias("hours"), F.when(varies("x") & varies("y"), found).alias("correlation"))
             .where("hours >= 2"))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import numpy as np
 import pytest
 
 from quoteflow.plans import risk
-from quoteflow.plans.markets import chain_conversions
+from quoteflow.plans.markets import chain_conversions, return_correlation
 
 AT = dt.datetime(2024, 1, 1, 10)
 
@@ -67,3 +68,15 @@ def test_mix_of_the_watched_coins(spark, small):
     rows = risk.minimum_risk_mix(spark, small).collect()
     assert len({r.from_currency for r in rows}) == len(rows) > 1
     assert sum(r.weight for r in rows) == pytest.approx(1) and len({r.total_volatility for r in rows}) == 1
+
+
+def test_ticker_that_never_moves_has_no_correlation(spark, workdir):
+    # Made-up quotes, one an hour: A and B move together, C stays where it is.
+    bids = {"A": [1, 2, 3, 3], "B": [2, 4, 6, 6], "C": [5, 5, 5, 5]}
+    quotes = [(f"{AT + dt.timedelta(hours=i)}", coin, bid) for coin, all_ in bids.items() for i, bid in enumerate(all_)]
+    log = [(seq, "", json.dumps({"from_currency_code": coin, "to_currency_code": "USD", "last_refreshed": time,
+                                 "bid_price": bid}).encode(), AT) for seq, (time, coin, bid) in enumerate(quotes)]
+    spark.createDataFrame(log, "seq long, key string, value binary, arrival_ts timestamp").write.parquet(
+        f"{workdir}/quote_log.parquet")
+    found = {(r.ticker_a, r.ticker_b): (r.hours, r.correlation) for r in return_correlation(spark, workdir).collect()}
+    assert found == {("AUSD", "BUSD"): (3, pytest.approx(1)), ("AUSD", "CUSD"): (3, None), ("BUSD", "CUSD"): (3, None)}
