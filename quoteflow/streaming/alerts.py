@@ -99,7 +99,7 @@ def start_price_alerts(spark: SparkSession, archive_path: str | None, alerts_pat
                  else session.createDataFrame([], BASE_SCHEMA))
         found = stage(follow_prices(priced_messages(batch), bases, threshold))
         (found.where("seq is null").select("ticker", "ts", "base_seq", "base_price")
-         .coalesce(1).write.mode("overwrite").parquet(bases_after(batch_id)))
+         .repartition(1).write.mode("overwrite").parquet(bases_after(batch_id)))
         change = F.col("bid_price").cast("double") / F.col("base_price").cast("double") - 1
         publish(found.where("seq is not null").withColumn("change", change).select(*ALERT_COLUMNS), batch_id)
         written.append(bases_after(batch_id))

@@ -62,7 +62,7 @@ def apply_batch(spark: SparkSession, messages: DataFrame, batch_id: int, tick_pa
             before = hour_counts(spark, counts_path, batch_id - 1)
             found = found.unionByName(before.select("ticker", "hour_start", F.col("n").alias("added"),
                                                     F.lit(False).alias("changed")))
-        found.coalesce(1).write.mode("overwrite").parquet(counts)
+        found.repartition(1).write.mode("overwrite").parquet(counts)
     upsert_ticks(spark, ticks, tick_path)
     hours = hour_counts(spark, counts_path, batch_id)
     own = stage(hours.where("changed").select("ticker").distinct())

@@ -157,6 +157,15 @@ def read_board(spark: SparkSession, board_path: str) -> DataFrame:
     return versions.where(F.col("version") == F.lit(newest)).drop("version")
 
 
+def write_board_version(batch: DataFrame, path: str) -> None:
+    """Write a version of the board as one file; it has one row per ticker.
+
+    A shuffle parts this from the aggregation.  Merging the partitions of the
+    aggregation instead would run them all in one task, with the memory of each.
+    """
+    batch.repartition(1).write.mode("overwrite").parquet(path)
+
+
 def start_latest_board(spark: SparkSession, archive_path: str | None, board_path: str, checkpoint: str,
                        trigger: dict | None = None, max_files_per_trigger: int | None = None,
                        source: dict | None = None) -> StreamingQuery:
@@ -174,7 +183,7 @@ def start_latest_board(spark: SparkSession, archive_path: str | None, board_path
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         version = f"{board_path}/version={batch_id}"
-        batch.coalesce(1).write.mode("overwrite").parquet(version)
+        write_board_version(batch, version)
         written.append(version)
         if len(written) > BOARD_VERSIONS:
             delete_paths(spark, [written.pop(0)])
