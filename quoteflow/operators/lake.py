@@ -49,20 +49,28 @@ def write_lake(rows: DataFrame, path: str, partition_overwrite: str = "dynamic",
     """Write lake rows as Parquet partitioned by ticker, date and hour.
 
     ``partition_overwrite="dynamic"`` replaces only the partitions present
-    in ``rows``; ``"static"`` replaces the whole lake.  Range partitioning
-    on the partition columns and time spreads a hot ticker over tasks
-    while keeping each task's files few and sorted.
+    in ``rows``; ``"static"`` replaces the whole lake.  The rows are staged,
+    as they may come from the partitions that they replace.
     """
-    order = [*LAKE_PARTITIONS, "last_refreshed"]
-    (stage(rows.select(*columns))
-     .repartitionByRange(write_tasks(rows.sparkSession), *order)
-     .sortWithinPartitions(*order)
+    (by_lake_partition(stage(rows.select(*columns)))
      .write.mode("overwrite")
      .option("partitionOverwriteMode", partition_overwrite)
      .partitionBy(*LAKE_PARTITIONS)
      .parquet(path))
 
 
+def by_lake_partition(rows: DataFrame) -> DataFrame:
+    """Rows as they are written to the lake: each partition whole in one task, in time order.
+
+    A partition costs a folder and a file, which takes longer than its rows.
+    Hashing deals the partitions evenly to all tasks; ranges of equal row counts
+    would leave thousands of partitions of rare tickers to one task.  A hot ticker
+    is spread as well, hour by hour.
+    """
+    return (rows.repartition(write_tasks(rows.sparkSession), *LAKE_PARTITIONS)
+            .sortWithinPartitions(*LAKE_PARTITIONS, "last_refreshed"))
+
+
 def read_lake(spark: SparkSession, path: str, missing_ok: bool = False,
               schema: T.StructType = LAKE_SCHEMA) -> DataFrame:
     """Read the lake with its declared schema, columns in lake order."""

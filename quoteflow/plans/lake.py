@@ -23,12 +23,12 @@ from quoteflow.functions.timefmt import (PADDED_TIME_PATTERN, floor_hour, lookba
                                          to_datetime, ts_literal)
 from quoteflow.operators.averages import (add_moving_averages, lake_sma_periods, running_sums_fit,
                                           sma_expressions)
-from quoteflow.operators.lake import (add_partition_columns, latest_averages, partition_stats,
+from quoteflow.operators.lake import (add_partition_columns, by_lake_partition, latest_averages, partition_stats,
                                       read_lake, to_lake_rows, with_quote_timestamp, write_lake)
 from quoteflow.operators.ticks import TICK_TABLE_COLUMNS, build_tick_table, read_ticks, scan_tick_range
 from quoteflow.plans.ticks import log_messages, newest_tick_time, store_tick_table
 from quoteflow.schemas import LAKE_COLUMNS, LAKE_PARTITIONS, LAKE_SCHEMA, LAKE_SMA_PERIODS
-from quoteflow.session import ensure_utc, scratch_path, stage, write_tasks
+from quoteflow.session import ensure_utc, scratch_path, stage
 
 RUN_MINUTE = 17  # hourly runs fire at 17 minutes past the hour
 LOOKBACK_HOURS = 2
@@ -270,9 +270,7 @@ def sma_full_history(spark: SparkSession, tables_dir: str, out_path: str | None
 def write_history(rows: DataFrame, path: str) -> DataFrame:
     """Write lake rows of a whole history by ticker, date and hour, and return them."""
     staged = stage(rows)
-    (staged.repartitionByRange(write_tasks(rows.sparkSession), *LAKE_PARTITIONS, "last_refreshed")
-     .sortWithinPartitions(*LAKE_PARTITIONS, "last_refreshed")
-     .write.mode("overwrite").partitionBy(*LAKE_PARTITIONS).parquet(path))
+    by_lake_partition(staged).write.mode("overwrite").partitionBy(*LAKE_PARTITIONS).parquet(path)
     # The staged rows are exactly what was written; reading them back
     # avoids listing and opening every partition file again.
     return staged

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+from pathlib import Path
 
 from quoteflow.functions.timefmt import lookback_bounds
 from quoteflow.operators.ticks import read_ticks
@@ -122,3 +124,14 @@ def test_full_history_matches_python(spark, tiny, workdir):
     rows = [dict(t, ts=brute.quote_time(t["last_refreshed"])) for t in _python_ticks(spark, tick_path)]
     want = {(r["ticker"], r["seq"]): r["sma_100"] for r in brute.sma_rows([r for r in rows if r["ts"]])}
     assert got == want
+
+
+def test_partitions_of_rare_tickers_are_dealt_to_all_write_tasks(spark, workdir):
+    hot = [("M", f"{hour:02}", second) for hour in range(20) for second in range(200)]
+    rare = [(f"rare{i}", "07", 0) for i in range(100)]
+    rows = spark.createDataFrame(hot + rare, "ticker string, hour string, second int").selectExpr(
+        "ticker", "date'2024-01-01' AS date", "hour", "timestamp_seconds(second) AS last_refreshed")
+    jobs.write_history(rows, f"{workdir}/lake")
+    files = [f.name for f in Path(workdir).glob("lake/**/*.parquet")]
+    by_task = Counter(name.split("-")[1] for name in files)
+    assert len(files) == 120 and max(by_task.values()) <= 60
