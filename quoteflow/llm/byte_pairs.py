@@ -134,7 +134,7 @@ class BytePairs:
         used = np.flatnonzero(np.bincount(keys, minlength=2 * len(encoded.dictionary)))
         words = encoded.dictionary.to_pylist()
         where = np.zeros(2 * len(words), np.int64)
-        where[used] = self.words.rows([" " * (k & 1) + words[k >> 1] for k in used.tolist()])
+        where[used] = self.words.rows(pa.array([" " * (k & 1) + words[k >> 1] for k in used.tolist()], pa.string()))
         ids, ends = self.words.spread(where[keys], offsets)
         if not uneven:
             return ids, ends

@@ -67,7 +67,7 @@ class Views:
     def text_view(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Documents and slots of the word features present, and two shares for each document."""
         codes, offsets, words = split_words(texts)
-        slots, ends = self.slots.spread(self.slots.rows(words.to_pylist())[codes], offsets)
+        slots, ends = self.slots.spread(self.slots.rows(words)[codes], offsets)
         docs, slots = _present(np.repeat(np.arange(len(texts)), np.diff(ends)), slots)
         return docs, slots, shares(codes, offsets)
 
@@ -134,7 +134,7 @@ def choose_features(rows: DataFrame, count: int = WORD_FEATURES) -> np.ndarray:
         words = WordIds(lambda new: [word_features(w) for w in new])
         for part in text_slices(batches):
             codes, offsets, distinct = split_words(part["text"])
-            ids, ends = words.spread(words.rows(distinct.to_pylist())[codes], offsets)
+            ids, ends = words.spread(words.rows(distinct)[codes], offsets)
             docs, ids = _present(np.repeat(np.arange(len(part)), np.diff(ends)), ids)
             good = part["_good"].to_numpy()[docs]
             found, at = np.unique(ids, return_inverse=True)

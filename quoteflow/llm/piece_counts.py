@@ -107,7 +107,7 @@ def token_counts(documents: DataFrame, model_path: str) -> DataFrame:
         words = _word_counts(model_path)
         for part in text_slices(batches):
             codes, offsets, distinct = split_words(part["text"])
-            rows = words.rows(distinct.to_pylist())
+            rows = words.rows(distinct)
             pieces = words.ids[rows][codes]
             unknown = sums(pieces == 0, offsets)
             yield pa.RecordBatch.from_arrays(

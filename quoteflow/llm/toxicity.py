@@ -45,7 +45,7 @@ class ToxicWords:
     def present(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Documents and slots of the features that each text holds, every pair once."""
         codes, offsets, words = split_words(texts)
-        slots, ends = self.slots.spread(self.slots.rows(words.to_pylist())[codes], offsets)
+        slots, ends = self.slots.spread(self.slots.rows(words)[codes], offsets)
         docs = np.repeat(np.arange(len(texts)), np.diff(ends))
         pairs = pa.array(docs * len(self.features) + slots).unique().to_numpy()
         return np.divmod(pairs, max(len(self.features), 1))

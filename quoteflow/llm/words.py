@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
+WORDS_AT_ONCE = 5_000  # new words are Python objects while they are encoded
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
@@ -60,12 +61,29 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
+def spread(ids: np.ndarray, starts: np.ndarray, rows: np.ndarray,
+           offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``ids`` that begin at ``starts``, in the order of ``rows``, and ``offsets`` counted in ids."""
+    first = starts[rows]
+    lengths = starts[rows + 1] - first
+    total = running_total(lengths)
+    at = np.repeat(first - total[:-1], lengths)
+    at += np.arange(total[-1])
+    return ids[at], total[offsets]
+
+
+def characters(words: pa.Array) -> int:
+    """Characters of all words."""
+    return pc.sum(pc.utf8_length(words)).as_py() or 0
+
+
 class WordIds:
     """Token ids of distinct words, kept from batch to batch of a Python worker.
 
     ``encode`` turns a list of words into a list of id lists.  Once the words
     kept hold ``max_chars`` characters, those that came only once are dropped;
-    most words of a text are rare, and the others come again.
+    most words of a text are rare, and the others come again.  Known words are
+    looked up as an Arrow array, so only new ones become Python strings.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], max_chars: int = 6_000_000):
@@ -73,7 +91,7 @@ class WordIds:
         self._clear()
 
     def _clear(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = pa.array([], pa.large_string())
         self.chars = 0
         self.ids = np.zeros(0, np.int32)
         self.starts = np.zeros(1, np.int64)
@@ -81,39 +99,36 @@ class WordIds:
 
     def _drop_rare(self) -> None:
         kept = np.flatnonzero(self.again)
-        words = list(self.known)
-        words = [words[i] for i in kept.tolist()]
-        chars = sum(map(len, words))
+        words = self.known.take(pa.array(kept))
+        chars = characters(words)
         if chars > self.max_chars // 2:
             self._clear()
             return
         self.ids, self.starts = self.spread(kept, np.arange(len(kept) + 1))
-        self.known, self.chars, self.again = dict(zip(words, range(len(words)))), chars, np.zeros(len(words), bool)
+        self.known, self.chars, self.again = words, chars, np.zeros(len(words), bool)
 
-    def rows(self, words: list[str]) -> np.ndarray:
-        """The row of each word in ``starts``; unknown words are encoded first."""
+    def rows(self, words: pa.Array) -> np.ndarray:
+        """The row in ``starts`` of each word, all of them different; unknown words are encoded first."""
         if self.chars > self.max_chars:
             self._drop_rare()
-        known, old = self.known, len(self.known)
-        new = [w for w in words if w not in known]
-        if new:
-            parts = self.encode(new)
-            lengths = np.fromiter(map(len, parts), np.int64, len(parts))
-            ids = np.fromiter(chain.from_iterable(parts), np.int32, int(lengths.sum()))
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
-            self.ids = np.concatenate([self.ids, ids])
-            known.update(zip(new, range(old, old + len(new))))
-            self.chars += sum(map(len, new))
+        words, old = words.cast(pa.large_string()), len(self.known)
+        rows = pc.fill_null(pc.index_in(words, value_set=self.known), -1).to_numpy().astype(np.int64)
+        self.again[rows[rows >= 0]] = True
+        missing = np.flatnonzero(rows < 0)
+        if len(missing):
+            new, lengths, ids = words.take(pa.array(missing)), [], [self.ids]
+            for first in range(0, len(new), WORDS_AT_ONCE):
+                parts = self.encode(new.slice(first, WORDS_AT_ONCE).to_pylist())
+                lengths.append(np.fromiter(map(len, parts), np.int64, len(parts)))
+                ids.append(np.fromiter(chain.from_iterable(parts), np.int32, int(lengths[-1].sum())))
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(lengths))])
+            self.ids = np.concatenate(ids)
+            self.known = pa.concat_arrays([self.known, new])
+            self.chars += characters(new)
             self.again = np.concatenate([self.again, np.zeros(len(new), bool)])
-        rows = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-        self.again[rows[rows < old]] = True
+            rows[missing] = np.arange(old, len(self.known))
         return rows
 
     def spread(self, rows: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a sequence of words, and each text's offsets into them."""
-        starts = self.starts[rows]
-        lengths = self.starts[rows + 1] - starts
-        total = running_total(lengths)
-        at = np.repeat(starts - total[:-1], lengths)
-        at += np.arange(total[-1])
-        return self.ids[at], total[offsets]
+        return spread(self.ids, self.starts, rows, offsets)

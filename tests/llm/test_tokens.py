@@ -5,11 +5,13 @@ from collections import defaultdict
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models
 
 from quoteflow.llm import byte_pairs, packing, piece_counts, token_files
-from quoteflow.llm.tokens import WORD_TOKENIZER, tokenizer_file
+from quoteflow.llm.tokens import LETTERS, MARKS, WORD_TOKENIZER, WordEncoder, tokenizer_file
+from quoteflow.llm.words import WordIds
 
 
 @pytest.fixture(scope="module")
@@ -22,6 +24,31 @@ def crc(ids) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
+def test_words_that_differ_in_marks_share_their_ids():
+    tokenizer, encoder = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)), WordEncoder(tokenizer_file(WORD_TOKENIZER))
+    pairs = [f"x{letter}{mark}" for letter in LETTERS for mark in MARKS]
+    odd = ["İ.", "x\u0301,", "it's,'s", "a<|endoftext|>.", "<|EndOfText|>,", "a.\u0338", "1,2.3", "a,b,,c", "क़.", "é.'ll"]
+    for words in (pairs, odd):
+        ids, offsets = encoder.encode(pa.array(words))
+        assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [
+            e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)]
+    asked = []
+    encoder.parts.encode = lambda words: asked.extend(words) or [[1]] * len(words)
+    encoder.encode(pa.array(["quotes,", "quotes.", "quotes!!", "quotes"]))
+    assert asked.count("quotes") == 1 and not [w for w in asked if len(w) > len("quotes")]
+
+
+def test_recurring_words_stay_when_the_cache_is_full():
+    asked = []
+    words = WordIds(lambda new: asked.extend(new) or [[len(w), ord(w[0])] for w in new], max_chars=20)
+    for batch in (["aa", "bbb"], ["aa", "cccccccccccccccccc"], ["bbb", "aa", "d"], []):
+        rows = words.rows(pa.array(batch, pa.string()))
+        ids, offsets = words.spread(rows, np.arange(len(batch) + 1))
+        assert ids.tolist() == [i for w in batch for i in (len(w), ord(w[0]))]
+        assert offsets.tolist() == [2 * k for k in range(len(batch) + 1)]
+    assert asked == ["aa", "bbb", "cccccccccccccccccc", "bbb", "d"]
+
+
 def test_packing_holds_every_token_once(documents, ids):
     rows = packing.pack_table(documents).collect()
     by_sequence, by_document = defaultdict(list), defaultdict(list)
