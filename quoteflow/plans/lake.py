@@ -215,6 +215,16 @@ def readable_ticks(ticks: DataFrame, ts_col: str = "ts") -> DataFrame:
     return ticks.withColumn(ts_col, parse_quote_time("last_refreshed")).where(F.col(ts_col).isNotNull())
 
 
+def backfill_rows(spark: SparkSession, tick_path: str, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
+    """Lake rows of the stored ticks whose parsed time lies in [lo, hi); averages run over those ticks only."""
+    ticks = read_ticks(spark, tick_path)
+    in_range = (with_quote_timestamp(ticks, "_ts")
+                .where(F.col("date").between(F.lit(lo.date()), F.lit(hi.date())))
+                .where((F.col("_ts") >= ts_literal(lo)) & (F.col("_ts") < ts_literal(hi)))
+                .drop("_ts").select(*TICK_TABLE_COLUMNS))
+    return to_lake_rows(in_range, running_sums=running_sums_fit(ticks, "bid_price", lake_sma_periods()))
+
+
 def lake_backfill(spark: SparkSession, tables_dir: str, lo=None, hi=None,
                   lake_path: str | None = None, tick_path: str | None = None) -> DataFrame:
     """Recompute the lake for the half-open range [lo, hi) in one run.
@@ -226,7 +236,6 @@ def lake_backfill(spark: SparkSession, tables_dir: str, lo=None, hi=None,
     """
     ensure_utc(spark)
     tick_path = _tick_table(spark, tables_dir, tick_path)
-    ticks = read_ticks(spark, tick_path)
     if hi is None:
         hi = floor_hour(default_as_of(spark, tick_path)) + dt.timedelta(hours=1)
     if lo is None:
@@ -235,13 +244,10 @@ def lake_backfill(spark: SparkSession, tables_dir: str, lo=None, hi=None,
     lo_t, hi_t = floor_hour(lo), floor_hour(hi)
     if lo_t >= hi_t:
         raise ValueError("lo must be earlier than hi")
-    in_range = (with_quote_timestamp(ticks, "_ts")
-                .where(F.col("date").between(F.lit(lo_t.date()), F.lit(hi_t.date())))
-                .where((F.col("_ts") >= ts_literal(lo_t)) & (F.col("_ts") < ts_literal(hi_t)))
-                .drop("_ts").select(*TICK_TABLE_COLUMNS))
-    lake_path = lake_path or scratch_path(spark, "lake")
-    fits = running_sums_fit(ticks, "bid_price", lake_sma_periods())
-    write_lake(to_lake_rows(in_range, running_sums=fits), lake_path)
+    rows = backfill_rows(spark, tick_path, lo_t, hi_t)
+    if lake_path is None:  # a new lake holds these rows and no others
+        return write_history(rows, scratch_path(spark, "lake"))
+    write_lake(rows, lake_path)
     lake = read_lake(spark, lake_path)
     return lake.where((F.col("last_refreshed") >= ts_literal(lo_t)) & (F.col("last_refreshed") < ts_literal(hi_t)))
 

@@ -87,6 +87,16 @@ def test_backfill_is_half_open(spark, small, workdir):
     assert {(r.ticker, seqs[(r.ticker, r.last_refreshed)]): r.sma_60 for r in got} == want
 
 
+def test_backfill_of_a_new_lake_is_not_read_back(spark, tiny, workdir):
+    tick_path = store_tick_table(spark, tiny, f"{workdir}/t")
+    lo, hi = dt.datetime(2024, 3, 9), dt.datetime(2024, 3, 11)
+    new = jobs.lake_backfill(spark, tiny, lo, hi, tick_path=tick_path)
+    stored = jobs.lake_backfill(spark, tiny, lo, hi, f"{workdir}/lake", tick_path)
+    assert new.columns == stored.columns and not new.inputFiles()
+    rows = sorted(new.collect(), key=_key)
+    assert rows and rows == sorted(stored.collect(), key=_key)
+
+
 def test_reports_cover_the_lake_that_a_replay_leaves(spark, small, workdir):
     first, last = dt.datetime(2024, 3, 10, 6), dt.datetime(2024, 3, 10, 11)
     tick_path = store_tick_table(spark, small, f"{workdir}/t")
