@@ -18,10 +18,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quoteflow.functions.timefmt import ts_literal
+from quoteflow.functions.timefmt import floor_hour, ts_literal
 from quoteflow.operators.averages import add_moving_averages
+from quoteflow.operators.lake import write_lake
 from quoteflow.operators.ticks import STORED_TICK_SCHEMA, TICK_PARTITIONS, read_ticks
-from quoteflow.plans.lake import lake_backfill, readable_ticks
+from quoteflow.plans.lake import backfill_rows, readable_ticks
 from quoteflow.plans.ticks import store_tick_table
 from quoteflow.schemas import LAKE_PARTITIONS, LAKE_SCHEMA, LAKE_SMA_PERIODS
 from quoteflow.session import ensure_utc, scratch_path
@@ -56,7 +57,8 @@ def lake_sql(spark: SparkSession, tables_dir: str, query: str = TICKER_OVERVIEW_
     tick_path = store_tick_table(spark, tables_dir, f"{work_path}/ticks")
     first, last = readable_ticks(read_ticks(spark, tick_path)).agg(F.min("ts"), F.max("ts")).first()
     if first:
-        lake_backfill(spark, tables_dir, first, last + dt.timedelta(hours=1), f"{work_path}/lake", tick_path)
+        rows = backfill_rows(spark, tick_path, floor_hour(first), floor_hour(last) + dt.timedelta(hours=1))
+        write_lake(rows, f"{work_path}/lake")
     register_tables(spark, tick_path, f"{work_path}/lake")
     return spark.sql(query)
 

@@ -9,6 +9,7 @@ from pathlib import Path
 from quoteflow.functions.timefmt import lookback_bounds
 from quoteflow.operators.ticks import read_ticks
 from quoteflow.plans import lake as jobs
+from quoteflow.plans.analytics import lake_sql
 from quoteflow.plans.ticks import store_tick_table
 
 import brute
@@ -97,6 +98,13 @@ def test_backfill_of_a_new_lake_is_not_read_back(spark, tiny, workdir):
     assert rows and rows == sorted(stored.collect(), key=_key)
 
 
+def test_sql_sees_every_readable_tick_in_the_lake(spark, tiny, workdir):
+    found = {r.ticker: r.lake_rows for r in lake_sql(spark, tiny, work_path=f"{workdir}/sql").collect()}
+    ticks = _python_ticks(spark, f"{workdir}/sql/ticks")
+    readable = Counter(t["ticker"] for t in ticks if brute.quote_time(t["last_refreshed"]))
+    assert found == {t["ticker"]: readable[t["ticker"]] for t in ticks}
+
+
 def test_reports_cover_the_lake_that_a_replay_leaves(spark, small, workdir):
     first, last = dt.datetime(2024, 3, 10, 6), dt.datetime(2024, 3, 10, 11)
     tick_path = store_tick_table(spark, small, f"{workdir}/t")
