@@ -9,7 +9,6 @@ recognised when its turn comes and skipped.
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -21,13 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm.tokens import tokenizer_file
-from quoteflow.llm.words import WordIds, running_total, text_slices
+from quoteflow.llm.tokens import MARK_AFTER_LETTER, tokenizer_file
+from quoteflow.llm.words import WordIds, running_total, spread, text_slices
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 #: Texts in which white space is more than single spaces and line ends between words.
-UNEVEN_SPACE = re.compile(r"\A\s|\s\Z|\s\s|[^\S \n]")
+UNEVEN_SPACE = rf"\A[{SPACE}]|[{SPACE}]\z|[{SPACE}][{SPACE}]|[{SPACE.translate({10: None, 32: None})}]"
 
 
 class BytePairs:
@@ -37,25 +37,25 @@ class BytePairs:
         import regex
 
         self.ranks, self.find = ranks, regex.compile(pattern).findall
-        self.bytes_of = {rank: part for part, rank in ranks.items()}
+        bytes_of = {rank: part for part, rank in ranks.items()}
+        self.bytes_of = pa.array(map(bytes_of.get, range(max(bytes_of) + 1)), pa.large_binary())
         self.words = WordIds(lambda words: [self.encode(w) for w in words], max_chars=12_000_000)
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text, each match of the split pattern merged on its own."""
         out: list[int] = []
-        known = self.words.known
         for piece in self.find(text):
-            if piece in known:  # as a word of its own
-                row = known[piece]
-                out.extend(self.words.ids[self.words.starts[row]:self.words.starts[row + 1]].tolist())
-                continue
             data = piece.encode()
             rank = self.ranks.get(data)
             out.extend(self.merge(data)) if rank is None else out.append(rank)
         return out
 
     def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, ids))
+        return self.decode_all(np.array(ids, np.int32), np.array([0, len(ids)]))[0].as_py()
+
+    def decode_all(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """Bytes of each text, from the ids of all and each text's offsets into them."""
+        return joined(self.bytes_of, ids, offsets, b"")
 
     def merge(self, data: bytes) -> list[int]:
         """Merge neighbours of lowest rank first, leftmost among equals, until none is left."""
@@ -109,20 +109,22 @@ class BytePairs:
             start = ends[start]
         return out
 
+    def encode_parts(self, parts: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all parts in a row, each distinct one encoded once, and ``offsets`` counted in ids."""
+        distinct = parts.dictionary_encode()
+        rows = self.words.rows(distinct.dictionary)
+        return self.words.spread(rows[distinct.indices.to_numpy()], offsets)
+
     def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts and each text's offsets into them; null counts as empty.
 
-        A word and the space before it encode alike wherever they stand, so
-        each distinct one is encoded once, unless white space is uneven.
+        A word and the space before it encode alike wherever they stand, and so
+        do its letters and the marks after them, so each distinct one is encoded
+        once.  Where white space is uneven, the split pattern finds the parts.
         """
-        listed = pc.fill_null(texts, "").to_pylist()
-        uneven = [i for i, t in enumerate(listed) if UNEVEN_SPACE.search(t)]
-        even = texts
-        if uneven:
-            mask = np.zeros(len(texts), bool)
-            mask[uneven] = True
-            even = pc.if_else(pa.array(mask), "", texts)
-        parts = pc.split_pattern(pc.replace_substring(pc.fill_null(even, ""), "\n", " \n "), " ")
+        texts = pc.fill_null(texts, "")
+        uneven = pc.match_substring_regex(texts, UNEVEN_SPACE)
+        parts = pc.split_pattern(pc.replace_substring(pc.if_else(uneven, "", texts), "\n", " \n "), " ")
         encoded = parts.flatten().dictionary_encode()
         codes = encoded.indices.to_numpy().astype(np.int64)
         offsets = parts.offsets.to_numpy().astype(np.int64)
@@ -132,18 +134,28 @@ class BytePairs:
         spaced[offsets[:-1]] = False
         keys = 2 * codes + spaced
         used = np.flatnonzero(np.bincount(keys, minlength=2 * len(encoded.dictionary)))
-        words = encoded.dictionary.to_pylist()
-        where = np.zeros(2 * len(words), np.int64)
-        where[used] = self.words.rows(pa.array([" " * (k & 1) + words[k >> 1] for k in used.tolist()], pa.string()))
-        ids, ends = self.words.spread(where[keys], offsets)
-        if not uneven:
+        words = encoded.dictionary.take(pa.array(used >> 1))
+        words = pc.if_else(pa.array(used % 2 == 1), pc.utf8_replace_slice(words, 0, 0, " "), words)
+        cut = pc.split_pattern(pc.replace_substring_regex(words, MARK_AFTER_LETTER, "\\1\t\\2"), "\t")
+        where = np.zeros(2 * len(encoded.dictionary), np.int64)
+        where[used] = np.arange(len(used))
+        ids, ends = spread(*self.encode_parts(cut.flatten(), cut.offsets.to_numpy()), where[keys], offsets)
+        if not pc.any(uneven).as_py():
             return ids, ends
+        found = [pa.array(self.find(t), pa.string()) for t in texts.filter(uneven).to_pylist()]
+        own, own_ends = self.encode_parts(pa.concat_arrays(found), running_total(np.array([len(f) for f in found])))
         rows = np.split(ids, ends[1:-1])
-        for i in uneven:
-            rows[i] = np.array(self.encode(listed[i]), np.int32)
+        for i, row in zip(np.flatnonzero(uneven), np.split(own, own_ends[1:-1])):
+            rows[i] = row
         return np.concatenate(rows), running_total(np.array([len(r) for r in rows]))
 
 
+def joined(values: pa.Array, ids: np.ndarray, offsets: np.ndarray, between: bytes) -> pa.Array:
+    """For each text, the values at its ids, joined."""
+    chosen = pa.LargeListArray.from_arrays(offsets, values.take(pa.array(ids)))
+    return pc.binary_join(chosen, pa.scalar(between, values.type))
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Ranks by byte string from a file with a base64 string and a rank on each line."""
     with open(path, "rb") as lines:
@@ -155,6 +167,10 @@ def byte_pairs(path: str) -> BytePairs:
     return BytePairs(read_ranks(path))
 
 
+def digests(values: pa.Array) -> pa.Array:
+    return pa.array([sha256(v.as_buffer()).hexdigest() for v in values], pa.string())
+
+
 def round_trip(documents: DataFrame, rank_path: str) -> DataFrame:
     """Encode each text, decode the ids, and return digests of both with the number of ids.
 
@@ -162,15 +178,12 @@ def round_trip(documents: DataFrame, rank_path: str) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = byte_pairs(rank_path)
+        decimals = pa.array([b"%d" % rank for rank in range(len(coder.bytes_of))], pa.large_binary())
         for part in text_slices(batches):
             ids, offsets = coder.encode_all(part["text"])
-            told, decoded = [], []
-            for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
-                own = ids[start:end].tolist()
-                told.append(sha256(" ".join(map(str, own)).encode()).hexdigest())
-                decoded.append(sha256(coder.decode(own)).hexdigest())
+            told, decoded = joined(decimals, ids, offsets, b" "), coder.decode_all(ids, offsets)
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], pa.array(np.diff(offsets)), pa.array(told, pa.string()), pa.array(decoded, pa.string())],
+                [part["doc_id"], pa.array(np.diff(offsets)), digests(told), digests(decoded)],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -124,6 +124,18 @@ def test_byte_pairs_equal_tiktoken(documents, texts):
         assert rows[doc].decoded_sha256 == sha256((text or "").encode()).hexdigest()
 
 
+def test_byte_pairs_merge_a_recurring_part_once():
+    coder = byte_pairs.BytePairs(byte_pairs.read_ranks(tokenizer_file(byte_pairs.RANK_FILE)))
+    merged, merge = [], coder.merge
+    coder.merge = lambda data: merged.append(data) or merge(data)
+    texts = ["a qzxjv, qzxjv. qzxjv\nqzxjv", "a  qzxjv\tqzxjv!", None, "qzxjv;  qzxjv", "a qzxjv?"]  # a word made up for this test
+    for kind in (pa.string(), pa.large_string()):
+        ids, offsets = coder.encode_all(pa.array(texts, kind))
+        assert coder.decode_all(ids, offsets).to_pylist() == [(t or "").encode() for t in texts]
+    assert sorted(merged) == [b" qzxjv", b"qzxjv"]
+    assert [coder.decode(coder.encode(t)) for t in ("", "a  qzxjv\t")] == [b"", b"a  qzxjv\t"]
+
+
 def test_piece_counts_equal_greedy_longest_match(documents, texts):
     path = tokenizer_file(piece_counts.PIECE_MODEL)
     first, later = piece_counts.vocabulary(path)
